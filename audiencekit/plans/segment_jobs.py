@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiencekit.operators import rules as R
@@ -139,3 +139,110 @@ def write_segment_sizes(segments: DataFrame, counts: DataFrame, path: str) -> No
         ]
     )
     updated.write.mode("errorifexists").parquet(path)
+
+
+def segment_membership(spark: SparkSession, location: str, as_of: str = AS_OF, output: str | None = None) -> DataFrame:
+    """The hourly membership batch: (segment_id, customer_id) for every valid segment.
+
+    With ``output`` it writes ``segment_membership.parquet`` (partitioned by nothing, sorted
+    within files by segment), the segments table with each valid segment's
+    ``customer_count`` set to its member count, and ``segment_rule_errors.parquet`` listing
+    segments with invalid rules and why. The membership is written once and read back for
+    the counts, so customers and orders are evaluated a single time.
+    """
+    t = Tables(spark, location)
+    members = seg.segment_membership(t.segments, t.customers, t.shop_orders, as_of)
+    if not output:
+        return members
+    path = f"{output}/segment_membership.parquet"
+    members.sortWithinPartitions("segment_id").write.mode("errorifexists").parquet(path)
+    written = spark.read.parquet(path)
+    sizes = written.groupBy("segment_id").agg(F.count("*").alias("customer_count"))
+    valid = seg.valid_segments(t.segments).select(F.col("id").alias("segment_id"))
+    counts = valid.join(sizes, "segment_id", "left").select(
+        "segment_id", F.coalesce("customer_count", F.lit(0).cast("bigint")).alias("customer_count")
+    )
+    write_segment_sizes(t.segments, counts, f"{output}/segments.parquet")
+    R.rule_check(t.segments).where(~F.col("valid")).write.mode("errorifexists").parquet(
+        f"{output}/segment_rule_errors.parquet"
+    )
+    return written
+
+
+def segment_save(spark: SparkSession, location: str, as_of: str = AS_OF, output: str | None = None) -> DataFrame:
+    """Save every segments row again as a definition: refuse a missing name or invalid
+    rules, store the current audience size of the rest.
+
+    Output columns: segment_id, saved, reason (NULL if saved), customer_count (NULL if refused).
+    With ``output`` the saved definitions are written with rules and fresh customer_count.
+    """
+    t = Tables(spark, location)
+    definitions = t.segments
+    checked = R.rule_check(definitions)
+    counts = seg.segment_counts(definitions, t.customers, t.shop_orders, as_of)
+    name_missing = F.col("name").isNull() | (F.col("name") == "")
+    reason = F.when(name_missing, F.lit("missing_name")).otherwise(F.col("reason"))
+    result = (
+        definitions.select(F.col("id").alias("segment_id"), "name")
+        .join(checked, "segment_id", "left")
+        .join(counts, "segment_id", "left")
+        .select(
+            "segment_id",
+            reason.isNull().alias("saved"),
+            reason.alias("reason"),
+            F.when(reason.isNull(), F.col("customer_count")).alias("customer_count"),
+        )
+    )
+    if output:
+        saved = result.where("saved").select(F.col("segment_id").alias("id"), "customer_count")
+        stored = definitions.drop("customer_count").join(saved, "id", "inner").select(
+            *[F.col(c).cast("int").alias(c) if c == "customer_count" else F.col(c) for c in definitions.columns]
+        )
+        stored.write.mode("errorifexists").parquet(f"{output}/segments.parquet")
+    return result
+
+
+def segment_delete(
+    spark: SparkSession,
+    location: str,
+    name_prefix: str = "Auto segment",
+    extra_ids=("no-such-id",),
+    output: str | None = None,
+) -> DataFrame:
+    """Delete segments in bulk: those whose name starts with ``name_prefix`` plus
+    ``extra_ids``. A segment any campaign references is refused ('in_use'); an unknown id
+    is 'not_found' and changes nothing. With ``output`` writes segments without the
+    deleted rows."""
+    t = Tables(spark, location)
+    by_name = t.segments.where(F.col("name").startswith(name_prefix)).select(F.col("id").alias("segment_id"))
+    extra = spark.createDataFrame([(i,) for i in extra_ids], "segment_id string")
+    requested = by_name.unionByName(extra).distinct()
+    outcomes = seg_delete_outcomes(t.segments, t.campaigns, requested)
+    if output:
+        deleted = outcomes.where(F.col("outcome") == "deleted").select(F.col("segment_id").alias("id"))
+        t.segments.join(deleted, "id", "left_anti").write.mode("errorifexists").parquet(f"{output}/segments.parquet")
+    return outcomes
+
+
+def seg_delete_outcomes(segments: DataFrame, campaigns: DataFrame, requested: DataFrame) -> DataFrame:
+    """(segment_id, outcome) for each requested id: deleted, in_use or not_found."""
+    existing = segments.select(F.col("id").alias("segment_id")).withColumn("exists", F.lit(True))
+    used = campaigns.where(F.col("segment_id").isNotNull()).select("segment_id").distinct().withColumn("used", F.lit(True))
+    joined = requested.join(existing, "segment_id", "left").join(used, "segment_id", "left")
+    outcome = (
+        F.when(F.col("exists").isNull(), F.lit("not_found"))
+        .when(F.col("used").isNotNull(), F.lit("in_use"))
+        .otherwise(F.lit("deleted"))
+    )
+    return joined.select("segment_id", outcome.alias("outcome"))
+
+
+def segment_list(spark: SparkSession, location: str) -> DataFrame:
+    """Saved segments newest first, numbered from 1 (ties by id descending).
+
+    The segments table holds saved definitions, a small dimension, so a single ordered
+    window over it is cheap.
+    """
+    segments = Tables(spark, location).segments
+    w = Window.orderBy(F.col("created_at").desc(), F.col("id").desc())
+    return segments.select(F.row_number().over(w).cast("bigint").alias("position"), *segments.columns)
