@@ -138,14 +138,16 @@ def _zero(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
 
 
-NEWEST_FIRST = [F.col("created_at").desc(), F.col("id").desc()]
+def newest_first() -> list[Column]:
+    """Sort order newest first, ties by id descending."""
+    return [F.col("created_at").desc(), F.col("id").desc()]
 
 
 def campaign_list(campaigns: DataFrame, segments: DataFrame, messages: DataFrame, status: str = "") -> DataFrame:
     """Campaigns (optionally of one status) newest first, with segment name and cached
     size and message totals (0 without messages)."""
     chosen = campaigns.where(F.col("status") == status) if status else campaigns
-    numbered = chosen.withColumn("position", F.row_number().over(Window.orderBy(*NEWEST_FIRST)).cast("bigint"))
+    numbered = chosen.withColumn("position", F.row_number().over(Window.orderBy(*newest_first())).cast("bigint"))
     seg = segments.select(F.col("id").alias("segment_id"), F.col("name").alias("segment_name"), F.col("customer_count").alias("segment_size"))
     counts = _message_counts(messages).withColumnRenamed("campaign_id", "id")
     joined = numbered.join(seg, "segment_id", "left").join(counts, "id", "left")
@@ -172,8 +174,8 @@ def campaign_timeline(events: DataFrame, messages: DataFrame, n: int = 50) -> Da
 
 def recent_campaigns(campaigns: DataFrame, segments: DataFrame, messages: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` newest campaigns with segment name, recipients, delivered and opened."""
-    newest = campaigns.orderBy(*NEWEST_FIRST).limit(n)
-    numbered = newest.withColumn("position", F.row_number().over(Window.orderBy(*NEWEST_FIRST)).cast("int"))
+    newest = campaigns.orderBy(*newest_first()).limit(n)
+    numbered = newest.withColumn("position", F.row_number().over(Window.orderBy(*newest_first())).cast("int"))
     seg = segments.select(F.col("id").alias("segment_id"), F.col("name").alias("segment_name"))
     counts = messages.groupBy("campaign_id").agg(
         F.count("*").alias("recipients"),

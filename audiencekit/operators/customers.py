@@ -55,7 +55,9 @@ def customer_count(customers: DataFrame, **filters: str) -> DataFrame:
     )
 
 
-NEWEST_FIRST = [F.col("created_at").desc(), F.col("id").desc()]
+def newest_first() -> list[Column]:
+    """Sort order newest first, ties by id descending."""
+    return [F.col("created_at").desc(), F.col("id").desc()]
 
 
 def customer_page(customers: DataFrame, raw_orders: DataFrame, page: int = 1, limit: int = 20, **filters: str) -> DataFrame:
@@ -68,8 +70,8 @@ def customer_page(customers: DataFrame, raw_orders: DataFrame, page: int = 1, li
         raise ValueError("page and limit must be positive")
     matches = customers.where(directory_filter(**filters))
     total = matches.agg(F.count("*").alias("total"))
-    top = matches.orderBy(*NEWEST_FIRST).limit(page * limit)
-    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*NEWEST_FIRST)).cast("bigint"))
+    top = matches.orderBy(*newest_first()).limit(page * limit)
+    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*newest_first())).cast("bigint"))
     rows = numbered.where(F.col("position") > (page - 1) * limit)
     page_orders = raw_orders.join(rows.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
     profiled = stats.customer_profiles(rows, page_orders).withColumn("_k", F.lit(1))
@@ -105,7 +107,7 @@ def customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
 def _newest_messages(messages: DataFrame, campaigns: DataFrame, n: int) -> DataFrame:
     names = campaigns.select(F.col("id").alias("campaign_id"), F.col("name").alias("campaign_name"))
     known = messages.join(names, "campaign_id", "inner")
-    w = Window.partitionBy("customer_id").orderBy(*NEWEST_FIRST)
+    w = Window.partitionBy("customer_id").orderBy(*newest_first())
     return known.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= n)
 
 
