@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,23 +22,24 @@ def search_column(text: str) -> Column:
     """Name or email contains ``text`` ignoring case (Unicode lower-casing); a NULL name or
     email fails only its own half."""
     pattern = like_contains(text)
-    hit_name = F.coalesce(F.col("name").ilike(pattern), F.lit(False))
-    hit_email = F.coalesce(F.col("email").ilike(pattern), F.lit(False))
-    return hit_name | hit_email
+    return F.col("name").ilike(pattern) | F.col("email").ilike(pattern)
 
 
 def directory_filter(search: str = "", city: str = "", tag: str = "", channel: str = "") -> Column:
-    """AND of the non-empty directory filters; empty means no filter."""
-    cond = F.lit(True)
+    """AND of the non-empty directory filters; empty means no filter.
+
+    A predicate: NULL values yield NULL, which filters and ``count_if`` treat as false.
+    """
+    parts = []
     if search:
-        cond = cond & search_column(search)
+        parts.append(search_column(search))
     if city:
-        cond = cond & F.coalesce(F.col("city") == city, F.lit(False))
+        parts.append(F.col("city") == city)
     if tag:
-        cond = cond & F.coalesce(F.array_position(F.col("tags"), tag) > 0, F.lit(False))
+        parts.append(F.array_position(F.col("tags"), tag) > 0)
     if channel:
-        cond = cond & F.coalesce(F.col("channel_preference") == channel, F.lit(False))
-    return cond
+        parts.append(F.col("channel_preference") == channel)
+    return reduce(lambda a, b: a & b, parts) if parts else F.lit(True)
 
 
 def customer_search(customers: DataFrame, text: str) -> DataFrame:

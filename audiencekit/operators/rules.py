@@ -157,7 +157,12 @@ def _date(value: Any, as_of) -> Column:
 
 
 def condition_column(cond: Condition, as_of) -> Column:
-    """One condition as a boolean Column; a comparison meeting NULL is false."""
+    """One condition as a predicate Column.
+
+    A comparison meeting NULL yields NULL, which every use (``where``, ``when``,
+    ``count_if``) treats as false, and conditions are never negated, so no NULL guard is
+    needed; leaving plain comparisons lets Spark push them into the Parquet scan.
+    """
     f, op, v = cond.field, cond.op, cond.value
     if f == "city":
         expr = F.col("city") == F.lit(str(v)) if op == "eq" else F.col("city").isin([str(x) for x in v])
@@ -181,7 +186,7 @@ def condition_column(cond: Condition, as_of) -> Column:
             ).otherwise(_COMPARE[op](F.lit(Decimal(0)), value))
         else:
             expr = _COMPARE[op](F.col(f), value)
-    return F.coalesce(expr, F.lit(False))
+    return expr
 
 
 def rules_column(rules: RuleSet | str | dict, as_of) -> Column:
