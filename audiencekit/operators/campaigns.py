@@ -14,6 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from audiencekit.sources.tables import values_frame
 from audiencekit.functions.scalars import (
     DELIVERED_OR_LATER,
     OPENED_OR_LATER,
@@ -241,14 +242,14 @@ def resolve_references(campaigns: DataFrame, refs: list[str]) -> DataFrame:
     between references and campaigns is needed.
     """
     spark = campaigns.sparkSession
-    refs_df = spark.createDataFrame([(r,) for r in refs], "ref string")
+    refs_df = values_frame(spark, "ref", refs)
     text_refs = [r for r in refs if not re.match(UUID_PATTERN, r)]
     if text_refs:
         tests = [F.when(F.col("name").ilike(contains_pattern(r)), F.lit(r)) for r in text_refs]
         hits = campaigns.select("id", "created_at", F.explode(F.array_compact(F.array(*tests))).alias("ref"))
         best = hits.groupBy("ref").agg(F.max_by("id", F.struct("created_at", "id")).alias("match_id"))
     else:
-        best = spark.createDataFrame([], "ref string, match_id string")
+        best = values_frame(spark, "ref", []).withColumn("match_id", F.lit(None).cast("string"))
     passthrough = F.col("ref").rlike(UUID_PATTERN)
     resolved = F.when(passthrough, F.col("ref")).otherwise(F.col("match_id"))
     return refs_df.join(best, "ref", "left").select("ref", resolved.alias("resolved_id"), resolved.isNotNull().alias("found"))

@@ -207,6 +207,8 @@ _ALLOWED_SQL = " OR ".join(
 _DATE_SQL = ", ".join(repr(f) for f in DATE_FIELDS)
 _FIELDS_SQL = ", ".join(repr(f) for f in FIELD_OPS)
 
+_CONDS_SQL = "try_variant_get(try_parse_json(rules), '$.conditions', 'array<variant>')"
+
 # Each condition's parts: field, op, the value's type name, as text and as a list.
 _CONDITION_PARTS_SQL = """
 transform(conds, c -> named_struct(
@@ -229,21 +231,22 @@ END
 """
 
 
-def rule_check(segments: DataFrame) -> DataFrame:
-    """(segment_id, valid, reason) for every segment row, computed in Spark.
+def check_columns() -> tuple[Column, Column]:
+    """(valid, reason) Columns over a frame with a ``rules`` text column.
 
-    Rules text that is not a JSON object with a conditions list gives ``bad_json``; otherwise
-    the first failing condition gives the reason.
+    Rules text that is not a JSON object with a conditions list gives ``bad_json``;
+    otherwise the first failing condition gives the reason.
     """
-    parsed = segments.select(
-        F.col("id").alias("segment_id"),
-        F.expr("try_variant_get(try_parse_json(rules), '$.conditions', 'array<variant>')").alias("conds"),
-    )
-    reasons = parsed.select(
-        "segment_id",
-        F.col("conds").isNull().alias("bad_json"),
-        F.expr(f"transform({_CONDITION_PARTS_SQL}, p -> {_CONDITION_REASON_SQL})").alias("reasons"),
+    conds = F.expr("try_variant_get(try_parse_json(rules), '$.conditions', 'array<variant>')")
+    reasons = F.expr(
+        f"transform({_CONDITION_PARTS_SQL.replace('conds', _CONDS_SQL)}, p -> {_CONDITION_REASON_SQL})"
     )
-    first = F.try_element_at(F.filter("reasons", lambda r: r.isNotNull()), F.lit(1))
-    reason = F.when(F.col("bad_json"), F.lit("bad_json")).otherwise(first)
-    return reasons.select("segment_id", reason.isNull().alias("valid"), reason.alias("reason"))
+    first = F.try_element_at(F.filter(reasons, lambda r: r.isNotNull()), F.lit(1))
+    reason = F.when(conds.isNull(), F.lit("bad_json")).otherwise(first)
+    return reason.isNull(), reason
+
+
+def rule_check(segments: DataFrame) -> DataFrame:
+    """(segment_id, valid, reason) for every segment row, computed as a projection."""
+    valid, reason = check_columns()
+    return segments.select(F.col("id").alias("segment_id"), valid.alias("valid"), reason.alias("reason"))

@@ -40,23 +40,35 @@ def segment_ids(customers: DataFrame, raw_orders: DataFrame | None, rules, as_of
 
 
 def valid_segments(segments: DataFrame) -> DataFrame:
-    """Segments whose rules are valid, with their parsed-rule reason column dropped."""
-    checked = R.rule_check(segments)
-    return segments.join(checked.where("valid").select(F.col("segment_id").alias("id")), "id", "left_semi")
+    """Segments whose rules are valid (a filter, no join)."""
+    valid, _ = R.check_columns()
+    return segments.where(valid)
 
 
 def iter_rule_chunks(segments: DataFrame, chunk: int = SEGMENT_CHUNK) -> Iterator[list[tuple[str, R.RuleSet]]]:
-    """Valid segment definitions in chunks of ``chunk``, streamed from the executors.
+    """Valid segment definitions in chunks of about ``chunk``, fetched a bucket at a time.
 
-    Only (id, rules) of valid segments reach the driver, a chunk at a time, because the
-    rules become part of the query plan.
+    Only (id, rules) reach the driver, because the rules become part of the query plan.
+    Segments are counted first and then fetched in hash buckets of about ``chunk`` rows, so
+    no single fetch grows with the segments table. Validity is decided by
+    :func:`rules.parse_rules`, which agrees with the Spark-side :func:`rules.rule_check`.
     """
+    definitions = segments.select("id", "rules")
+    total = definitions.count()
+    if total == 0:
+        return
+    buckets = -(-total // chunk)
     batch: list[tuple[str, R.RuleSet]] = []
-    for row in valid_segments(segments).select("id", "rules").orderBy("id").toLocalIterator():
-        batch.append((row["id"], R.parse_rules(row["rules"])))
-        if len(batch) >= chunk:
-            yield batch
-            batch = []
+    for b in range(buckets):
+        part = definitions if buckets == 1 else definitions.where(F.pmod(F.xxhash64("id"), F.lit(buckets)) == b)
+        for row in sorted(part.collect(), key=lambda r: r["id"] or ""):
+            try:
+                batch.append((row["id"], R.parse_rules(row["rules"])))
+            except R.RuleError:
+                continue
+            if len(batch) >= chunk:
+                yield batch
+                batch = []
     if batch:
         yield batch
 
@@ -100,10 +112,11 @@ def segment_counts(segments: DataFrame, customers: DataFrame, raw_orders: DataFr
     Each chunk is one global aggregate with a ``count_if`` per segment (partial counts are
     combined map-side), then unpivoted to rows.
     """
-    spark = segments.sparkSession
     chunks = list(iter_rule_chunks(segments, chunk))
     if not chunks:
-        return spark.createDataFrame([], "segment_id string, customer_count bigint")
+        return valid_segments(segments).select(
+            F.col("id").alias("segment_id"), F.lit(0).cast("bigint").alias("customer_count")
+        )
     base = stats.with_segment_metrics(customers, raw_orders)
     if len(chunks) > 1:
         base = cut_lineage(base)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from audiencekit.operators import rules as R
 from audiencekit.operators import segments as seg
 from audiencekit.operators import stats
-from audiencekit.sources.tables import Tables
+from audiencekit.sources.tables import Tables, values_frame
 
 AS_OF = "2027-01-01T00:00:00Z"
 
@@ -215,7 +215,7 @@ def segment_delete(
     deleted rows."""
     t = Tables(spark, location)
     by_name = t.segments.where(F.col("name").startswith(name_prefix)).select(F.col("id").alias("segment_id"))
-    extra = spark.createDataFrame([(i,) for i in extra_ids], "segment_id string")
+    extra = values_frame(spark, "segment_id", extra_ids)
     requested = by_name.unionByName(extra).distinct()
     outcomes = seg_delete_outcomes(t.segments, t.campaigns, requested)
     if output:

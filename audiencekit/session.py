@@ -51,3 +51,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared checkpoint folder, unique to this call."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def ship_package_code() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Jobs that run Python on executors (CSV parsing, the streaming fold) then work even where
+    the package is importable on the driver only.
+    """
+    import audiencekit
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(audiencekit)

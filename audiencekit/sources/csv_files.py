@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from audiencekit.session import ship_package_code
+
 IMPORT_COLUMNS = ["name", "email", "phone", "channel_preference", "city", "tags"]
 RECORD_SCHEMA = (
     "file_id string, row_no bigint, malformed boolean, name string, email string, phone string, "
@@ -111,5 +113,6 @@ def _parse_batches(batches: Iterator[pd.DataFrame], batch_rows: int = 10_000) ->
 def csv_customer_scan(import_files: DataFrame) -> DataFrame:
     """One row per data record of every uploaded file (re-uploads included, under their
     own file_id): file_id, row_no, malformed and the six customer cells."""
+    ship_package_code()
     files = import_files.select("file_id", "content").repartition(F.col("file_id"))
     return files.mapInPandas(_parse_batches, RECORD_SCHEMA)

@@ -45,3 +45,11 @@ def orders_scan(raw_orders: DataFrame) -> DataFrame:
     """
     cols = [c for c in raw_orders.columns if c != "id"]
     return raw_orders.groupBy("id").agg(*[F.any_value(c).alias(c) for c in cols]).select(raw_orders.columns)
+
+
+def values_frame(spark: SparkSession, column: str, values) -> DataFrame:
+    """A one-column frame of literal text values, built in the JVM (no Python workers)."""
+    literals = [F.lit(v).cast("string") for v in values]
+    if not literals:
+        return spark.range(0).select(F.lit(None).cast("string").alias(column))
+    return spark.range(1).select(F.explode(F.array(*literals)).alias(column))
