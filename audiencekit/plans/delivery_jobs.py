@@ -67,6 +67,13 @@ def lookup_by_id(spark: SparkSession, location: str) -> DataFrame:
     return D.lookup_by_id(keys.select("communication_id").distinct(), t.communications)
 
 
+def receipt_outcome_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Per campaign: how many receipts applied, were refused as invalid transitions, were
+    duplicates of logged events, or were invalid; a health report on provider callbacks."""
+    t = Tables(spark, location)
+    return D.outcome_summary(D.label_receipts(t.receipts, t.communications, t.communication_events))
+
+
 def receipt_batch_apply(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Apply all receipts in arrival order and return the new communications snapshot.
 

@@ -33,6 +33,12 @@ def import_report(spark: SparkSession, location: str) -> DataFrame:
     return I.import_report(import_validate(spark, location), t.import_files)
 
 
+def import_rejects(spark: SparkSession, location: str) -> DataFrame:
+    """Rejected import rows with file, line, reason and the raw cells, for review."""
+    records = csv_customer_scan(spark, location)
+    return I.quarantine(I.import_validate(records), records)
+
+
 def customer_import(spark: SparkSession, location: str, as_of: str = AS_OF, output: str | None = None) -> DataFrame:
     """Import every uploaded file into customers and return the merged customers table.
 
