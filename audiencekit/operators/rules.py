@@ -16,6 +16,7 @@ Both return the reason of the first failing condition in list order.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 from dataclasses import dataclass
@@ -149,10 +150,20 @@ def _number(value: Any) -> Decimal | None:
 
 
 def _date(value: Any, as_of) -> Column:
+    """A rule date: ``N_days_ago`` relative to ``as_of``, else ISO text; a date or time
+    without a zone means UTC, whatever the session's time zone."""
     if isinstance(value, str):
         match = RELATIVE_DATE.match(value)
         if match:
             return days_before(as_of, int(match.group(1)))
+        try:
+            parsed = dt.datetime.fromisoformat(value.strip())
+        except ValueError:
+            parsed = None
+        if parsed is not None:
+            if parsed.tzinfo is None:
+                parsed = parsed.replace(tzinfo=dt.timezone.utc)
+            return as_of_literal(parsed)
     return F.lit(None if value is None else str(value)).try_cast("timestamp")
 
 

@@ -159,3 +159,18 @@ def test_membership_laws(spark, sf001):
     sizes = {r["segment_id"]: r["count"] for r in members.groupBy("segment_id").count().collect()}
     for row in everyone:
         assert sizes[row["id"]] == total
+
+
+def test_dates_without_zone_mean_utc_in_any_session_zone(spark):
+    c = customers(spark, [cust("a"), cust("b")])
+    o = orders(spark, [
+        order("o1", "a", "5.00", when=dt.datetime(2026, 3, 15, tzinfo=UTC)),
+        order("o2", "b", "5.00", when=dt.datetime(2026, 3, 14, 20, 0, tzinfo=UTC)),
+    ])
+    rules = {"conditions": [{"field": "first_order_date", "op": "gte", "value": "2026-03-15"}]}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert ids(seg.segment_members(c, o, rules, AS_OF)) == ["a"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
