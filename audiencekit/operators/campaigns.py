@@ -286,20 +286,26 @@ def campaign_report(campaigns: DataFrame, messages: DataFrame, events: DataFrame
 
 
 def dashboard_overview(customers: DataFrame, campaigns: DataFrame, messages: DataFrame, segments: DataFrame, as_of, n: int = 5) -> DataFrame:
-    """One row of headline figures plus the ``n`` newest campaigns as an array."""
-    key = F.lit(1).alias("_k")
-    people = customers.agg(F.count("*").alias("total_customers")).select(key, "*")
-    activity = campaign_activity(campaigns, as_of).select(
-        key, "total_campaigns", F.col("active_this_week").alias("active_campaigns"), F.col("completed").alias("completed_campaigns")
-    )
-    totals = message_totals(messages, as_of).select(key, "total_messages", "messages_this_week", "avg_delivery_rate")
+    """One row of headline figures plus the ``n`` newest campaigns as an array.
+
+    Each source contributes one scalar subquery (a struct of its figures), so the row is
+    assembled without joining the one-row aggregates.
+    """
+    people = customers.agg(F.count("*").alias("total_customers")).select(F.struct("*")).scalar()
+    activity = campaign_activity(campaigns, as_of).select(F.struct("*")).scalar()
+    totals = message_totals(messages, as_of).select(F.struct("*")).scalar()
     recent = recent_campaigns(campaigns, segments, messages, n)
     fields = ["id", "name", "channel", "status", "sent_at", "created_at", "segment_name", "recipients", "delivered", "opened"]
-    listed = recent.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("position", *fields))).alias("r"))
-    listed = listed.select("_k", F.transform("r", lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias("recent_campaigns"))
-    empty = F.array().cast(listed.schema["recent_campaigns"].dataType)
-    row = people.join(activity, "_k").join(totals, "_k").join(listed, "_k", "left")
-    return row.select(
-        "total_customers", "total_campaigns", "active_campaigns", "completed_campaigns", "total_messages",
-        "messages_this_week", "avg_delivery_rate", F.coalesce("recent_campaigns", empty).alias("recent_campaigns"),
+    listed = recent.agg(F.sort_array(F.collect_list(F.struct("position", *fields))).alias("r")).select(
+        F.transform("r", lambda x: F.struct(*[x[f].alias(f) for f in fields]))
+    ).scalar()
+    return customers.sparkSession.range(1).select(
+        people["total_customers"].alias("total_customers"),
+        activity["total_campaigns"].alias("total_campaigns"),
+        activity["active_this_week"].alias("active_campaigns"),
+        activity["completed"].alias("completed_campaigns"),
+        totals["total_messages"].alias("total_messages"),
+        totals["messages_this_week"].alias("messages_this_week"),
+        totals["avg_delivery_rate"].alias("avg_delivery_rate"),
+        listed.alias("recent_campaigns"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from audiencekit.operators import stats
 from audiencekit.operators.numbering import number_within
+from audiencekit.session import cut_lineage
 
 
 def like_contains(text: str) -> str:
@@ -71,14 +72,15 @@ def customer_page(customers: DataFrame, raw_orders: DataFrame, page: int = 1, li
     if page < 1 or limit < 1:
         raise ValueError("page and limit must be positive")
     matches = customers.where(directory_filter(**filters))
-    total = matches.agg(F.count("*").alias("total"))
+    total = matches.agg(F.count("*")).scalar()
     top = matches.orderBy(*newest_first()).limit(page * limit)
     numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*newest_first())).cast("bigint"))
-    rows = numbered.where(F.col("position") > (page - 1) * limit)
-    page_orders = raw_orders.join(rows.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
-    profiled = stats.customer_profiles(rows, page_orders).withColumn("_k", F.lit(1))
-    return profiled.join(total.withColumn("_k", F.lit(1)), "_k").select(
-        *customers.columns, "total_orders", "total_spend", "last_order_date", "position", "total"
+    # The page is at most ``limit`` rows: materialise it once so the top-k runs a single time.
+    rows = cut_lineage(numbered.where(F.col("position") > (page - 1) * limit))
+    page_orders = raw_orders.join(F.broadcast(rows.select(F.col("id").alias("customer_id"))), "customer_id", "left_semi")
+    profiled = stats.customer_profiles(rows, page_orders)
+    return profiled.select(
+        *customers.columns, "total_orders", "total_spend", "last_order_date", "position", total.alias("total")
     )
 
 

@@ -48,7 +48,7 @@ def event_log_append(spark: SparkSession, location: str, output: str | None = No
     With ``output`` the extended log is written as a new snapshot.
     """
     t = Tables(spark, location)
-    log = D.extend_log(t.communication_events, D.new_log_rows(_applied(t)))
+    log = D.extend_log(t.communication_events, D.new_log_rows(_applied(t)), known_new=True)
     if output:
         log.write.mode("errorifexists").parquet(f"{output}/communication_events.parquet")
     return log
@@ -93,7 +93,7 @@ def receipt_batch_apply(spark: SparkSession, location: str, output: str | None =
     snapshot = D.apply_changes(t.communications, D.state_changes(applied))
     if not output:
         return snapshot
-    D.extend_log(t.communication_events, D.new_log_rows(applied)).write.mode("errorifexists").parquet(
+    D.extend_log(t.communication_events, D.new_log_rows(applied), known_new=True).write.mode("errorifexists").parquet(
         f"{output}/communication_events.parquet"
     )
     snapshot.write.mode("errorifexists").parquet(f"{output}/communications.parquet")
