@@ -1,8 +1,8 @@
 """Data quality and retention: schema constraint checks and cascading deletes.
 
-Parquet enforces no keys, so the CRM schema's rules are checked as a job. Row-level rules
-(NOT NULL, length limits) are evaluated in one pass per table by exploding the list of
-rules each row breaks; key rules are grouped counts; foreign keys are anti joins.
+Parquet enforces no keys, so the CRM schema's rules are checked as a job. Primary keys and
+row-level rules (NOT NULL, length limits) come from one aggregate by id per table; unique
+rules are grouped counts; foreign keys are anti joins.
 """
 
 from __future__ import annotations
@@ -44,19 +44,27 @@ def _out(df: DataFrame, table: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), "rule", "key_value", F.col("rows").cast("bigint"))
 
 
-def _row_rules(name: str, df: DataFrame) -> DataFrame | None:
-    tests: list[Column] = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in NOT_NULL.get(name, [])]
-    tests += [F.when(F.length(c) > n, F.lit(f"too_long:{c}")) for c, n in MAX_LENGTH.get(name, [])]
-    if not tests:
-        return None
-    broken = df.select(F.coalesce("id", F.lit("")).alias("key_value"), F.explode(F.array_compact(F.array(*tests))).alias("rule"))
-    return _out(broken.groupBy("rule", "key_value").agg(F.count("*").alias("rows")), name)
+def _key_and_row_rules(name: str, df: DataFrame) -> DataFrame:
+    """Primary-key, NOT NULL and length breaches of one table from a single aggregate by id.
 
-
-def _primary_key(name: str, df: DataFrame) -> DataFrame:
-    counts = df.groupBy("id").agg(F.count("*").alias("rows"))
-    bad = counts.where(F.col("id").isNull() | (F.col("rows") > 1))
-    return _out(bad.select(F.lit("primary_key").alias("rule"), F.coalesce("id", F.lit("")).alias("key_value"), "rows"), name)
+    Each id group counts its rows (more than one, or a NULL id, breaks the primary key) and,
+    per row-level rule, the rows breaking it.
+    """
+    rules = [(f"not_null:{c}", F.col(c).isNull()) for c in NOT_NULL.get(name, [])]
+    rules += [(f"too_long:{c}", F.length(c) > n) for c, n in MAX_LENGTH.get(name, [])]
+    per_id = df.groupBy("id").agg(
+        F.count("*").alias("_n"), *[F.count_if(test).alias(f"_r{i}") for i, (_, test) in enumerate(rules)]
+    )
+    broken = [
+        F.struct(F.lit("primary_key").alias("rule"), F.when(F.col("id").isNull() | (F.col("_n") > 1), F.col("_n")).alias("rows"))
+    ]
+    broken += [
+        F.struct(F.lit(rule).alias("rule"), F.when(F.col(f"_r{i}") > 0, F.col(f"_r{i}")).alias("rows"))
+        for i, (rule, _) in enumerate(rules)
+    ]
+    exploded = per_id.select(F.coalesce("id", F.lit("")).alias("key_value"), F.explode(F.array(*broken)).alias("b"))
+    found = exploded.where(F.col("b.rows").isNotNull()).select(F.col("b.rule").alias("rule"), "key_value", F.col("b.rows").alias("rows"))
+    return _out(found, name)
 
 
 def _repeated(name: str, df: DataFrame, rule: str, key: Column, where: Column) -> DataFrame:
@@ -76,10 +84,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rule, key_value, rows) for every breach of the CRM schema's rules."""
     parts: list[DataFrame] = []
     for name, df in tables.items():
-        parts.append(_primary_key(name, df))
-        row_rules = _row_rules(name, df)
-        if row_rules is not None:
-            parts.append(row_rules)
+        parts.append(_key_and_row_rules(name, df))
     customers = tables["customers"]
     parts.append(_repeated("customers", customers, "unique_email", F.col("email"), F.col("email").isNotNull()))
     events = tables["communication_events"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audiencekit.operators import imports as I
 from audiencekit.sources import csv_files
+from audiencekit.session import cut_lineage
 from audiencekit.sources.tables import Tables
 
 AS_OF = "2027-01-01T00:00:00Z"
@@ -16,6 +17,12 @@ def csv_customer_scan(spark: SparkSession, location: str) -> DataFrame:
     return csv_files.csv_customer_scan(Tables(spark, location).import_files)
 
 
+def parsed_records(spark: SparkSession, location: str) -> DataFrame:
+    """The parsed records, materialised once in the shared checkpoint folder so the Python
+    parser runs a single time however often later steps read them."""
+    return cut_lineage(csv_customer_scan(spark, location))
+
+
 def import_validate(spark: SparkSession, location: str) -> DataFrame:
     """Parsed records split into accepted (normalised) and rejected (with reason) rows."""
     return I.import_validate(csv_customer_scan(spark, location))
@@ -24,18 +31,18 @@ def import_validate(spark: SparkSession, location: str) -> DataFrame:
 def customer_upsert(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
     """Every customer the import inserts or updates, with its final values."""
     t = Tables(spark, location)
-    return I.customer_upsert(t.customers, import_validate(spark, location), t.import_files, as_of)
+    return I.customer_upsert(t.customers, I.import_validate(parsed_records(spark, location)), t.import_files, as_of)
 
 
 def import_report(spark: SparkSession, location: str) -> DataFrame:
     """Per uploaded file: imported rows, rejected rows and the first ten rejects."""
     t = Tables(spark, location)
-    return I.import_report(import_validate(spark, location), t.import_files)
+    return I.import_report(I.import_validate(parsed_records(spark, location)), t.import_files)
 
 
 def import_rejects(spark: SparkSession, location: str) -> DataFrame:
     """Rejected import rows with file, line, reason and the raw cells, for review."""
-    records = csv_customer_scan(spark, location)
+    records = parsed_records(spark, location)
     return I.quarantine(I.import_validate(records), records)
 
 
@@ -47,10 +54,11 @@ def customer_import(spark: SparkSession, location: str, as_of: str = AS_OF, outp
     ``customers`` (the merged snapshot) and ``import_report``.
     """
     t = Tables(spark, location)
-    records = csv_files.csv_customer_scan(t.import_files)
     if output:
-        records.write.mode("errorifexists").parquet(f"{output}/import_records.parquet")
+        csv_files.csv_customer_scan(t.import_files).write.mode("errorifexists").parquet(f"{output}/import_records.parquet")
         records = spark.read.parquet(f"{output}/import_records.parquet")
+    else:
+        records = parsed_records(spark, location)
     validated = I.import_validate(records)
     merged = I.merged_customers(t.customers, validated, t.import_files, as_of)
     if not output:
