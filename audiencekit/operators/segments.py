@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from audiencekit.operators import rules as R
 from audiencekit.operators import stats
 from audiencekit.session import cut_lineage
+from audiencekit.sources.tables import values_frame
 
 # Segments compiled into one projection; bounded so the generated code stays small.
 SEGMENT_CHUNK = 64
@@ -86,13 +87,14 @@ def segment_membership(
     as_of,
     keep: tuple[str, ...] = (),
     chunk: int = SEGMENT_CHUNK,
+    chunks: list[list[tuple[str, R.RuleSet]]] | None = None,
 ) -> DataFrame:
     """(segment_id, customer_id, *keep) for every valid saved segment and matching customer.
 
     With more than one chunk of segments the customer metrics are materialised once in the
     shared checkpoint folder and every chunk reads them from there.
     """
-    chunks = list(iter_rule_chunks(segments, chunk))
+    chunks = chunks if chunks is not None else list(iter_rule_chunks(segments, chunk))
     base = stats.with_segment_metrics(customers, raw_orders).withColumnRenamed("id", "customer_id")
     cols = ["customer_id", *keep]
     if not chunks:
@@ -140,7 +142,8 @@ def segment_preview(segments: DataFrame, customers: DataFrame, raw_orders: DataF
     The sample comes from a per-segment top-k window, which Spark runs as a partial limit
     before the shuffle, so an all-customers segment sends only ``sample`` rows per task.
     """
-    members = segment_membership(segments, customers, raw_orders, as_of, keep=("name",))
+    chunks = list(iter_rule_chunks(segments))
+    members = segment_membership(segments, customers, raw_orders, as_of, keep=("name",), chunks=chunks)
     counts = members.groupBy("segment_id").agg(F.count("*").alias("count"))
     w = Window.partitionBy("segment_id").orderBy("name", "customer_id")
     top = members.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= sample)
@@ -151,7 +154,7 @@ def segment_preview(segments: DataFrame, customers: DataFrame, raw_orders: DataF
         F.transform("s", lambda x: F.struct(x["id"].alias("id"), x["name"].alias("name"))).alias("sample"),
     )
     empty = F.array().cast("array<struct<id:string,name:string>>")
-    ids = valid_segments(segments).select(F.col("id").alias("segment_id"))
+    ids = values_frame(segments.sparkSession, "segment_id", [seg_id for c in chunks for seg_id, _ in c])
     return (
         ids.join(counts, "segment_id", "left")
         .join(samples, "segment_id", "left")

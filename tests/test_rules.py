@@ -174,3 +174,15 @@ def test_dates_without_zone_mean_utc_in_any_session_zone(spark):
         assert ids(seg.segment_members(c, o, rules, AS_OF)) == ["a"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_segments_in_many_chunks_match_one_chunk(spark, sf001):
+    from audiencekit.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    one = seg.segment_membership(t.segments, t.customers, t.shop_orders, AS_OF)
+    many = seg.segment_membership(t.segments, t.customers, t.shop_orders, AS_OF, chunk=7)
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, one.collect()))
+    counts_one = sorted(map(tuple, seg.segment_counts(t.segments, t.customers, t.shop_orders, AS_OF).collect()))
+    counts_many = sorted(map(tuple, seg.segment_counts(t.segments, t.customers, t.shop_orders, AS_OF, chunk=7).collect()))
+    assert counts_one == counts_many
