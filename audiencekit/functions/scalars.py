@@ -6,6 +6,7 @@ All are built from Spark's own expressions, so they stay inside whole-stage code
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +36,30 @@ def days_before(as_of: str | dt.datetime, days: int) -> Column:
     return as_of_literal(as_of) - F.make_dt_interval(F.lit(int(days)))
 
 
+RELATIVE_DATE = re.compile(r"^([+-]?[0-9]+)_days_ago$")
+
+
+def relative_date(value, as_of: str | dt.datetime) -> Column:
+    """A rule date as a timestamp: ``N_days_ago`` is ``as_of`` minus N days of 24 hours
+    (time of day kept); other text is ISO, a missing zone meaning UTC whatever the session
+    zone; unreadable text gives NULL. ``x_days_ago`` without an integer is a ValueError."""
+    if isinstance(value, str):
+        match = RELATIVE_DATE.match(value)
+        if match:
+            return days_before(as_of, int(match.group(1)))
+        if value.endswith("_days_ago"):
+            raise ValueError(f"not a relative date: {value!r}")
+        try:
+            parsed = dt.datetime.fromisoformat(value.strip())
+        except ValueError:
+            parsed = None
+        if parsed is not None:
+            if parsed.tzinfo is None:
+                parsed = parsed.replace(tzinfo=dt.timezone.utc)
+            return as_of_literal(parsed)
+    return F.lit(None if value is None else str(value)).try_cast("timestamp")
+
+
 def within_last_days(ts: Column | str, as_of: str | dt.datetime, days: int = 7) -> Column:
     """True when ``ts`` is strictly after ``as_of`` minus ``days`` days (no upper bound)."""
     ts = F.col(ts) if isinstance(ts, str) else ts

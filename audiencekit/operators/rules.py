@@ -16,9 +16,7 @@ Both return the reason of the first failing condition in list order.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
-import re
 from dataclasses import dataclass
 from decimal import Decimal, InvalidOperation
 from functools import reduce
@@ -27,7 +25,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audiencekit.functions.scalars import as_of_literal, days_before
+from audiencekit.functions.scalars import RELATIVE_DATE, relative_date
 
 COMPARISONS = ("lt", "gt", "gte", "lte", "eq")
 # Allowed operators of each rule field.
@@ -44,7 +42,6 @@ FIELD_OPS: dict[str, tuple[str, ...]] = {
 DATE_FIELDS = ("last_order_date", "first_order_date")
 NUMBER_FIELDS = ("total_orders", "total_spend", "avg_order_value")
 METRIC_FIELDS = DATE_FIELDS + NUMBER_FIELDS
-RELATIVE_DATE = re.compile(r"^([+-]?[0-9]+)_days_ago$")
 RELATIVE_SUFFIX = "_days_ago"
 
 _COMPARE = {
@@ -149,24 +146,6 @@ def _number(value: Any) -> Decimal | None:
     return number if number.is_finite() else None
 
 
-def _date(value: Any, as_of) -> Column:
-    """A rule date: ``N_days_ago`` relative to ``as_of``, else ISO text; a date or time
-    without a zone means UTC, whatever the session's time zone."""
-    if isinstance(value, str):
-        match = RELATIVE_DATE.match(value)
-        if match:
-            return days_before(as_of, int(match.group(1)))
-        try:
-            parsed = dt.datetime.fromisoformat(value.strip())
-        except ValueError:
-            parsed = None
-        if parsed is not None:
-            if parsed.tzinfo is None:
-                parsed = parsed.replace(tzinfo=dt.timezone.utc)
-            return as_of_literal(parsed)
-    return F.lit(None if value is None else str(value)).try_cast("timestamp")
-
-
 def condition_column(cond: Condition, as_of) -> Column:
     """One condition as a predicate Column.
 
@@ -183,7 +162,7 @@ def condition_column(cond: Condition, as_of) -> Column:
         position = F.array_position(F.col("tags"), F.lit(str(v)))
         expr = F.col("tags").isNotNull() & ((position > 0) if op == "contains" else (position == 0))
     elif f in DATE_FIELDS:
-        expr = _COMPARE[op](F.col(f), _date(v, as_of))
+        expr = _COMPARE[op](F.col(f), relative_date(v, as_of))
     else:
         number = _number(v)
         if number is None:

@@ -22,6 +22,12 @@ def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(location, table))
 
 
+def table_scan(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Typed read of one table; ``shop_orders`` comes back with repeated rows collapsed."""
+    df = read_table(spark, location, table)
+    return orders_scan(df) if table == "shop_orders" else df
+
+
 class Tables:
     """Lazy accessors for the tables under one location."""
 

@@ -54,3 +54,49 @@ def test_numbering_of_hot_groups_matches_a_window(spark):
     fast = number_within(df, ["k"], order, "pos", hot_rows=50)
     plain = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)).cast("bigint"))
     assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_predicates_match_rule_compilation(spark):
+    import datetime as dt
+
+    from audiencekit.functions import predicates as P
+    from audiencekit.sources import schemas
+
+    utc = dt.timezone.utc
+    rows = [
+        ("a", "A", None, None, "sms", "Velmora", ["vip"], dt.datetime(2026, 1, 1, tzinfo=utc)),
+        ("b", "B", None, None, "email", "velmora", [], dt.datetime(2026, 1, 1, tzinfo=utc)),
+        ("c", "C", None, None, None, None, None, dt.datetime(2026, 1, 1, tzinfo=utc)),
+    ]
+    c = spark.createDataFrame(rows, schemas.CUSTOMERS)
+
+    def ids(pred):
+        return sorted(r["id"] for r in c.where(pred).collect())
+
+    assert ids(P.city_eq("Velmora")) == ["a"]
+    assert ids(P.city_in(["Velmora", "velmora"])) == ["a", "b"]
+    assert ids(P.channel_eq("sms")) == ["a"]
+    assert ids(P.tag_contains("vip")) == ["a"]
+    assert ids(P.tag_not_contains("vip")) == ["b"]
+
+
+def test_relative_dates(spark):
+    import datetime as dt
+
+    import pytest
+
+    got = one(spark, X.relative_date("90_days_ago", "2027-01-01T00:00:00Z"))
+    assert got == dt.datetime(2026, 10, 3)
+    assert one(spark, X.relative_date("2026-03-15", "2027-01-01T00:00:00Z")) == dt.datetime(2026, 3, 15)
+    assert one(spark, X.relative_date("soon", "2027-01-01T00:00:00Z")) is None
+    with pytest.raises(ValueError):
+        X.relative_date("x_days_ago", "2027-01-01T00:00:00Z")
+
+
+def test_json_columns(spark):
+    from audiencekit.functions import json_columns as J
+
+    df = spark.createDataFrame([('{"operator": "OR", "conditions": [{"field": "city", "op": "in", "value": ["A", "B"]}]}', '{"reason": "timeout", "attempt": 2}')], "r string, m string")
+    row = df.select(J.decode_rules("r").alias("r"), J.metadata_field("m", "reason").alias("why"), J.decode_metadata("m").alias("m")).first()
+    assert row["r"]["operator"] == "OR" and row["r"]["conditions"][0]["value"] == '["A","B"]'
+    assert row["why"] == "timeout" and row["m"]["attempt"] == "2"
