@@ -164,3 +164,16 @@ def segment_preview(segments: DataFrame, customers: DataFrame, raw_orders: DataF
             F.coalesce("sample", empty).alias("sample"),
         )
     )
+
+
+def segment_delete_outcomes(segments: DataFrame, campaigns: DataFrame, requested: DataFrame) -> DataFrame:
+    """(segment_id, outcome) for each requested id: deleted, in_use or not_found."""
+    existing = segments.select(F.col("id").alias("segment_id")).withColumn("exists", F.lit(True))
+    used = campaigns.where(F.col("segment_id").isNotNull()).select("segment_id").distinct().withColumn("used", F.lit(True))
+    joined = requested.join(existing, "segment_id", "left").join(used, "segment_id", "left")
+    outcome = (
+        F.when(F.col("exists").isNull(), F.lit("not_found"))
+        .when(F.col("used").isNotNull(), F.lit("in_use"))
+        .otherwise(F.lit("deleted"))
+    )
+    return joined.select("segment_id", outcome.alias("outcome"))

@@ -217,26 +217,13 @@ def segment_delete(
     by_name = t.segments.where(F.col("name").startswith(name_prefix)).select(F.col("id").alias("segment_id"))
     extra = values_frame(spark, "segment_id", extra_ids)
     requested = by_name.unionByName(extra).distinct()
-    outcomes = seg_delete_outcomes(t.segments, t.campaigns, requested)
+    outcomes = seg.segment_delete_outcomes(t.segments, t.campaigns, requested)
     if output:
         deleted = outcomes.where(F.col("outcome") == "deleted").select(F.col("segment_id").alias("id"))
         t.segments.join(deleted, "id", "left_anti").write.mode("errorifexists").parquet(f"{output}/segments.parquet")
     return outcomes
 
 
-def seg_delete_outcomes(segments: DataFrame, campaigns: DataFrame, requested: DataFrame) -> DataFrame:
-    """(segment_id, outcome) for each requested id: deleted, in_use or not_found."""
-    existing = segments.select(F.col("id").alias("segment_id")).withColumn("exists", F.lit(True))
-    used = campaigns.where(F.col("segment_id").isNotNull()).select("segment_id").distinct().withColumn("used", F.lit(True))
-    joined = requested.join(existing, "segment_id", "left").join(used, "segment_id", "left")
-    outcome = (
-        F.when(F.col("exists").isNull(), F.lit("not_found"))
-        .when(F.col("used").isNotNull(), F.lit("in_use"))
-        .otherwise(F.lit("deleted"))
-    )
-    return joined.select("segment_id", outcome.alias("outcome"))
-
-
 def segment_list(spark: SparkSession, location: str) -> DataFrame:
     """Saved segments newest first, numbered from 1 (ties by id descending).
 
