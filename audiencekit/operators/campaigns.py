@@ -309,3 +309,14 @@ def dashboard_overview(customers: DataFrame, campaigns: DataFrame, messages: Dat
         totals["avg_delivery_rate"].alias("avg_delivery_rate"),
         listed.alias("recent_campaigns"),
     )
+
+
+def channel_mismatch(messages: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per campaign: messages, and those sent on a channel other than the recipient's
+    preferred one (a NULL preference or unknown recipient counts as no mismatch)."""
+    prefs = customers.select(F.col("id").alias("customer_id"), "channel_preference")
+    joined = messages.select("campaign_id", "customer_id", "channel").join(prefs, "customer_id", "left")
+    differs = F.coalesce(F.col("channel") != F.col("channel_preference"), F.lit(False))
+    return joined.groupBy("campaign_id").agg(
+        F.count("*").alias("messages"), F.count_if(differs).alias("mismatched")
+    )

@@ -88,6 +88,12 @@ def double_sends(spark: SparkSession, location: str) -> DataFrame:
     return C.double_sends(Tables(spark, location).communications)
 
 
+def channel_mismatch(spark: SparkSession, location: str) -> DataFrame:
+    """Per campaign: messages sent on a channel other than the recipient's preference."""
+    t = Tables(spark, location)
+    return C.channel_mismatch(t.communications, t.customers)
+
+
 def campaign_report(spark: SparkSession, location: str) -> DataFrame:
     """Per campaign: funnel, rates and the 50 newest logged events."""
     t = Tables(spark, location)

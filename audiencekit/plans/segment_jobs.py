@@ -106,6 +106,20 @@ def segment_ids(spark: SparkSession, location: str, rules=None, as_of: str = AS_
     return seg.segment_ids(t.customers, t.shop_orders, rules or IDS_RULES, as_of)
 
 
+def segment_drift(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
+    """Per valid saved segment: the cached customer_count, the fresh count and their
+    difference (fresh minus stored), to flag stale cached sizes."""
+    t = Tables(spark, location)
+    fresh = seg.segment_counts(t.segments, t.customers, t.shop_orders, as_of)
+    stored = t.segments.select(F.col("id").alias("segment_id"), F.col("customer_count").alias("stored_count"))
+    return fresh.join(stored, "segment_id").select(
+        "segment_id",
+        "stored_count",
+        F.col("customer_count").alias("fresh_count"),
+        (F.col("customer_count") - F.col("stored_count")).alias("difference"),
+    )
+
+
 def segment_rule_check(spark: SparkSession, location: str) -> DataFrame:
     """Validity and reason for every saved segment's rules."""
     return R.rule_check(Tables(spark, location).segments)
