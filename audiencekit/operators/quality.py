@@ -48,22 +48,21 @@ def _key_and_row_rules(name: str, df: DataFrame) -> DataFrame:
     """Primary-key, NOT NULL and length breaches of one table from a single aggregate by id.
 
     Each id group counts its rows (more than one, or a NULL id, breaks the primary key) and,
-    per row-level rule, the rows breaking it.
+    per row-level rule, the rows breaking it. The rules are this module's own constants, so
+    they are written as SQL expressions, which keeps plan building cheap.
     """
-    rules = [(f"not_null:{c}", F.col(c).isNull()) for c in NOT_NULL.get(name, [])]
-    rules += [(f"too_long:{c}", F.length(c) > n) for c, n in MAX_LENGTH.get(name, [])]
+    tests = [(f"not_null:{c}", f"{c} IS NULL") for c in NOT_NULL.get(name, [])]
+    tests += [(f"too_long:{c}", f"length({c}) > {n}") for c, n in MAX_LENGTH.get(name, [])]
     per_id = df.groupBy("id").agg(
-        F.count("*").alias("_n"), *[F.count_if(test).alias(f"_r{i}") for i, (_, test) in enumerate(rules)]
+        F.expr("count(*) AS _n"), *[F.expr(f"count_if({test}) AS _r{i}") for i, (_, test) in enumerate(tests)]
     )
-    broken = [
-        F.struct(F.lit("primary_key").alias("rule"), F.when(F.col("id").isNull() | (F.col("_n") > 1), F.col("_n")).alias("rows"))
-    ]
+    broken = ["named_struct('rule', 'primary_key', 'rows', CASE WHEN id IS NULL OR _n > 1 THEN _n END)"]
     broken += [
-        F.struct(F.lit(rule).alias("rule"), F.when(F.col(f"_r{i}") > 0, F.col(f"_r{i}")).alias("rows"))
-        for i, (rule, _) in enumerate(rules)
+        f"named_struct('rule', '{rule}', 'rows', CASE WHEN _r{i} > 0 THEN _r{i} END)" for i, (rule, _) in enumerate(tests)
     ]
-    exploded = per_id.select(F.coalesce("id", F.lit("")).alias("key_value"), F.explode(F.array(*broken)).alias("b"))
-    found = exploded.where(F.col("b.rows").isNotNull()).select(F.col("b.rule").alias("rule"), "key_value", F.col("b.rows").alias("rows"))
+    found = per_id.selectExpr("coalesce(id, '') AS key_value", f"explode(array({', '.join(broken)})) AS b").selectExpr(
+        "b.rule AS rule", "key_value", "b.rows AS rows"
+    ).where("rows IS NOT NULL")
     return _out(found, name)
 
 
