@@ -34,7 +34,7 @@ def frames(spark, messages, receipts, log):
 
 
 def fold(messages, receipts, log):
-    """Reference labelling: one receipt at a time, in seq order."""
+    """Expected labelling, worked out one receipt at a time in seq order."""
     status = {m[0]: m[5] for m in messages}
     logged = {(r[1], r[2]) for r in log}
     out = {}
