@@ -1,0 +1,39 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from audiencekit.llm.texts import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest node reachable from each node: ``node``, ``root``.
+
+    ``edges`` has two long columns ``a`` and ``b``; direction, repeats and loops do not matter. Each
+    round hangs every node's larger neighbours, then its smaller ones, on its smallest neighbour,
+    until only stars are left, which takes about the logarithm of the longest path. Minima are
+    combined before the shuffle, so a node with very many neighbours is no bottleneck.
+    """
+    links = stored(
+        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
+    )
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        larger = larger.where("a <> b").distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("root"))
+        smaller = larger.join(least, "a")
+        hung = smaller.select(F.col("b").alias("a"), F.col("root").alias("b")).unionByName(
+            least.select("a", F.col("root").alias("b"))
+        )
+        links = stored(hung.where("a <> b").distinct(), "links")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+                links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+            )
+        state = now
