@@ -176,44 +176,43 @@ def _compare(percent: int):
     return compare
 
 
-def verified_links(members: DataFrame, percent: int) -> DataFrame:
+def verified_links(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect whatever is linked among the members of each cluster.
 
-    ``members``, a stored table, has ``cluster``, ``set_id``, ``n`` and ``shingles``. Small clusters
+    ``clusters``, a stored table, has ``set_id``, ``cluster`` and ``n``, the size of the set; ``sets`` has
+    ``set_id`` and ``shingles``, which are shuffled once, to the task that compares them. Small clusters
     are packed together; one beyond the size of a block is cut into blocks that share a few pivots.
     After that, only sets outside the cluster's largest connected group still have to meet all of its
     blocks, since pairs inside that group can add nothing.
     """
-    columns = ["task", "cluster", "set_id", "shingles", "known", "asking"]
-    weights = stored(members.groupBy("cluster").agg(F.sum("n").alias("weight")), "weights")
-    small = weights.where(F.col("weight") <= BLOCK_SHINGLES)
-    packs = (small.agg(F.sum("weight")).first()[0] or 0) // BLOCK_SHINGLES + weights.sparkSession.sparkContext.defaultParallelism
-    large = weights.where(F.col("weight") > BLOCK_SHINGLES).select(
-        "cluster", F.ceil(F.col("weight") / BLOCK_SHINGLES).alias("blocks")
-    )
+    columns = ["task", "cluster", "set_id", "known", "asking"]
+
+    def compared(plan: DataFrame) -> DataFrame:
+        placed = broadcast_if_small(stored(plan.select(columns), "plan"))
+        rows = sets.join(placed, "set_id")
+        return stored(rows.groupBy("task").applyInPandas(_compare(percent), "a long, b long"), "links")
+
+    weights = stored(clusters.groupBy("cluster").agg(F.sum("n").alias("weight")), "weights")
+    small = F.col("weight") <= BLOCK_SHINGLES
+    packs = (weights.where(small).agg(F.sum("weight")).first()[0] or 0) // BLOCK_SHINGLES
+    packs = max(packs, clusters.sparkSession.sparkContext.defaultParallelism)
     everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    place = lambda *parts: F.xxhash64("cluster", *parts)
-    alone = members.withColumns({"known": F.col("set_id"), "asking": F.lit(True)})
-    packed = alone.join(small, "cluster").withColumn("task", F.pmod(F.xxhash64("cluster"), F.lit(packs)))
-    compared = lambda rows: rows.select(columns).groupBy("task").applyInPandas(_compare(percent), "a long, b long")
-    if large.isEmpty():
-        return stored(compared(packed), "links")
+    members = clusters.join(weights, "cluster").withColumns({"known": F.col("set_id"), "asking": F.lit(True)})
+    packed = members.where(small).withColumn("task", F.pmod(F.xxhash64("cluster"), F.lit(packs)))
+    if weights.where(~small).isEmpty():
+        return compared(packed)
 
-    cut = alone.join(large, "cluster").withColumn("block", F.pmod("set_id", "blocks"))
+    place = lambda *parts: F.xxhash64("cluster", *parts)
+    cut = members.where(~small).withColumn("blocks", F.ceil(F.col("weight") / BLOCK_SHINGLES))
+    cut = cut.withColumn("block", F.pmod("set_id", "blocks"))
     first = Window.partitionBy("cluster").orderBy(F.xxhash64("set_id"), "set_id")
     pivots = cut.withColumn("place", F.row_number().over(first)).where(F.col("place") <= PIVOTS)
-    inside = cut.withColumn("task", place("block")).select(columns).unionByName(
-        pivots.withColumn("block", everywhere).withColumn("task", place("block")).select(columns)
-    )
-    links = stored(compared(packed.select(columns).unionByName(inside)), "links")
+    inside = [rows.withColumn("task", place("block")) for rows in (cut, pivots.withColumn("block", everywhere))]
+    links = compared(packed.select(columns).unionByName(inside[0].select(columns)).unionByName(inside[1].select(columns)))
 
     roots = connected_components(links).select(F.col("node").alias("set_id"), "root")
-    known = stored(
-        cut.select("cluster", "blocks", "block", "set_id", "n")
-        .join(roots, "set_id", "left")
-        .withColumn("known", F.coalesce("root", "set_id")),
-        "known",
-    )
+    known = cut.drop("known", "asking").join(roots, "set_id", "left").withColumn("known", F.coalesce("root", "set_id"))
+    known = stored(known.select("cluster", "blocks", "block", "set_id", "n", "known"), "known")
     most = known.groupBy("cluster", "known").count().groupBy("cluster").agg(F.max_by("known", "count").alias("main"))
     strays = known.join(most, "cluster").where("known <> main")
     chunks = strays.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("chunks"))
@@ -225,12 +224,8 @@ def verified_links(members: DataFrame, percent: int) -> DataFrame:
         .withColumn("block", everywhere)
         .withColumn("asking", F.lit(True))
     )
-    meeting = [
-        side.select("cluster", "set_id", "known", "asking", place("block", "chunk").alias("task"))
-        for side in (asked, asking)
-    ]
-    met = meeting[0].unionByName(meeting[1]).join(members.select("set_id", "shingles"), "set_id")
-    return links.unionByName(stored(compared(met), "links"))
+    meeting = [side.withColumn("task", place("block", "chunk")).select(columns) for side in (asked, asking)]
+    return links.unionByName(compared(meeting[0].unionByName(meeting[1])))
 
 
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -255,25 +250,21 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     )
     crowded = broadcast_if_small(shared.where("holders > 2").select("key", "a"))
     edges = shared.select("a", "b").unionByName(keyed.join(crowded, "key").select("a", F.col("set_id").alias("b")))
-    clusters = stored(
-        connected_components(edges).select(F.col("node").alias("set_id"), F.col("root").alias("cluster")), "clusters"
-    )
-
-    ids = all_sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    ids = stored(ids, "set-ids")
-    wanted = stored(ids.join(clusters, "set_id").select(F.col("first_id").alias("doc_id")), "wanted")
+    grown = connected_components(edges).select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
+    ids = all_sets.where("n_shingles > 0").groupBy("set_id")
+    ids = stored(ids.agg(F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n")), "set-ids")
+    clusters = stored(ids.join(grown, "set_id"), "clusters")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, words in word_runs(batch["text"]):
                 values, firsts = shingle_sets(words, width)
-                columns = [set_ids(values, firsts), np.diff(firsts)]
                 lists = _lists(values.view(np.int64), firsts)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], names=["set_id", "n", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(set_ids(values, firsts)), lists], names=["set_id", "shingles"])
 
-    chosen = texts.join(broadcast_if_small(wanted), "doc_id", "left_semi").select("text")
-    members = chosen.mapInArrow(sets, "set_id long, n long, shingles array<long>").join(clusters, "set_id")
-    links = verified_links(stored(members, "members"), percent)
+    wanted = broadcast_if_small(clusters.select(F.col("first_id").alias("doc_id")))
+    chosen = texts.join(wanted, "doc_id", "left_semi").select("text")
+    links = verified_links(clusters, chosen.mapInArrow(sets, "set_id long, shingles array<long>"), percent)
 
     roots = connected_components(links).select(F.col("node").alias("set_id"), "root")
     grouped = ids.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
