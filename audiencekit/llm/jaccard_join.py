@@ -2,8 +2,8 @@
 
 Every shingle flips one bit of a document's sketch. Two sketches then differ in no more bits than
 the two sets have elements that are not shared, and a similarity threshold bounds those by the set
-sizes. A sketch is cut into one segment more than that bound, so linked documents agree on at least
-one whole segment: an equality join on segments, per band of set sizes, finds every linked pair.
+sizes. A sketch is cut into more segments than that bound, so linked documents agree on at least one
+whole segment: an equality join on segments, per band of set sizes, finds every linked pair.
 Candidates are grouped into clusters and verified on the full sets, in blocks of bounded size.
 """
 
@@ -75,7 +75,10 @@ def segment_keys(values: np.ndarray, firsts: np.ndarray, percent: int) -> tuple[
     """Join keys of each set's sketch segments, and where each set's keys begin.
 
     A segment is 64 parity bits. A set near the upper end of its band also gets keys for the next
-    band, where a larger partner may be.
+    band, where a larger partner may be. Segments with few bits set would match by chance, so there
+    are some to spare, and each set leaves out as many, those with the fewest bits first. No linked
+    pair is lost: of the segments on which it agrees, more than the spare ones, the fullest is left
+    out by neither.
     """
     sizes = np.diff(firsts)
     bands = size_bands(int(sizes.max(initial=1)) * 2)
@@ -85,7 +88,9 @@ def segment_keys(values: np.ndarray, firsts: np.ndarray, percent: int) -> tuple[
         band = own + up
         takes = (sizes > 0) & ((up == 0) | (100 * sizes >= percent * bands[band]))
         largest = bands[band + 1] - 1
-        segments = np.where(takes, 2 * largest * (100 - percent) // (100 + percent) + 1, 0)
+        apart = 2 * largest * (100 - percent) // (100 + percent)
+        spare = np.where(apart > 0, apart // 8 + 1, 0)
+        segments = np.where(takes, apart + 1 + spare, 0)
         begins = np.cumsum(segments) - segments
         row = np.repeat(np.arange(len(sizes)), np.where(takes, sizes, 0))
         value = values[np.repeat(takes, sizes)]
@@ -99,8 +104,10 @@ def segment_keys(values: np.ndarray, firsts: np.ndarray, percent: int) -> tuple[
             held[slot[starts]] = np.bitwise_xor.reduceat(bits, starts)
         owner = np.repeat(np.arange(len(sizes)), segments)
         place = (np.arange(len(held)) - begins[owner] + (band[owner] << 40)).astype(np.uint64)
-        keys.append(mixed(mixed(held) + place * np.uint64(0x9E3779B97F4A7C15)))
-        rows.append(owner)
+        fullest = np.lexsort((place, np.bitwise_count(held), owner))
+        fullest = fullest[np.arange(len(held)) - begins[owner] >= spare[owner]]
+        keys.append(mixed(mixed(held) + place * np.uint64(0x9E3779B97F4A7C15))[fullest])
+        rows.append(owner[fullest])
     order = np.argsort(np.concatenate(rows), kind="stable")
     return np.concatenate(keys)[order].view(np.int64), np.searchsorted(np.concatenate(rows)[order], np.arange(len(sizes) + 1))
 
