@@ -1,10 +1,11 @@
 """Documents linked by the Jaccard similarity of their word shingles, found with parity sketches.
 
-Every shingle flips one bit of a document's sketch. Two sketches then differ in no more bits than
-the two sets have elements that are not shared, and a similarity threshold bounds those by the set
-sizes. A sketch is cut into more segments than that bound, so linked documents agree on at least one
-whole segment: an equality join on segments, per band of set sizes, finds every linked pair.
-Candidates are grouped into clusters and verified on the full sets, in blocks of bounded size.
+A document's sketch has segments, and every shingle is XORed into one of them. A shingle that only one
+of two documents has changes at most one segment, so the segments in which two sketches differ are no
+more than the shingles that are not shared, and a similarity threshold bounds those by the set sizes.
+With more segments than that bound, linked documents agree on at least one: an equality join on
+segments, per band of set sizes, finds every linked pair. Candidates are grouped into clusters and
+verified there, in blocks of bounded size: by the Hamming distance of bit sketches, then on whole sets.
 """
 
 from __future__ import annotations
@@ -74,11 +75,11 @@ def set_ids(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 def segment_keys(values: np.ndarray, firsts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of each set's sketch segments, and where each set's keys begin.
 
-    A segment is 64 parity bits. A set near the upper end of its band also gets keys for the next
-    band, where a larger partner may be. Segments with few bits set would match by chance, so there
-    are some to spare, and each set leaves out as many, those with the fewest bits first. No linked
-    pair is lost: of the segments on which it agrees, more than the spare ones, the fullest is left
-    out by neither.
+    A set near the upper end of its band also gets keys for the next band, where a larger partner may
+    be. Segments with few shingles are often equal in documents that share just a passage, so there are
+    some segments to spare, and each set leaves out as many, those with the fewest shingles first. No
+    linked pair is lost: it agrees on more segments than the spare ones, and leaves out the fullest of
+    those on neither side.
     """
     sizes = np.diff(firsts)
     bands = size_bands(int(sizes.max(initial=1)) * 2)
@@ -89,22 +90,22 @@ def segment_keys(values: np.ndarray, firsts: np.ndarray, percent: int) -> tuple[
         takes = (sizes > 0) & ((up == 0) | (100 * sizes >= percent * bands[band]))
         largest = bands[band + 1] - 1
         apart = 2 * largest * (100 - percent) // (100 + percent)
-        spare = np.where(apart > 0, apart // 8 + 1, 0)
+        spare = np.where(apart > 0, apart // 4 + 1, 0)
         segments = np.where(takes, apart + 1 + spare, 0)
         begins = np.cumsum(segments) - segments
         row = np.repeat(np.arange(len(sizes)), np.where(takes, sizes, 0))
         value = values[np.repeat(takes, sizes)]
         slot = begins[row] + ((value >> np.uint64(8)) % segments[row].astype(np.uint64)).astype(np.int64)
         order = np.argsort(slot, kind="stable")
-        bits = np.uint64(1) << (mixed(value[order]) & np.uint64(63))
+        codes = mixed(value[order])
         held = np.zeros(segments.sum(), dtype=np.uint64)
         slot = slot[order]
         starts = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]])) if len(slot) else np.zeros(0, int)
         if len(starts):
-            held[slot[starts]] = np.bitwise_xor.reduceat(bits, starts)
+            held[slot[starts]] = np.bitwise_xor.reduceat(codes, starts)
         owner = np.repeat(np.arange(len(sizes)), segments)
         place = (np.arange(len(held)) - begins[owner] + (band[owner] << 40)).astype(np.uint64)
-        fullest = np.lexsort((place, np.bitwise_count(held), owner))
+        fullest = np.lexsort((place, np.bincount(slot, minlength=len(held)), owner))
         fullest = fullest[np.arange(len(held)) - begins[owner] >= spare[owner]]
         keys.append(mixed(mixed(held) + place * np.uint64(0x9E3779B97F4A7C15))[fullest])
         rows.append(owner[fullest])

@@ -12,7 +12,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,15 @@ def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (words.hashes(at, at + GRAM) & np.uint64(GRAM_SLOTS - 1)).astype(np.int64), firsts
 
 
+def _once_a_text(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and their texts without repeats inside a text."""
+    order = np.lexsort((keys, rows))
+    keys, rows = keys[order], rows[order]
+    fresh = np.ones(len(keys), dtype=bool)
+    fresh[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
+    return keys[fresh], rows[fresh]
+
+
 @dataclass
 class Lexicon:
     """Log odds of toxic texts for words (by hash) and for groups of bytes (by slot)."""
@@ -46,25 +57,22 @@ class Lexicon:
     @classmethod
     def of(cls, runs: list[tuple[Words, np.ndarray]], weight: float = 4.0) -> Lexicon:
         """Counted over labelled texts, each word once a text; rare words are drawn towards even odds."""
-        pairs: list[list[np.ndarray]] = [[], [], [], []]
-        totals = np.zeros(2)
+        pairs: list[list[np.ndarray]] = [[], []]
+        totals, grams = np.zeros(2), np.zeros((2, GRAM_SLOTS))
         for words, toxic in runs:
             totals += np.bincount(toxic, minlength=2)
             row = np.repeat(np.arange(len(toxic)), words.counts)
             slots, firsts = _grams(words)
-            for keys, rows, out in ((words.hashes(), row, 0), (slots.astype(np.uint64), np.repeat(row, np.diff(firsts)), 2)):
-                order = np.lexsort((keys, rows))
-                keys, rows = keys[order], rows[order]
-                fresh = np.ones(len(keys), dtype=bool)
-                fresh[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
-                for label in (0, 1):
-                    pairs[out + label].append(keys[fresh & (toxic[rows] == label)])
+            hashes, rows = _once_a_text(words.hashes(), row)
+            slots, slot_rows = _once_a_text(slots, np.repeat(row, np.diff(firsts)))
+            for label in (0, 1):
+                pairs[label].append(hashes[toxic[rows] == label])
+                grams[label] += np.bincount(slots[toxic[slot_rows] == label], minlength=GRAM_SLOTS)
         share = totals / max(totals.sum(), 1)
         (clean, n_clean), (toxic, n_toxic) = (counted(np.concatenate(p)) for p in pairs[:2])
         words = np.union1d(clean, toxic)
         tallies = np.zeros((2, len(words)))
         tallies[0, np.searchsorted(words, clean)], tallies[1, np.searchsorted(words, toxic)] = n_clean, n_toxic
-        grams = np.stack([np.bincount(np.concatenate(p).astype(np.int64), minlength=GRAM_SLOTS) for p in pairs[2:]])
         odds = lambda n: np.log((n[1] + weight * share[1]) / (n[0] + weight * share[0]) * share[0] / share[1])
         return cls(words, odds(tallies).astype(np.float32), odds(grams).astype(np.float32))
 
@@ -200,36 +208,50 @@ def train_network(runs: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return network
 
 
-def fit_toxicity(labelled: DataFrame, per_class: int = 2000, longest: int = 100_000) -> tuple[Lexicon, GatedNetwork] | None:
-    """Learn from ``text`` and ``toxic`` (0 or 1); None unless both labels occur.
+def learn(texts: pd.DataFrame) -> tuple[Lexicon, GatedNetwork] | None:
+    """A model from ``text``, ``toxic`` and ``place`` (the rank within a label); None unless both labels occur.
 
-    At most ``per_class`` texts of each label, of at most ``longest`` characters, are drawn by hash.
-    The network sees each half of them through word statistics of the other half, so that it learns
-    how far to trust those.
+    The network sees each half of the texts through word statistics of the other half, so that it
+    learns how far to trust those.
     """
-    by_hash = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")
-    drawn = (
-        labelled.where(f"toxic IN (0, 1) AND length(text) BETWEEN 1 AND {longest}")
-        .select("text", F.col("toxic").cast("int").alias("toxic"))
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= per_class)
-        .toPandas()
-        .sort_values(["place", "toxic"])
-    )
-    if drawn["toxic"].nunique() < 2:
+    if texts["toxic"].nunique() < 2:
         return None
     halves = []
-    for half in (drawn[drawn["place"] % 2 == 0], drawn[drawn["place"] % 2 == 1]):
+    for odd in (0, 1):
+        half = texts[texts["place"] % 2 == odd]
         labels = half["toxic"].to_numpy()
         halves.append([(w, labels[a:b]) for a, b, w in word_runs(pa.array(half["text"], pa.string()), NON_LETTERS)])
     seen = []
-    for half, other in (halves, reversed(halves)) if all(halves) else ((halves[1], halves[1]),):
-        lexicon = Lexicon.of(other)
+    for half, other in zip(halves, reversed(halves)):
+        lexicon = Lexicon.of(other or half)
         for words, labels in half:
             at, row = windows(words)
             if len(at):
                 seen.append((lexicon.inputs(words), at, row, labels))
-    return Lexicon.of(halves[0] + halves[1]), train_network(seen)
+    return (Lexicon.of(halves[0] + halves[1]), train_network(seen)) if seen else None
+
+
+def fit_toxicity(labelled: DataFrame, per_class: int = 2000, longest: int = 100_000) -> tuple[Lexicon, GatedNetwork] | None:
+    """Learn from ``text`` and ``toxic`` (0 or 1); None unless both labels occur.
+
+    At most ``per_class`` texts of each label, of at most ``longest`` characters, are drawn by hash. One
+    task trains on them and hands back the model, of a few MB.
+    """
+    by_hash = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")
+    drawn = (
+        labelled.where(f"toxic IN (0, 1) AND length(text) BETWEEN 1 AND {longest}")
+        .select("text", F.col("toxic").cast("int").alias("toxic"))
+        .withColumn("place", F.row_number().over(by_hash))
+        .where(F.col("place") <= per_class)
+        .repartition(1)
+    )
+
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        texts = pd.concat([pd.DataFrame({"text": [], "toxic": [], "place": []}, dtype="int64"), *batches])
+        yield pd.DataFrame({"model": [cloudpickle.dumps(learn(texts.sort_values(["place", "toxic"])))]})
+
+    models = drawn.mapInPandas(train, "model binary").collect()
+    return cloudpickle.loads(bytes(models[0].model)) if models else None
 
 
 def score_toxicity(documents: DataFrame, labelled: DataFrame) -> DataFrame:
