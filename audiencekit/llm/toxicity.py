@@ -178,7 +178,7 @@ class GatedNetwork:
         return np.concatenate([self.run(inputs[p], p >= 0) for p in parts]) if parts else np.zeros(0)
 
 
-def train_network(runs: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]], steps: int = 1000) -> GatedNetwork:
+def train_network(runs: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]], steps: int = 500) -> GatedNetwork:
     """Train on (inputs, windows, text of each window, labels of the texts) for at least ``steps`` steps.
 
     Every epoch takes, of each text, the window that now looks most toxic, and one other window.
