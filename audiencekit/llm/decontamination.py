@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencekit.llm.texts import read_corpus, stored
+from audiencekit.llm.texts import broadcast_if_small, read_corpus, stored
 
 #: Units that make a number a quantity.
 UNITS = (
@@ -118,7 +118,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, min_w
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those that contain a benchmark item; rows without an id stay."""
     leaks = stored(find_leaks(documents, benchmark).select("doc_id").distinct(), "leaks")
-    return documents.join(leaks, "doc_id", "left_anti").select(documents.columns)
+    return documents.join(broadcast_if_small(leaks), "doc_id", "left_anti").select(documents.columns)
 
 
 def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:

@@ -20,23 +20,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiencekit.llm.components import connected_components
-from audiencekit.llm.texts import Words, mixed, read_corpus, stored, word_runs
+from audiencekit.llm.texts import Words, broadcast_if_small, mixed, read_corpus, stored, word_runs
 from audiencekit.session import ship_package_code
 
-#: Rows up to which a table of ids is broadcast; a larger one is joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
-#: Shingles that one verification task holds, about 16 MB of hashes.
-BLOCK_SHINGLES = 2_000_000
+#: Shingles that one verification task holds, about 40 MB of hashes.
+BLOCK_SHINGLES = 5_000_000
 #: Documents of a cluster that every one of its blocks sees, to connect the blocks early.
 PIVOTS = 32
 SKETCH_BITS = 4096
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """``df``, a stored table, marked for broadcasting if it has at most ``BROADCAST_ROWS`` rows."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def size_bands(largest: int) -> np.ndarray:
     """Lower ends of the bands of set sizes, each half as large again as the one before."""
     ends = [1]

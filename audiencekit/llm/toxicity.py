@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from audiencekit.llm.texts import NON_LETTERS, Words, counted, fold_of, found, read_corpus, word_runs
+from audiencekit.llm.texts import NON_LETTERS, Words, broadcast_if_small, counted, fold_of, found, read_corpus, stored, word_runs
 from audiencekit.session import ship_package_code
 
 WINDOW, STRIDE = 32, 24
@@ -284,13 +284,13 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, usable: Column | Non
     """Texts with their ``toxic`` label, of the labels for which ``usable``, a condition on doc_id, holds."""
     chosen = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
     chosen = chosen if usable is None else chosen.where(usable)
-    return documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
+    return documents.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id").select("text", "toxic")
 
 
 def drop_toxic(documents: DataFrame, labelled: DataFrame, threshold: float = 0.7) -> DataFrame:
     """The documents that score below ``threshold``; of rows that repeat a doc_id, all go if one does."""
     toxic = score_toxicity(documents, labelled).where(F.col("score") >= threshold).select("doc_id").distinct()
-    return documents.join(toxic, "doc_id", "left_anti").select(documents.columns)
+    return documents.join(broadcast_if_small(stored(toxic, "toxic")), "doc_id", "left_anti").select(documents.columns)
 
 
 def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
