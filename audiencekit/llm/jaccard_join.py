@@ -23,8 +23,8 @@ from audiencekit.llm.components import connected_components
 from audiencekit.llm.texts import Words, broadcast_if_small, mixed, read_corpus, stored, word_runs
 from audiencekit.session import ship_package_code
 
-#: Shingles that one verification task holds, about 40 MB of hashes.
-BLOCK_SHINGLES = 5_000_000
+#: Shingles that one verification task holds, about 24 MB of hashes.
+BLOCK_SHINGLES = 3_000_000
 #: Documents of a cluster that every one of its blocks sees, to connect the blocks early.
 PIVOTS = 32
 SKETCH_BITS = 4096

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencekit.llm.texts import Words, found, read_corpus, runs, split_words, text_bytes
+from audiencekit.llm.texts import RUN_BYTES, Words, found, read_corpus, runs, split_words, text_bytes
 from audiencekit.session import ship_package_code
 
 SPACE = 0x20
@@ -90,7 +90,7 @@ def best_paths(words: Words, which: np.ndarray, table: PieceTable) -> tuple[np.n
 
     # Edges by the byte at which they end: score and piece for each length, -inf where there is none.
     spans = np.array(sorted({1, *table.by_length}))
-    edges, pieces = np.full((len(spans), size), -np.inf), np.zeros((len(spans), size), dtype=np.int32)
+    edges, pieces = np.full((len(spans), size), -np.inf, np.float32), np.zeros((len(spans), size), dtype=np.int32)
     pieces[0], edges[0] = table.byte_ids[words.data[place]], table.byte_score
     for row, span in enumerate(spans):
         if span in table.by_length:
@@ -157,7 +157,7 @@ def encode_texts(documents: DataFrame, table: PieceTable) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
-            for first, last in runs(offsets):
+            for first, last in runs(offsets, RUN_BYTES // 4):  # a lattice takes many times its text
                 part = data[offsets[first] : offsets[last]]
                 ids, firsts = encode_run(part, offsets[first : last + 1] - offsets[first], model.value)
                 kept = batch.slice(first, last - first)
