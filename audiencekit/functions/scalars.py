@@ -152,3 +152,12 @@ def row_id(*keys: Column | str) -> Column:
         F.substring(digest, 17, 4),
         F.substring(digest, 21, 12),
     )
+
+
+def contains_pattern(text: str) -> str:
+    """A LIKE pattern for values that contain ``text``, in which '%' and '_' stay wildcards.
+
+    A backslash escapes a wildcard or another backslash; before any other character, or at the
+    end of the text, it is dropped.
+    """
+    return "%" + re.sub(r"\\(.?)", lambda m: m[0] if m[1] in ("%", "_", "\\") else m[1], text, flags=re.DOTALL) + "%"

@@ -19,6 +19,7 @@ from audiencekit.functions.scalars import (
     DELIVERED_OR_LATER,
     OPENED_OR_LATER,
     SETTLED_STATUSES,
+    contains_pattern,
     message_preview,
     percent,
     percent_label,
@@ -224,15 +225,6 @@ def campaign_drafts(drafts: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def contains_pattern(text: str) -> str:
-    """A LIKE pattern matching values that contain ``text``.
-
-    '%' and '_' in the text stay wildcards. A backslash before any other character is
-    dropped, since it only escapes that character.
-    """
-    return "%" + re.sub(r"\\(?![%_\\])", "", text) + "%"
-
-
 def resolve_references(campaigns: DataFrame, refs: list[str]) -> DataFrame:
     """Resolve free-text campaign references to ids in one scan of campaigns.
 

@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from audiencekit.functions.scalars import contains_pattern
 from audiencekit.operators import stats
 from audiencekit.operators.numbering import number_within
 from audiencekit.session import cut_lineage
 
 
-def like_contains(text: str) -> str:
-    """A LIKE pattern for 'contains ``text``'; '%' and '_' in it stay wildcards and a
-    backslash before another character (which would only escape it) is dropped."""
-    return "%" + re.sub(r"\\(?![%_\\])", "", text) + "%"
-
-
 def search_column(text: str) -> Column:
     """Name or email contains ``text`` ignoring case (Unicode lower-casing); a NULL name or
     email fails only its own half."""
-    pattern = like_contains(text)
+    pattern = contains_pattern(text)
     return F.col("name").ilike(pattern) | F.col("email").ilike(pattern)
 
 
@@ -99,11 +93,11 @@ def customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer's orders in any status, newest first (then id descending), numbered.
 
     Numbering is skew-safe: a customer holding a large share of all orders is split over
-    many tasks (see :func:`audiencekit.operators.numbering.number_within`).
+    many tasks, found by sizes counted before any join (see :func:`audiencekit.operators.numbering.number_within`).
     """
-    own = orders.join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
-    numbered = number_within(own, ["customer_id"], [F.col("ordered_at").desc(), F.col("id").desc()], "position")
-    return numbered.select(
+    newest = [F.col("ordered_at").desc(), F.col("id").desc()]
+    numbered = number_within(orders.where("customer_id IS NOT NULL"), ["customer_id"], newest, "position")
+    return numbered.join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi").select(
         "customer_id", "position", F.col("id").alias("order_id"), "amount", "status", "ordered_at"
     )
 

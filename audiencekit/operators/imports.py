@@ -56,7 +56,9 @@ def _apply_order(validated: DataFrame, files: DataFrame) -> DataFrame:
 
 def merge_rows(customers: DataFrame, validated: DataFrame, files: DataFrame, as_of) -> DataFrame:
     """Each touched customer with action 'update' or 'insert' and its final values, plus
-    created_at (kept for updates, ``as_of`` for inserts)."""
+    created_at (kept for updates, ``as_of`` for inserts).
+
+    A row without email is a new customer, unless an earlier run has imported that row."""
     rows = _apply_order(validated, files)
     values = F.struct(*[F.col(c) for c in OVERWRITTEN])
     by_email = rows.where(F.col("email").isNotNull()).groupBy("email").agg(F.max_by(values, "_order").alias("v"))
@@ -77,7 +79,7 @@ def merge_rows(customers: DataFrame, validated: DataFrame, files: DataFrame, as_
         *OVERWRITTEN[1:],
         as_of_literal(as_of).alias("created_at"),
     )
-    return emailed.unionByName(anonymous)
+    return emailed.unionByName(anonymous.join(customers.select("id"), "id", "left_anti"))
 
 
 def customer_upsert(customers: DataFrame, validated: DataFrame, files: DataFrame, as_of) -> DataFrame:

@@ -154,6 +154,8 @@ def condition_column(cond: Condition, as_of) -> Column:
     needed; leaving plain comparisons lets Spark push them into the Parquet scan.
     """
     f, op, v = cond.field, cond.op, cond.value
+    if v is None and f in ("city", "channel_preference"):
+        return F.lit(False)
     if f == "city":
         expr = F.col("city") == F.lit(str(v)) if op == "eq" else F.col("city").isin([str(x) for x in v])
     elif f == "channel_preference":
@@ -214,7 +216,7 @@ _CONDITION_REASON_SQL = f"""
 CASE
   WHEN p.f IS NULL OR p.f NOT IN ({_FIELDS_SQL}) THEN 'unknown_field'
   WHEN NOT coalesce({_ALLOWED_SQL}, false) THEN 'unsupported_op'
-  WHEN p.f = 'city' AND p.o = 'in' AND coalesce(size(p.va), 0) = 0 THEN 'bad_in_list'
+  WHEN p.f = 'city' AND p.o = 'in' AND coalesce(size(p.va), 0) <= 0 THEN 'bad_in_list'
   WHEN p.f IN ({_DATE_SQL}) AND p.vt = 'STRING' AND endswith(p.vs, '{RELATIVE_SUFFIX}')
        AND NOT p.vs RLIKE '{RELATIVE_DATE.pattern}' THEN 'bad_relative_date'
 END

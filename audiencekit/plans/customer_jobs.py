@@ -72,4 +72,5 @@ def audience_contacts(spark: SparkSession, location: str, as_of: str = AS_OF) ->
     """Contacts of the lapsed-customers audience (no completed order in 90 days)."""
     t = Tables(spark, location)
     rules = {"operator": "AND", "conditions": [{"field": "last_order_date", "op": "lt", "value": "90_days_ago"}]}
-    return seg.segment_ids(t.customers, t.shop_orders, rules, as_of).join(t.customers, "id").select("id", "name", "email", "phone")
+    members = seg.segment_members(t.customers, t.shop_orders, rules, as_of, with_stats=False)
+    return members.select("id", "name", "email", "phone")

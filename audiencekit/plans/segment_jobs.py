@@ -144,7 +144,7 @@ def segment_counts(spark: SparkSession, location: str, as_of: str = AS_OF, outpu
 def write_segment_sizes(segments: DataFrame, counts: DataFrame, path: str) -> None:
     """Write ``segments`` with ``customer_count`` replaced where ``counts`` has a value."""
     fresh = counts.select(F.col("segment_id").alias("id"), F.col("customer_count").alias("fresh"))
-    updated = segments.join(F.broadcast(fresh), "id", "left").select(
+    updated = segments.join(fresh, "id", "left").select(
         *[
             F.coalesce(F.col("fresh").cast("int"), F.col("customer_count")).alias("customer_count")
             if c == "customer_count"

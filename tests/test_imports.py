@@ -118,3 +118,11 @@ def test_import_of_given_files_keeps_the_laws(spark, sf001):
     merged = import_jobs.customer_import(spark, sf001)
     emails = merged.where(F.col("email").isNotNull()).groupBy("email").count().where("count > 1")
     assert emails.count() == 0
+
+
+def test_importing_the_same_files_again_repeats_no_id(spark):
+    rows = validated(spark, "name,email\nAna,\nBo,bo@example.org\n")
+    files_table = rows.select("file_id").distinct().withColumn("uploaded_at", F.to_timestamp(F.lit("2026-12-01")))
+    once = I.merged_customers(existing(spark), rows, files_table, "2027-01-01T00:00:00Z")
+    twice = I.merged_customers(once, rows, files_table, "2027-01-02T00:00:00Z")
+    assert twice.count() == twice.select("id").distinct().count() == once.count()
