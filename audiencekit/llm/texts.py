@@ -20,7 +20,7 @@ NON_LETTERS = (np.arange(256) < 0x80) & ~((np.arange(256) >= 0x61) & (np.arange(
 #: Texts are hashed in runs of rows of about this many bytes, to bound the memory of a task.
 RUN_BYTES = 1 << 21
 #: Rows up to which a table of ids is broadcast; a larger one is joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 1
