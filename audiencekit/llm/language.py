@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencekit.llm.texts import NON_LETTERS, Words, counted, fold_of, found, read_corpus, row_sums, word_runs
+from audiencekit.llm.texts import NON_LETTERS, Words, counted, drawn_by_hash, fold_of, found, read_corpus, row_sums, word_runs
 from audiencekit.session import ship_package_code
 
 #: Lengths in bytes of the parts of an unknown word, in the order in which they are tried.
@@ -85,13 +85,8 @@ def fit_languages(training: DataFrame, per_language: int = 1500, longest: int =
 
     At most ``per_language`` texts of each language, of at most ``longest`` characters, are drawn by hash.
     """
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    drawn = (
-        training.where(f"lang IS NOT NULL AND length(text) BETWEEN 1 AND {longest}")
-        .select("text", "lang", F.row_number().over(by_hash).alias("place"))
-        .where(F.col("place") <= per_language)
-        .toPandas()
-    )
+    usable = training.where(f"lang IS NOT NULL AND length(text) BETWEEN 1 AND {longest}").select("text", "lang")
+    drawn = drawn_by_hash(usable, "lang", per_language).toPandas()
     return LanguageModel.of({lang: list(rows["text"]) for lang, rows in drawn.groupby("lang")}) if len(drawn) else None
 
 

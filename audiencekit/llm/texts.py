@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiencekit.session import scratch_path
@@ -49,6 +49,17 @@ def fold_of(column: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(column.cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def drawn_by_hash(df: DataFrame, group: str, most: int, parts: int = 4) -> DataFrame:
+    """At most ``most`` rows of each group, by hash of ``text``, with their ``place`` in a part of the group.
+
+    Each group is drawn in a few parts, so small that Spark drops the rest before the shuffle: a group
+    that holds most rows is never gathered in one task.
+    """
+    part = F.pmod(F.xxhash64("text"), F.lit(parts))
+    order = Window.partitionBy(group, part).orderBy(F.xxhash64("text", F.lit(1)), "text")
+    return df.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most // parts)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and its row offsets; a NULL text is empty."""
     column = column.fill_null("").cast(pa.large_string())

@@ -15,10 +15,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencekit.llm.texts import NON_LETTERS, Words, broadcast_if_small, counted, fold_of, found, read_corpus, stored, word_runs
+from audiencekit.llm.texts import NON_LETTERS, Words, broadcast_if_small, counted, drawn_by_hash, fold_of, found, read_corpus, stored, word_runs
 from audiencekit.session import ship_package_code
 
 WINDOW, STRIDE = 32, 24
@@ -237,18 +237,13 @@ def fit_toxicity(labelled: DataFrame, per_class: int = 2000, longest: int = 100_
     At most ``per_class`` texts of each label, of at most ``longest`` characters, are drawn by hash. One
     task trains on them and hands back the model, of a few MB.
     """
-    by_hash = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")
-    drawn = (
-        labelled.where(f"toxic IN (0, 1) AND length(text) BETWEEN 1 AND {longest}")
-        .select("text", F.col("toxic").cast("int").alias("toxic"))
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= per_class)
-        .repartition(1)
-    )
+    usable = labelled.where(f"toxic IN (0, 1) AND length(text) BETWEEN 1 AND {longest}")
+    usable = usable.select("text", F.col("toxic").cast("int").alias("toxic"))
+    drawn = drawn_by_hash(usable, "toxic", per_class).repartition(1)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = pd.concat([pd.DataFrame({"text": [], "toxic": [], "place": []}, dtype="int64"), *batches])
-        yield pd.DataFrame({"model": [cloudpickle.dumps(learn(texts.sort_values(["place", "toxic"])))]})
+        yield pd.DataFrame({"model": [cloudpickle.dumps(learn(texts.sort_values(["place", "toxic", "text"])))]})
 
     models = drawn.mapInPandas(train, "model binary").collect()
     return cloudpickle.loads(bytes(models[0].model)) if models else None
