@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiencekit.llm.components import connected_components
-from audiencekit.llm.texts import Words, broadcast_if_small, mixed, read_corpus, stored, word_runs
+from audiencekit.llm.texts import Words, broadcast_if_small, counted, found, mixed, read_corpus, stored, word_runs
 from audiencekit.session import ship_package_code
 
 #: Shingles that one verification task holds, about 24 MB of hashes.
@@ -28,6 +28,12 @@ BLOCK_SHINGLES = 3_000_000
 #: Documents of a cluster that every one of its blocks sees, to connect the blocks early.
 PIVOTS = 32
 SKETCH_BITS = 4096
+#: Shingles whose holders are counted together in a task, about 150 MB with their work space.
+COUNT_SHINGLES = 3_000_000
+#: A shingle is common if one of so many documents holds it.
+COMMON_SHARE = 1000
+#: Common shingles that every task knows, 3 MB; the others only make more candidates.
+COMMON_SHINGLES = 200_000
 
 
 def size_bands(largest: int) -> np.ndarray:
@@ -65,15 +71,52 @@ def set_ids(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return mixed(sums[firsts[1:]] - sums[firsts[:-1]] + np.diff(firsts).astype(np.uint64)).view(np.int64)
 
 
-def segment_keys(values: np.ndarray, firsts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def common_shingles(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most common shingles of all documents in ascending order, and about how many hold each."""
+    ship_package_code()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, shingles, texts = [], 0, 0
+
+        def flush() -> pa.RecordBatch:
+            values, holders = counted(np.concatenate(block))
+            common = holders >= max(2, texts // COMMON_SHARE)
+            columns = [pa.array(values[common].view(np.int64)), pa.array(holders[common])]
+            return pa.RecordBatch.from_arrays(columns, names=["shingle", "holders"])
+
+        for batch in batches:
+            for first, last, words in word_runs(batch["text"]):
+                block.append(shingle_sets(words, width)[0])
+                shingles += len(block[-1])
+                texts += last - first
+                if shingles >= COUNT_SHINGLES:
+                    yield flush()
+                    block, shingles, texts = [], 0, 0
+        if block:
+            yield flush()
+
+    totals = documents.select("text").mapInArrow(count, "shingle long, holders long").groupBy("shingle")
+    most = totals.agg(F.sum("holders").alias("holders")).orderBy(F.desc("holders"), "shingle").limit(COMMON_SHINGLES)
+    table = most.toArrow()
+    values = table["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(values)
+    return values[order], table["holders"].to_numpy()[order]
+
+
+def segment_keys(
+    values: np.ndarray, firsts: np.ndarray, percent: int, common: tuple[np.ndarray, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of each set's sketch segments, and where each set's keys begin.
 
     A set near the upper end of its band also gets keys for the next band, where a larger partner may
-    be. Segments with few shingles are often equal in documents that share just a passage, so there are
-    some segments to spare, and each set leaves out as many, those with the fewest shingles first. No
-    linked pair is lost: it agrees on more segments than the spare ones, and leaves out the fullest of
-    those on neither side.
+    be. Segments of common shingles alone are often equal in documents that share just a passage, so there
+    are some segments to spare, and each set leaves out as many: those whose rarest shingle is the most
+    common first, then those with the fewest shingles. No linked pair is lost: it agrees on more segments
+    than the spare ones, and leaves out the last of those in this order on neither side.
     """
+    at, known = found(values, common[0])
+    holders = np.zeros(len(values), dtype=np.int64)
+    holders[known] = common[1][at[known]]
     sizes = np.diff(firsts)
     bands = size_bands(int(sizes.max(initial=1)) * 2)
     own = np.searchsorted(bands, sizes, side="right") - 1
@@ -87,21 +130,24 @@ def segment_keys(values: np.ndarray, firsts: np.ndarray, percent: int) -> tuple[
         segments = np.where(takes, apart + 1 + spare, 0)
         begins = np.cumsum(segments) - segments
         row = np.repeat(np.arange(len(sizes)), np.where(takes, sizes, 0))
-        value = values[np.repeat(takes, sizes)]
+        chosen = np.repeat(takes, sizes)
+        value = values[chosen]
         slot = begins[row] + ((value >> np.uint64(8)) % segments[row].astype(np.uint64)).astype(np.int64)
         order = np.argsort(slot, kind="stable")
         codes = mixed(value[order])
         held = np.zeros(segments.sum(), dtype=np.uint64)
+        rarest = np.full(len(held), np.iinfo(np.int64).max)
         slot = slot[order]
         starts = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]])) if len(slot) else np.zeros(0, int)
         if len(starts):
             held[slot[starts]] = np.bitwise_xor.reduceat(codes, starts)
+            rarest[slot[starts]] = np.minimum.reduceat(holders[chosen][order], starts)
         owner = np.repeat(np.arange(len(sizes)), segments)
         place = (np.arange(len(held)) - begins[owner] + (band[owner] << 40)).astype(np.uint64)
-        fullest = np.lexsort((place, np.bincount(slot, minlength=len(held)), owner))
-        fullest = fullest[np.arange(len(held)) - begins[owner] >= spare[owner]]
-        keys.append(mixed(mixed(held) + place * np.uint64(0x9E3779B97F4A7C15))[fullest])
-        rows.append(owner[fullest])
+        telling = np.lexsort((place, np.bincount(slot, minlength=len(held)), -rarest, owner))
+        telling = telling[np.arange(len(held)) - begins[owner] >= spare[owner]]
+        keys.append(mixed(mixed(held) + place * np.uint64(0x9E3779B97F4A7C15))[telling])
+        rows.append(owner[telling])
     order = np.argsort(np.concatenate(rows), kind="stable")
     return np.concatenate(keys)[order].view(np.int64), np.searchsorted(np.concatenate(rows)[order], np.arange(len(sizes) + 1))
 
@@ -113,6 +159,7 @@ def _lists(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
 def sketches(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``set_id`` and the ``keys`` of its sketch."""
     ship_package_code()
+    common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, width))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +170,7 @@ def sketches(documents: DataFrame, width: int, percent: int) -> DataFrame:
                         batch["doc_id"].slice(first, last - first),
                         pa.array(np.diff(firsts), pa.int64()),
                         pa.array(set_ids(values, firsts)),
-                        _lists(*segment_keys(values, firsts, percent)),
+                        _lists(*segment_keys(values, firsts, percent, common.value)),
                     ],
                     names=["doc_id", "n_shingles", "set_id", "keys"],
                 )
