@@ -119,6 +119,8 @@ def import_report(validated: DataFrame, files: DataFrame, first: int = 10) -> Da
 
 
 def quarantine(validated: DataFrame, records: DataFrame) -> DataFrame:
-    """Rejected rows with file, line and reason, and the raw cells they carried."""
+    """Rejected rows with file, row, reason, the first line and raw text of the record, and its cells.
+
+    ``records`` are those of :func:`audiencekit.sources.csv_files.csv_records`."""
     rejected = validated.where(~F.col("accepted")).select("file_id", "row_no", "reason")
     return rejected.join(records.drop("malformed"), ["file_id", "row_no"], "left")

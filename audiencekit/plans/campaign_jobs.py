@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from audiencekit.operators import campaigns as C
+from audiencekit.operators import latency
 from audiencekit.sources.tables import Tables
 
 AS_OF = "2027-01-01T00:00:00Z"
@@ -104,3 +105,8 @@ def dashboard_overview(spark: SparkSession, location: str, as_of: str = AS_OF) -
     """Headline figures and the five newest campaigns."""
     t = Tables(spark, location)
     return C.dashboard_overview(t.customers, t.campaigns, t.communications, t.segments, as_of)
+
+
+def delivery_latency(spark: SparkSession, location: str) -> DataFrame:
+    """Per campaign: median and 90th percentile seconds to delivery and from there to opening."""
+    return latency.delivery_latency(Tables(spark, location).communications)

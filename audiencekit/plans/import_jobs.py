@@ -20,7 +20,7 @@ def csv_customer_scan(spark: SparkSession, location: str) -> DataFrame:
 def parsed_records(spark: SparkSession, location: str) -> DataFrame:
     """The parsed records, materialised once in the shared checkpoint folder so the Python
     parser runs a single time however often later steps read them."""
-    return cut_lineage(csv_customer_scan(spark, location))
+    return cut_lineage(csv_files.csv_records(Tables(spark, location).import_files))
 
 
 def import_validate(spark: SparkSession, location: str) -> DataFrame:
@@ -41,7 +41,7 @@ def import_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def import_rejects(spark: SparkSession, location: str) -> DataFrame:
-    """Rejected import rows with file, line, reason and the raw cells, for review."""
+    """Rejected import rows with file, line, reason, raw text and cells, for review."""
     records = parsed_records(spark, location)
     return I.quarantine(I.import_validate(records), records)
 
@@ -55,7 +55,7 @@ def customer_import(spark: SparkSession, location: str, as_of: str = AS_OF, outp
     """
     t = Tables(spark, location)
     if output:
-        csv_files.csv_customer_scan(t.import_files).write.mode("errorifexists").parquet(f"{output}/import_records.parquet")
+        csv_files.csv_records(t.import_files).write.mode("errorifexists").parquet(f"{output}/import_records.parquet")
         records = spark.read.parquet(f"{output}/import_records.parquet")
     else:
         records = parsed_records(spark, location)

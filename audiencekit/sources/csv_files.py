@@ -9,7 +9,8 @@ CSV rules: the first record is the header; records end at LF or CRLF outside quo
 quoted cell may hold commas, line breaks and doubled quotes; white space outside quotes
 is dropped and quoted text is kept exactly; blank lines are skipped and not numbered;
 cells are picked by exact header name and a column missing from the header reads as ''.
-A record whose cell count differs from the header's is malformed.
+A record whose cell count differs from the header's is malformed. A quote counts as text
+unless it opens a cell that another quote closes, so a stray one spoils no other record.
 """
 
 from __future__ import annotations
@@ -26,78 +27,56 @@ from audiencekit.session import ship_package_code
 IMPORT_COLUMNS = ["name", "email", "phone", "channel_preference", "city", "tags"]
 RECORD_SCHEMA = (
     "file_id string, row_no bigint, malformed boolean, name string, email string, phone string, "
-    "channel_preference string, city string, tags string"
+    "channel_preference string, city string, tags string, line bigint, raw string"
 )
 _BLANKS = " \t"
-# One token: a quoted run (doubled quotes inside; may run to the end of the text), a line
-# end, a separator, or a run of unquoted text.
-_TOKEN = re.compile(r'"((?:[^"]+|"")*)(?:"|\Z)|(\r?\n)|(,)|([^",\r\n]+)', re.S)
-
-
-def _cell(pieces: list[tuple[str, bool]]) -> str:
-    """Join a cell's pieces, dropping blanks outside quotes at both ends."""
-    while pieces and not pieces[0][1]:
-        text = pieces[0][0].lstrip(_BLANKS)
-        if text:
-            pieces[0] = (text, False)
-            break
-        pieces.pop(0)
-    while pieces and not pieces[-1][1]:
-        text = pieces[-1][0].rstrip(_BLANKS)
-        if text:
-            pieces[-1] = (text, False)
-            break
-        pieces.pop()
-    return "".join(p for p, _ in pieces)
+# One cell, quoted or plain, and the comma, line end or end of the text after it.
+_CELL = re.compile(r'[ \t]*+(?:"((?:[^"]++|"")*+)"[ \t]*+|((?:[^,\r\n]|\r(?!\n))*+))(,|\r?\n|\Z)')
+
+
+def located_records(text: str) -> Iterator[tuple[int, str, list[str]]]:
+    """The non-blank records of a CSV text: number of the first line, raw text and cells."""
+    at = start = 1 if text.startswith("\ufeff") else 0
+    line, cells, quoted_any = 1, [], False
+    while at < len(text) or cells:
+        match = _CELL.match(text, at)
+        quoted, plain, end = match.groups()
+        cells.append(plain.rstrip(_BLANKS) if quoted is None else quoted.replace('""', '"'))
+        quoted_any |= quoted is not None
+        at = match.end()
+        if end == ",":
+            continue
+        if quoted_any or len(cells) > 1 or cells[0] != "":
+            yield line, text[start : match.start(3)], cells
+        line += text.count("\n", start, at)
+        start, cells, quoted_any = at, [], False
 
 
 def read_records(text: str) -> Iterator[list[str]]:
     """The non-blank records of a CSV text, each as its list of cells."""
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    cells: list[str] = []
-    pieces: list[tuple[str, bool]] = []
-    quoted_any = False
-    for match in _TOKEN.finditer(text):
-        quoted, newline, comma, plain = match.groups()
-        if quoted is not None:
-            pieces.append((quoted.replace('""', '"'), True))
-            quoted_any = True
-        elif plain is not None:
-            pieces.append((plain, False))
-        elif comma is not None:
-            cells.append(_cell(pieces))
-            pieces = []
-        else:
-            cells.append(_cell(pieces))
-            if quoted_any or len(cells) > 1 or cells[0] != "":
-                yield cells
-            cells, pieces, quoted_any = [], [], False
-    if pieces or cells:
-        cells.append(_cell(pieces))
-        if quoted_any or len(cells) > 1 or cells[0] != "":
-            yield cells
+    return (cells for _, _, cells in located_records(text))
 
 
 def parse_file(file_id: str, text: str) -> Iterator[tuple]:
-    """(file_id, row_no, malformed, *IMPORT_COLUMNS) for each data record of one file."""
-    records = read_records(text or "")
-    header = next(records, None)
+    """(file_id, row_no, malformed, *IMPORT_COLUMNS, line, raw) for each data record of one file."""
+    records = located_records(text or "")
+    _, _, header = next(records, (0, "", None))
     if header is None:
         return
     index = {}
     for i, name in enumerate(header):
         index.setdefault(name, i)
     width = len(header)
-    for row_no, cells in enumerate(records, start=1):
+    for row_no, (line, raw, cells) in enumerate(records, start=1):
         if len(cells) != width:
-            yield (file_id, row_no, True, *([None] * len(IMPORT_COLUMNS)))
+            values = [None] * len(IMPORT_COLUMNS)
         else:
-            yield (file_id, row_no, False, *[cells[index[c]] if c in index else "" for c in IMPORT_COLUMNS])
+            values = [cells[index[c]] if c in index else "" for c in IMPORT_COLUMNS]
+        yield (file_id, row_no, len(cells) != width, *values, line, raw)
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame], batch_rows: int = 10_000) -> Iterator[pd.DataFrame]:
-    columns = ["file_id", "row_no", "malformed", *IMPORT_COLUMNS]
+    columns = ["file_id", "row_no", "malformed", *IMPORT_COLUMNS, "line", "raw"]
     out: list[tuple] = []
     for batch in batches:
         for file_id, content in zip(batch["file_id"], batch["content"]):
@@ -110,9 +89,15 @@ def _parse_batches(batches: Iterator[pd.DataFrame], batch_rows: int = 10_000) ->
         yield pd.DataFrame(out, columns=columns)
 
 
-def csv_customer_scan(import_files: DataFrame) -> DataFrame:
-    """One row per data record of every uploaded file (re-uploads included, under their
-    own file_id): file_id, row_no, malformed and the six customer cells."""
+def csv_records(import_files: DataFrame) -> DataFrame:
+    """The rows of :func:`csv_customer_scan` with the ``line`` each record begins on and its
+    ``raw`` text, for review of those that are refused."""
     ship_package_code()
     files = import_files.select("file_id", "content").repartition(F.col("file_id"))
     return files.mapInPandas(_parse_batches, RECORD_SCHEMA)
+
+
+def csv_customer_scan(import_files: DataFrame) -> DataFrame:
+    """One row per data record of every uploaded file (re-uploads included, under their
+    own file_id): file_id, row_no, malformed and the six customer cells."""
+    return csv_records(import_files).drop("line", "raw")

@@ -126,3 +126,19 @@ def test_importing_the_same_files_again_repeats_no_id(spark):
     once = I.merged_customers(existing(spark), rows, files_table, "2027-01-01T00:00:00Z")
     twice = I.merged_customers(once, rows, files_table, "2027-01-02T00:00:00Z")
     assert twice.count() == twice.select("id").distinct().count() == once.count()
+
+
+def test_stray_quotes_and_carriage_returns_spoil_no_other_row(spark):
+    # Made-up damaged cells: an inch mark, a quote that nothing closes, a lone carriage return.
+    text = 'name,city\n5" pipe,x\n"open,y\nAna\rBo,"z\nw"\nlast,\n'
+    assert [(r[3], r[7]) for r in scan(spark, text)] == [('5" pipe', "x"), ('"open', "y"), ("Ana\rBo", "z\nw"), ("last", "")]
+
+
+def test_quarantine_has_first_line_and_raw_text(spark):
+    text = 'name,city\r\n"Ana\nB",x\r\n\r\nBo,"y",too many\r\n,z\r\n'
+    records = csv_files.csv_records(files(spark, text))
+    found = I.quarantine(I.import_validate(records), records).orderBy("row_no").collect()
+    assert [(r.row_no, r.line, r.reason, r.raw) for r in found] == [
+        (2, 5, "malformed", 'Bo,"y",too many'),
+        (3, 6, "missing_name", ",z"),
+    ]
