@@ -28,8 +28,8 @@ BLOCK_SHINGLES = 3_000_000
 #: Documents of a cluster that every one of its blocks sees, to connect the blocks early.
 PIVOTS = 32
 SKETCH_BITS = 4096
-#: Shingles whose holders are counted together in a task, about 150 MB with their work space.
-COUNT_SHINGLES = 3_000_000
+#: Shingles whose holders are counted together in a task, about 80 MB with their work space.
+COUNT_SHINGLES = 1_500_000
 #: A shingle is common if one of so many documents holds it.
 COMMON_SHARE = 1000
 #: Common shingles that every task knows, 3 MB; the others only make more candidates.

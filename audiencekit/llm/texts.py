@@ -18,7 +18,7 @@ BLANKS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Bytes that end a word of letters: everything in ASCII but a-z (texts are lower-cased first).
 NON_LETTERS = (np.arange(256) < 0x80) & ~((np.arange(256) >= 0x61) & (np.arange(256) <= 0x7A))
 #: Texts are hashed in runs of rows of about this many bytes, to bound the memory of a task.
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 20
 #: Rows up to which a table of ids is broadcast; a larger one is joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
