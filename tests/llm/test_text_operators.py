@@ -189,3 +189,13 @@ def test_languages_and_toxicity_are_learnt(spark, odd):
     scores = {r.doc_id: r.score for r in score_toxicity(ask, labels).collect()}
     assert scores[70] < 0.3 and scores[71] >= 0.7 and scores[0] == scores[1] == 0
     assert all(r.score == 0 for r in score_toxicity(ask, labels.where("toxic = 0")).collect())
+
+
+def test_a_common_passage_links_no_documents_but_hides_no_copies(spark):
+    # Made-up texts: all share a passage of 60 words; every third is a near copy of the one before.
+    passage = " ".join(f"shared{k}" for k in range(60))
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(140))
+    texts = [f"{own(i - (i % 3 == 2))} {passage}{' end' if i % 3 == 2 else ''}" for i in range(90)]
+    documents = spark.createDataFrame([(i, t, "r", 1) for i, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: r.component_id for r in similar_documents(documents).collect()}
+    assert found == {i: i - (i % 3 == 2) for i in range(90)}
