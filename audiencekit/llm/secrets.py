@@ -24,12 +24,19 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-ARMOR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+#: Line ends and slashes as string literals in JSON or source code write them.
+ESCAPED = re.compile(r"\\+(?:[nrt]|(/))")
+ARMOR = re.compile(
+    r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+[nrt/])++)-----END \1-----"
+)
 #: A DER sequence starts with byte 0x30, which is M in base64 and 30 in hexadecimal.
-KEY_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])M[A-Za-z0-9+/]{39,}={0,2}")
+KEY_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))M[A-Za-z0-9+/]{39,}={0,2}")
 KEY_HEX = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{78,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
 
+#: Object identifiers of password-based encryption start with one of these (PKCS 5 and PKCS 12).
+PASSWORD_BASED = (b"\x2a\x86\x48\x86\xf7\x0d\x01\x05", b"\x2a\x86\x48\x86\xf7\x0d\x01\x0c\x01")
+
 KINDS = ("assign", "access", "hex", "armored_key", "encoded_key", "signed_token")
 MASK = "[secret]"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -74,6 +81,9 @@ def is_private_key(data: bytes) -> bool:
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
     inner = _elements(outer[0][1])
+    if inner and [tag for tag, _ in inner] == [0x30, 4]:  # encrypted PKCS 8: an algorithm and the encrypted key
+        algorithm = _elements(inner[0][1])
+        return bool(algorithm) and algorithm[0][0] == 6 and algorithm[0][1].startswith(PASSWORD_BASED)
     # A version number, then key numbers (RSA), an algorithm sequence (PKCS 8) or key bytes (EC).
     return (
         bool(inner)
@@ -99,7 +109,7 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     if "-----BEGIN " in text:
-        spans += [("armored_key", *m.span()) for m in ARMOR.finditer(text) if is_private_key(_decoded(m[2]))]
+        spans += [("armored_key", *m.span()) for m in ARMOR.finditer(text) if is_private_key(_decoded(ESCAPED.sub(r"\1", m[2])))]
     spans += [("encoded_key", *m.span()) for m in KEY_BASE64.finditer(text) if is_private_key(_decoded(m[0]))]
     spans += [
         ("encoded_key", *m.span())

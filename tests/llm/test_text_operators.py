@@ -2,6 +2,7 @@
 
 import base64
 import itertools
+import json
 import math
 import re
 from collections import Counter
@@ -16,7 +17,7 @@ from audiencekit.llm.jaccard_join import drop_similar, similar_documents
 from audiencekit.llm.language import identify_languages
 from audiencekit.llm.neighbours import nearest_neighbours
 from audiencekit.llm.pieces import PieceTable, decode_pieces, encode_texts
-from audiencekit.llm.secrets import find_secrets, mask_secrets, secret_spans
+from audiencekit.llm.secrets import find_secrets, mask_secrets, masked, secret_spans
 from audiencekit.llm.sharding import balanced_shards
 from audiencekit.llm.suffix_tree import score_texts
 from audiencekit.llm.token_counts import apply_batch, token_totals
@@ -66,6 +67,23 @@ def test_secrets_need_structure(spark, odd):
     assert masked[0].text.count("[secret]") == 5 and "abcdefgh" not in masked[0].text and masked[1].text is None
 
 
+def test_private_keys_in_string_literals_and_encrypted_ones_are_secrets():
+    # Made-up keys: a version and two numbers, and an algorithm for encryption by password with 60 bytes.
+    plain = b"\x30\x46\x02\x01\x00\x02\x20" + b"\xff" * 32 + b"\x02\x1f" + b"q" * 31
+    algorithm = b"\x30\x0d\x06\x09\x2a\x86\x48\x86\xf7\x0d\x01\x05\x0d\x30\x00"
+    encrypted = b"\x30\x4d" + algorithm + b"\x04\x3c" + b"e" * 60
+    digest = encrypted.replace(b"\x01\x05\x0d", b"\x02\x05\x0d")
+    for key, label in ((plain, "RSA PRIVATE KEY"), (encrypted, "ENCRYPTED PRIVATE KEY")):
+        body = base64.b64encode(key).decode()
+        armored = f"-----BEGIN {label}-----\n{body[:64]}\n{body[64:]}\n-----END {label}-----\n"
+        literal = json.dumps({"key": armored})
+        for text in (armored, literal, literal.replace("/", "\\/"), json.dumps(literal), armored.replace("\n", "\\r\\n")):
+            assert [k for k, _, _ in secret_spans(text)] == ["armored_key"]
+            assert "PRIVATE" not in masked(text) and body[:20] not in masked(text)
+        assert [k for k, _, _ in secret_spans(json.dumps(f"key:\n{body}\n"))] == ["encoded_key"]
+    assert secret_spans(base64.b64encode(digest).decode()) == []
+
+
 def test_leaks_with_new_values_must_be_consistent(spark, odd):
     item = "Yesterday morning our neighbour Tom bought 12 apples and 3 kg of flour, so Tom carried 12 apples home alone"
     renamed = item.replace("Tom", "Ana").replace("12", "40")
