@@ -4,6 +4,9 @@ Both sides are reduced to templates: quantities with a unit, numbers, and names
 become typed placeholders. Hashed windows of template words are joined; windows that match at one
 offset between document and item line up a copy. A copy whose slots were filled anew must fill them
 consistently: where the item repeats a value, the document repeats its replacement.
+
+An item whose template says too little, because it is short or mostly placeholders, is found word
+for word instead.
 """
 
 from __future__ import annotations
@@ -35,6 +38,12 @@ def template_words(text: Column) -> Column:
     return F.filter(words, lambda w: w != "")
 
 
+def exact_words(text: Column) -> Column:
+    """Lower-case words and numbers of a text, and its signs of arithmetic; NULL for a text without words."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+|[\p{Sm}*/-]"), F.lit(0))
+    return F.when(text.rlike(r"[\p{L}\p{N}]"), words)
+
+
 def slot_values(text: Column, words: Column) -> Column:
     """The filled slots of a text: position among its template words, and value."""
     places = F.filter(
@@ -50,29 +59,71 @@ def _windows(words: Column, width: int) -> Column:
     return F.when(F.size(words) >= width, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, width))))
 
 
+def _exact_copies(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """Pairs of a document and an item whose words all stand in it in one run.
+
+    All windows of the item must match at one offset; an item of fewer than ``width`` words is one window.
+    """
+    items = items.withColumn("words", exact_words(F.col("text"))).where("words IS NOT NULL")
+    items = stored(items.withColumn("size", F.least(F.size("words"), F.lit(width))), "exact-items")
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
+    spans = lambda size: F.transform(
+        F.coalesce(_windows(F.col("words"), size), F.array().cast("array<bigint>")),
+        lambda window, at: F.struct(F.lit(size).alias("size"), at.alias("at"), window.alias("window")),
+    )
+    none = F.array().cast("array<struct<size:int,at:int,window:bigint>>")
+    exploded = lambda df, *keys: df.select(*keys, F.explode(F.concat(none, *map(spans, sizes))).alias("span"))
+    item_windows = exploded(items, "item_id", "version", F.col("size").alias("item_size")).where("span.size = item_size")
+    item_windows = stored(
+        item_windows.select("item_id", "version", "span.size", F.col("span.at").alias("item_at"), "span.window"), "exact-windows"
+    )
+    needed = item_windows.groupBy("item_id", "version").agg(F.count("*").alias("item_windows"))
+    windows = exploded(texts.select("doc_id", exact_words(F.col("text")).alias("words")), "doc_id")
+    return (
+        windows.select("doc_id", "span.size", F.col("span.at").alias("doc_at"), "span.window")
+        .join(broadcast_if_small(item_windows), ["size", "window"])
+        .groupBy("doc_id", "item_id", "version", (F.col("doc_at") - F.col("item_at")).alias("offset"))
+        .agg(F.count_distinct("item_at").alias("windows"))
+        .join(needed, ["item_id", "version"])
+        .where("windows = item_windows")
+        .select("doc_id", "item_id", F.col("windows").cast("int"), F.lit(1.0).alias("share"), F.lit(False).alias("refilled"))
+    )
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, min_windows: int = 5) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains, verbatim or with new slot values.
 
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``; other
     columns are ignored. A copy is at least ``min_windows`` windows of ``width`` template words that
     match at one offset (by default a passage of 12 words), or all windows of a shorter item. Windows
-    that are mostly placeholders do not count. Items of fewer than ``width`` words are too short to
-    tell and match nothing, as do NULL and empty texts and rows without an id.
+    that are mostly placeholders do not count. An item without windows that count must stand in the
+    document word for word, even if it is a single word. Texts without words match nothing, nor do rows
+    without an id.
 
     Returns one row per pair: ``doc_id``, ``item_id``, ``windows`` (matching windows of the best copy),
     ``share`` (of the item's windows) and ``refilled`` (whether any slot holds another value).
     """
-    items = (
+    given = (
         benchmark.where("item_id IS NOT NULL AND text IS NOT NULL")
-        .select("item_id", F.xxhash64("text").alias("version"), "text")
+        .select("item_id", F.xxhash64("text").alias("version"), "text", F.col("text").alias("given"))
         .dropDuplicates(["item_id", "version"])
-        .withColumn("words", template_words(F.col("text")))
+    )
+    # Inside a sentence, a capitalised first word looks like a name: such items have a second form.
+    inside = given.where(F.col("text").rlike(r"^[^\p{L}\p{N}]*\p{Lu}")).select(
+        "item_id",
+        F.xxhash64("text", F.lit("inside")).alias("version"),
+        F.regexp_replace("text", r"^[^\p{L}\p{N}]*", "a ").alias("text"),
+        "given",
+    )
+    items = given.withColumn("words", template_words(F.col("text"))).unionByName(
+        inside.withColumn("words", template_words(F.col("text"))).withColumn("words", F.expr("slice(words, 2, size(words))"))
     )
     literal = lambda at: F.size(F.filter(F.slice("words", at + 1, width), lambda w: ~w.isin(*SLOTS)))
-    item_windows = (
+    item_windows = stored(
         items.select("item_id", "version", "words", F.posexplode(_windows(F.col("words"), width)).alias("item_at", "window"))
         .where(2 * literal(F.col("item_at")) > width)
-        .select("item_id", "version", "item_at", "window")
+        .select("item_id", "version", "item_at", "window"),
+        "item-windows",
     )
     needed = item_windows.groupBy("item_id", "version").agg(F.count("*").alias("item_windows"))
 
@@ -101,18 +152,26 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, min_w
             F.get(F.filter("doc_slots", lambda d: d["at"] == s["at"] + F.col("offset")), 0)["value"].alias("new"),
         ),
     )
-    return (
+    leaks = (
         copies.join(item_slots, ["item_id", "version"])
         .join(doc_slots, "doc_id")
         .withColumn("filled", F.array_distinct(filled))
         .where(F.size("filled") == F.size(F.array_distinct("filled.old")))
-        .groupBy("doc_id", "item_id")
-        .agg(
-            F.max(F.size("matched")).alias("windows"),
-            F.max(F.size("matched") / F.col("item_windows")).alias("share"),
-            F.min(F.exists("filled", lambda s: ~s["old"].eqNullSafe(s["new"]))).alias("refilled"),
+        .select(
+            "doc_id",
+            "item_id",
+            F.size("matched").alias("windows"),
+            (F.size("matched") / F.col("item_windows")).alias("share"),
+            F.exists("filled", lambda s: ~s["old"].eqNullSafe(s["new"])).alias("refilled"),
         )
     )
+    vague = items.join(item_windows, ["item_id", "version"], "left_anti")
+    vague = vague.select("item_id", F.xxhash64("given").alias("version"), F.col("given").alias("text")).distinct()
+    if not vague.isEmpty():
+        leaks = leaks.unionByName(_exact_copies(texts, vague, width))
+    return leaks.groupBy("doc_id", "item_id").agg(
+        F.max("windows").alias("windows"), F.max("share").alias("share"), F.min("refilled").alias("refilled")
+    )
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -96,6 +96,23 @@ def test_leaks_with_new_values_must_be_consistent(spark, odd):
     assert drop_leaks(documents, benchmark).count() == documents.count() - 2
 
 
+def test_short_items_are_found_inside_sentences_and_word_for_word(spark):
+    items = {
+        1: "Which river flows through the old town and under seven stone bridges?",  # 12 words
+        2: "What's the longest word that a child can spell?",
+        3: "Who painted the ceiling?",
+        4: "12 + 30 - 7 + 51 * 4 - 18 + 96 + 33 =",
+        5: "Anna, Boris, Clara, David, Elena, Felix, Greta, Hugo, Irene",
+        6: "?!",
+    }
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    docs = [(i, f"They were asked {t} and nobody knew", "r", 1) for i, t in items.items()]
+    docs += [(10 + i, f"A quiz. {t} Nobody knew", "r", 1) for i, t in items.items()]
+    docs += [(20, "12 + 30 - 7 + 51 * 4 - 18 + 96 + 34 =", "r", 1), (21, "who painted the old ceiling", "r", 1), (22, None, "r", 1)]
+    found = {(r.doc_id, r.item_id, r.share, r.refilled) for r in find_leaks(spark.createDataFrame(docs, DOCS), benchmark).collect()}
+    assert found == {(i + more, i, 1.0, False) for i in range(1, 6) for more in (0, 10)}
+
+
 @pytest.mark.parametrize("block", [5_000_000, 200])
 def test_similar_documents_match_brute_force(spark, odd, monkeypatch, block):
     monkeypatch.setattr("audiencekit.llm.jaccard_join.BLOCK_SHINGLES", block)
