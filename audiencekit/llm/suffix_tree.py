@@ -1,128 +1,79 @@
 """Language-model scores from a probabilistic suffix tree over text bytes, and from word counts.
 
-The tree keeps contexts of up to four bytes. A context stays only if it is frequent enough and its
+The tree keeps contexts of up to seven bytes. A context stays only if it was seen often enough and its
 next-byte distribution diverges from that of the context without its first byte. Each byte of a text
-is predicted by the longest kept context before it. Counts come from the whole training corpus.
+is predicted by the longest kept context before it. Counts come from the whole training corpus, and
+the tree is a table that grows with it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiencekit.llm.texts import counted, fold_of, found, lower_ascii, read_corpus, row_sums, runs, split_words, stored, text_bytes
 from audiencekit.session import ship_package_code
 
-DEPTH = 4
+DEPTH = 7  # a context and the byte after it fill one 64-bit number
 #: A byte that no UTF-8 text holds: it surrounds every text, and its prediction is the text's end.
 EDGE = 0xFF
-SYMBOLS = 64  # the most frequent bytes; the last symbol stands for all others
+#: Scores of at most so many byte grams, the most frequent ones, are broadcast; texts join the others.
+BROADCAST_GRAMS = 1 << 22
 #: Share of the training words from which a word's count is broadcast: at most a million such words.
 FREQUENT = 1e-6
 
 
 def byte_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each text, and each text's end: the four bytes before it and itself, as one number.
+    """For each byte of each text, and each text's end: itself and the seven bytes before it, as one number.
 
-    Also returns where each text's predictions begin.
+    The predicted byte comes first, then its context from the nearest byte to the farthest: dropping
+    low bytes shortens the context. Also returns where each text's predictions begin.
     """
     lengths = np.diff(offsets)
     padded = np.full(len(data) + DEPTH * (len(lengths) + 1), EDGE, dtype=np.uint64)
     padded[np.arange(len(data)) + DEPTH * (np.repeat(np.arange(len(lengths)), lengths) + 1)] = data
-    grams = padded[DEPTH:].copy()
+    grams = padded[DEPTH:] << np.uint64(8 * DEPTH)
     for back in range(1, DEPTH + 1):
-        grams |= padded[DEPTH - back : len(padded) - back] << np.uint64(8 * back)
+        grams |= padded[DEPTH - back : len(padded) - back] << np.uint64(8 * (DEPTH - back))
     at = np.arange(len(data) + len(lengths))
     skipped = (DEPTH - 1) * np.repeat(np.arange(len(lengths)), lengths + 1)
     return grams[at + skipped], offsets + np.arange(len(offsets))
 
 
-@dataclass
-class SuffixTree:
-    """Byte symbols, the state of every context of four symbols, and log10 probabilities by state."""
-
-    symbols: np.ndarray
-    others: int
-    contexts: np.ndarray
-    states: np.ndarray
-    scores: np.ndarray
-
-    def score(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of each predicted byte after its context."""
-        code = np.zeros(len(grams), dtype=np.int64)
-        for back in range(DEPTH, 0, -1):
-            code = code * SYMBOLS + self.symbols[(grams >> np.uint64(8 * back)) & np.uint64(0xFF)]
-        return self.scores[self.table()[code], self.symbols[grams & np.uint64(0xFF)]]
-
-    def table(self) -> np.ndarray:
-        """The state of every context code: the longest kept suffix. Built once in each worker."""
-        if not hasattr(self, "_table"):
-            table = np.zeros(SYMBOLS**DEPTH, dtype=np.int32)
-            for length in range(1, DEPTH + 1):
-                kept = self.contexts[:, 0] == length
-                view = table.reshape(-1, SYMBOLS**length)
-                view[:, self.contexts[kept, 1]] = self.states[kept]
-            self._table = table
-        return self._table
-
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "_table"}
-
-
-def fit_tree(grams: DataFrame, min_share: float = 2e-5, min_divergence: float = 2e-3, prior: float = 5.0) -> SuffixTree:
-    """A suffix tree from ``gram`` and ``n``, the counts of four bytes of context and the next byte.
-
-    Contexts rarer than ``min_share`` of all predictions are dropped in Spark, so at most
-    ``DEPTH / min_share`` reach the driver. A context is kept if its share of predictions times its
-    divergence from the next shorter kept one, relative to that share, exceeds ``min_divergence``, or
-    if a longer one depends on it. Distributions are smoothed towards the shorter context's, weighted
-    as ``prior`` predictions; the shortest is smoothed towards equal chances.
+def fit_tree(grams: DataFrame, min_count: int = 50, min_divergence: float = 2e-3, prior: float = 5.0) -> DataFrame:
+    """log10 probability, ``score``, of each ``gram``'s first byte after the longest kept part of its context.
+
+    ``grams`` has ``n``, how often each was seen in training: 0 for those that only texts to score have.
+    A context is kept if it was seen ``min_count`` times and its distribution diverges by more than
+    ``min_divergence`` from that of the next shorter kept one. Distributions are smoothed towards the
+    shorter context's, weighted as ``prior`` predictions; the shortest towards equal chances.
     """
-    byte = F.col("gram").bitwiseAND(0xFF)
-    ranked = {row[0]: row[1] for row in grams.groupBy(byte.alias("byte")).agg(F.sum("n")).collect()}
-    frequent = sorted((b for b in ranked if b != EDGE), key=lambda b: (-ranked[b], b))[: SYMBOLS - 2]
-    symbols = np.full(256, SYMBOLS - 1)
-    symbols[EDGE] = 0
-    symbols[frequent] = np.arange(1, len(frequent) + 1)
-    total = sum(ranked.values())
-    coded = F.lit([int(s) for s in symbols])
-    symbol = lambda back: F.get(coded, F.shiftright("gram", 8 * back).bitwiseAND(0xFF).cast("int")).cast("long")
-    levels = F.array(*[
-        F.struct(F.lit(length).alias("length"), sum((symbol(back) * SYMBOLS ** (back - 1) for back in range(1, length + 1)), F.lit(0)).alias("code"))
-        for length in range(DEPTH + 1)
-    ])
-    counts = grams.select(F.explode(levels).alias("context"), symbol(0).alias("next"), "n")
-    counts = counts.groupBy("context", "next").agg(F.sum("n").alias("n"))
-    contexts = counts.groupBy("context").agg(
-        F.sum("n").alias("all"), F.collect_list(F.struct("next", "n")).alias("nexts")
-    )
-    rows = contexts.where((F.col("all") >= min_share * total) | (F.col("context.length") == 0)).collect()
-    tallies = {(r.context.length, r.context.code): r.nexts for r in rows}
-
-    chances = {(0, 0): np.full(SYMBOLS, 1 / SYMBOLS)}
-    kept = [(0, 0)]
-    for length, code in sorted(tallies.keys() | {(0, 0)}):
-        tally = np.zeros(SYMBOLS)
-        for pair in tallies.get((length, code), ()):
-            tally[pair.next] = pair.n
-        shorter = (length, code)
-        while length and (shorter := (shorter[0] - 1, shorter[1] % SYMBOLS ** (shorter[0] - 1))) not in chances:
-            pass
-        chance = (tally + prior * chances[shorter]) / (tally.sum() + prior)
-        if not length:
-            chances[(0, 0)] = chance
-        elif (chance * np.log(chance / chances[shorter])).sum() > min_divergence:
-            chances[(length, code)] = chance
-            kept.append((length, code))
-    scores = np.log10(np.stack([chances[c] for c in kept])).astype(np.float32)
-    others = 256 - 1 - len(frequent)
-    scores[:, -1] -= np.log10(max(others, 1))
-    return SuffixTree(symbols, others, np.array(kept), np.arange(len(kept), dtype=np.int32), scores)
+    levels = [grams]
+    for length in range(DEPTH - 1, -1, -1):
+        shorter = levels[0].groupBy(F.shiftrightunsigned("gram", 8).alias("gram")).agg(F.sum("n").alias("n"))
+        levels.insert(0, stored(shorter, f"grams-{length}"))
+    total = levels[0].agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    chances = levels[0].select("gram", "n", ((F.col("n") + prior / 256) / (total + prior)).alias("chance"))
+    for length in range(1, DEPTH + 1):
+        context = Window.partitionBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1).cast("long")))
+        before = chances.select(F.col("gram").alias("shorter"), F.col("chance").alias("before"))
+        rows = levels[length].withColumn("shorter", F.shiftrightunsigned("gram", 8)).join(before, "shorter")
+        rows = rows.withColumn("all", F.sum("n").over(context))
+        rows = rows.withColumn("own", (F.col("n") + prior * F.col("before")) / (F.col("all") + prior))
+        # Bytes never seen after the context keep their chances but for one common factor.
+        unseen = F.lit(prior) / (F.col("all") + prior)
+        divergence = (
+            F.sum(F.col("own") * F.log(F.col("own") / F.col("before"))).over(context)
+            + unseen * F.log(unseen) * F.greatest(F.lit(0.0), 1 - F.sum("before").over(context))
+        )
+        kept = (F.col("all") >= min_count) & (divergence > min_divergence)
+        chances = rows.select("gram", "n", F.when(kept, F.col("own")).otherwise(F.col("before")).alias("chance"))
+    return chances.select("gram", "n", F.log10("chance").alias("score"))
 
 
 def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
@@ -142,22 +93,28 @@ def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
     texts = documents.select("doc_id", F.coalesce(is_training, F.lit(False)).alias("is_training"), "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts of words (kind 0), byte grams (1) and texts (2) in each run of texts."""
-        for batch in batches:
+        """Counts of words (kind 0), byte grams (1) and texts (2) in each run of training texts.
+
+        Byte grams of other texts count 0 times.
+        """
+        parts = ((batch.filter(pc.equal(batch["is_training"], known)), known) for batch in batches for known in (True, False))
+        for batch, is_known in parts:
             data, offsets = text_bytes(batch["text"])
             for first, last in runs(offsets, 1 << 23):
                 part = lower_ascii(data[offsets[first] : offsets[last]])
                 starts = offsets[first : last + 1] - offsets[first]
-                words = counted(split_words(part, starts).hashes())
-                grams = counted(byte_grams(part, starts)[0])
-                for kind, (keys, n) in enumerate((words, grams, (np.zeros(1, np.uint64), np.array([last - first])))):
+                grams, n_grams = counted(byte_grams(part, starts)[0])
+                tallies = [(1, grams, n_grams * is_known)]
+                if is_known:
+                    tallies += [(0, *counted(split_words(part, starts).hashes())), (2, np.zeros(1, np.uint64), np.array([last - first]))]
+                for kind, keys, n in tallies:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))],
                         names=["kind", "key", "n"],
                     )
 
     counts = stored(
-        texts.where("is_training").select("text").mapInArrow(count, "kind int, key long, n long")
+        texts.select("is_training", "text").mapInArrow(count, "kind int, key long, n long")
         .groupBy("kind", "key").agg(F.sum("n").alias("n")),
         "counts",
     )
@@ -167,12 +124,17 @@ def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
     distinct, tokens = distinct + (trained > 0), tokens + trained
     frequent = words.where(F.col("n") >= max(2.0, FREQUENT * tokens)).toPandas().sort_values("key")
     known, known_n = frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-    tree = fit_tree(counts.where("kind = 1").select(F.col("key").alias("gram"), "n"))
-    model = spark.sparkContext.broadcast((known, np.log10(known_n + 1.0), tree))
+    tree = stored(fit_tree(counts.where("kind = 1").select(F.col("key").alias("gram"), "n")), "tree")
+    sizes = tree.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    common = int(min(sizes["n"][sizes["count"].cumsum() <= BROADCAST_GRAMS], default=2**62))
+    top = tree.where(F.col("n") >= common).select("gram", F.col("score").cast("float")).toArrow()
+    grams, gram_scores = top["gram"].to_numpy().view(np.uint64), top["score"].to_numpy()
+    order = np.argsort(grams)
+    model = spark.sparkContext.broadcast((known, np.log10(known_n + 1.0), grams[order], gram_scores[order]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Everything but the counts of rarer words, whose hashes are passed on."""
-        known, logs, tree = model.value
+        """Everything but the counts of rarer words and the scores of rarer byte grams, which are passed on."""
+        known, logs, top, top_scores = model.value
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
             for first, last in runs(offsets):
@@ -184,6 +146,11 @@ def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
                 grams, begins = byte_grams(part, starts)
                 value = np.where(there, logs[at], 0.0) if len(logs) else np.zeros(len(hashes))
                 rare = np.concatenate([[0], np.cumsum(~there)])[words.firsts]
+                order = np.argsort(grams)
+                at, is_top = np.zeros(len(grams), np.int64), np.zeros(len(grams), bool)
+                at[order], is_top[order] = found(grams[order], top)
+                chances = np.where(is_top, top_scores[at], 0.0) if len(top) else np.zeros(len(grams))
+                others = np.concatenate([[0], np.cumsum(~is_top)])[begins]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["row"].slice(first, last - first),
@@ -191,17 +158,18 @@ def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
                         batch["is_training"].slice(first, last - first),
                         pa.array(words.counts.astype(np.int64)),
                         pa.array(row_sums(value, words.firsts)),
-                        pa.array(row_sums(tree.score(grams), begins)),
+                        pa.array(row_sums(chances, begins)),
                         pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[~there])),
+                        pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(grams[~is_top].view(np.int64))),
                     ],
-                    names=["row", "doc_id", "is_training", "n_words", "known_logs", "score", "rare"],
+                    names=["row", "doc_id", "is_training", "n_words", "known_logs", "score", "rare", "grams"],
                 )
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     scored = stored(
         texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
             score,
-            f"row long, doc_id {id_type}, is_training boolean, n_words long, known_logs double, score double, rare array<long>",
+            f"row long, doc_id {id_type}, is_training boolean, n_words long, known_logs double, score double, rare array<long>, grams array<long>",
         ),
         "scored",
     )
@@ -211,8 +179,14 @@ def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     )
+    rare_grams = (
+        scored.select("row", F.explode("grams").alias("gram"))
+        .join(tree.where(F.col("n") < common).select("gram", F.col("score").alias("gram_score")), "gram")
+        .groupBy("row")
+        .agg(F.sum("gram_score").alias("gram_scores"))
+    )
     none = F.lit(0)
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(rare_grams, "row", "left").select(
         "doc_id",
         "is_training",
         (F.col("n_words") + 1).alias("n_tokens"),
@@ -224,7 +198,7 @@ def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
             F.col("known_logs") + F.coalesce("rare_logs", none) + float(np.log10(trained + 1))
             - (F.col("n_words") + 1) * float(np.log10(tokens + distinct + 1))
         ).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("gram_scores", none)).alias("score"),
     )
 
 

@@ -1,6 +1,7 @@
 """Corpus operators on small rows, compared with direct computations or exact round trips."""
 
 import base64
+import functools
 import itertools
 import json
 import math
@@ -194,6 +195,32 @@ def test_word_scores_match_direct_counts(spark, odd):
         assert r.base_score == pytest.approx(sum(logs)) and r.score < 0
 
 
+@pytest.mark.parametrize("broadcast", [1 << 22, 40, 0])
+def test_tree_scores_match_direct_counts_of_long_contexts(spark, monkeypatch, broadcast):
+    monkeypatch.setattr("audiencekit.llm.suffix_tree.BROADCAST_GRAMS", broadcast)
+    draw = np.random.default_rng(4)
+    texts = [" ".join(draw.choice(["abcdef1", "xbcdef2", "日本", "日木"], 12)) for _ in range(60)] + ["zbcdef1 日x"]
+    marked = [b"\xff" * 7 + t.encode() + b"\xff" for t in texts]
+    seen = Counter()
+    for text in marked[:50]:
+        seen.update((text[i - k : i], text[i]) for i in range(7, len(text)) for k in range(8))
+    after = {}
+    for (context, byte), n in seen.items():
+        after.setdefault(context, Counter())[byte] = n
+
+    @functools.cache
+    def chances(context):
+        shorter = chances(context[1:]) if context else np.full(256, 1 / 256)
+        tally = np.array([after.get(context, {}).get(b, 0) for b in range(256)])
+        own = (tally + 5 * shorter) / (tally.sum() + 5)
+        return own if not context or tally.sum() >= 50 and (own * np.log(own / shorter)).sum() > 2e-3 else shorter
+
+    documents = spark.createDataFrame([(i, t, "r", 1) for i, t in enumerate(texts)], DOCS)
+    for r in score_texts(documents, F.col("doc_id") < 50).collect():
+        text = marked[r.doc_id]
+        assert r.score == pytest.approx(sum(math.log10(chances(text[i - 7 : i])[text[i]]) for i in range(7, len(text))), rel=1e-5)
+
+
 def test_neighbours_match_brute_force_when_all_cells_are_visited(spark):
     draw = np.random.default_rng(5)
     vectors = [(i, [float(x) for x in v]) for i, v in enumerate(draw.standard_normal((60, 6)).round(2))]
