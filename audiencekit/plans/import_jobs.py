@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from audiencekit.operators import duplicates as D
 from audiencekit.operators import imports as I
 from audiencekit.sources import csv_files
-from audiencekit.session import cut_lineage
+from audiencekit.session import cut_lineage, stored
 from audiencekit.sources.tables import Tables
 
 AS_OF = "2027-01-01T00:00:00Z"
@@ -67,3 +69,20 @@ def customer_import(spark: SparkSession, location: str, as_of: str = AS_OF, outp
     merged.write.mode("errorifexists").parquet(f"{output}/customers.parquet")
     I.import_report(validated, t.import_files).write.mode("errorifexists").parquet(f"{output}/import_report.parquet")
     return spark.read.parquet(f"{output}/customers.parquet")
+
+
+def duplicate_profiles(spark: SparkSession, location: str, as_of: str = AS_OF, output: str | None = None) -> DataFrame:
+    """Groups of profiles that belong to one person, after the import of every uploaded file.
+
+    Profiles are linked by equal emails in any case or by phones with equal digits, and links chain. Returns
+    a row for each group of two or more: its contacts, size, and the ids known before the import. With
+    ``output`` it also writes ``profile_groups``, the ``contact`` of its group for each grouped profile.
+    """
+    known = Tables(spark, location).customers.select("id", F.lit(True).alias("known"))
+    profiles = customer_import(spark, location, as_of).select("id", "email", "phone")
+    grouped = stored(D.grouped_profiles(profiles.join(known, "id", "left").fillna(False, "known")), "grouped-profiles")
+    groups = stored(D.duplicate_groups(grouped), "duplicate-groups")
+    if output:
+        members = grouped.join(groups.select("group", "contact"), "group").select("id", "contact")
+        members.write.mode("errorifexists").parquet(f"{output}/profile_groups.parquet")
+    return groups.drop("group")
