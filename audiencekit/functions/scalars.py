@@ -75,6 +75,15 @@ def status_rank(status: Column | str) -> Column:
     return expr
 
 
+def is_pending(status: Column | str) -> Column:
+    """Whether a message still waits for a receipt: any status but delivered, failed, opened and clicked.
+
+    NULL for a NULL status, which therefore doesn't count as pending.
+    """
+    status = F.col(status) if isinstance(status, str) else status
+    return ~status.isin(*SETTLED_STATUSES)
+
+
 def percent(num: Column | str, den: Column | str, decimals: int = 1) -> Column:
     """``num/den`` as a percentage rounded half up in doubles; 0 when ``den`` is 0.
 

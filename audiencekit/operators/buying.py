@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,3 +83,25 @@ def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return cells.withColumn("cohort_size", size).select(
         "cohort_month", "months_since", "cohort_size", "customers", "revenue", (F.col("customers") / F.col("cohort_size")).alias("retention")
     )
+
+
+def item_affinity(orders: DataFrame, min_orders: int = 2, per_orders: int = 10_000) -> DataFrame:
+    """Products bought together: for buyers of all ``products``, how often they buy ``also`` one more.
+
+    A basket is a completed order with named items, each name counted once. Sets of every size are listed
+    that ``min_orders`` baskets hold, and at least one in ``per_orders`` of all. ``lift`` compares the
+    ``confidence`` with the share of all baskets that hold the further product.
+    """
+    names = F.array_distinct(F.filter(F.col("items.name"), lambda name: name != ""))
+    baskets = stored(orders.where("status = 'completed'").select(names.alias("items")).where("size(items) > 0"), "baskets")
+    total = baskets.count()
+    least = max(min_orders, -(-total // per_orders))
+    # Half an order less keeps the share from being rounded beyond the smallest count.
+    model = FPGrowth(minSupport=min((least - 0.5) / max(total, 1), 1.0), minConfidence=0.0).fit(baskets)
+    return model.associationRules.select(
+        F.sort_array("antecedent").alias("products"),
+        F.col("consequent")[0].alias("also"),
+        F.round(F.col("support") * total).cast("long").alias("orders"),
+        "confidence",
+        "lift",
+    )

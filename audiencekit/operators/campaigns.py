@@ -18,8 +18,8 @@ from audiencekit.sources.tables import values_frame
 from audiencekit.functions.scalars import (
     DELIVERED_OR_LATER,
     OPENED_OR_LATER,
-    SETTLED_STATUSES,
     contains_pattern,
+    is_pending,
     message_preview,
     percent,
     percent_label,
@@ -79,12 +79,9 @@ def campaign_rate_labels(funnel: DataFrame) -> DataFrame:
 def campaign_completion(campaigns: DataFrame, messages: DataFrame) -> DataFrame:
     """Per campaign with messages: message count, pending count and completion.
 
-    Pending means any status other than delivered, failed, opened or clicked (NULL too).
+    Pending means any status other than delivered, failed, opened or clicked, but not NULL.
     """
-    settled = F.col("status").isin(list(SETTLED_STATUSES))
-    counts = messages.groupBy("campaign_id").agg(
-        F.count("*").alias("messages"), F.count_if(~F.coalesce(settled, F.lit(False))).alias("pending")
-    )
+    counts = messages.groupBy("campaign_id").agg(F.count("*").alias("messages"), F.count_if(is_pending("status")).alias("pending"))
     known = counts.join(campaigns.select(F.col("id").alias("campaign_id")), "campaign_id", "left_semi")
     return known.select("campaign_id", "messages", "pending", (F.col("pending") == 0).alias("completed"))
 

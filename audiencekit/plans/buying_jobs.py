@@ -31,3 +31,8 @@ def purchase_propensity(spark: SparkSession, location: str, cutoff: str = "2026-
     """Each customer's chance of buying in the ``days`` days from ``cutoff`` on, from earlier orders alone."""
     t = Tables(spark, location)
     return P.purchase_propensity(t.customers, t.orders, cutoff, days)
+
+
+def item_affinity(spark: SparkSession, location: str) -> DataFrame:
+    """Products that are bought together, in sets of every size, to choose what to offer to a buyer."""
+    return B.item_affinity(Tables(spark, location).orders)

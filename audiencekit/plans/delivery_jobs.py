@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from audiencekit.operators import campaigns as C
 from audiencekit.operators import delivery as D
+from audiencekit.session import stored
+from audiencekit.sources.schemas import STEP_COLUMNS
 from audiencekit.sources.tables import Tables
 
 
@@ -102,3 +104,21 @@ def receipt_batch_apply(spark: SparkSession, location: str, output: str | None =
     done = D.touched_completion(written, applied, t.campaigns).withColumn("completed", F.lit(True))
     C.mark_completed(t.campaigns, done).write.mode("errorifexists").parquet(f"{output}/campaigns.parquet")
     return written
+
+
+def message_repair(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Bring messages up to their event log, where a crash left status or step times behind it.
+
+    Returns the changed messages with their final status and times; a second run over the repaired tables
+    returns none. With ``output`` it writes the repaired ``communications`` and ``campaigns``, where a
+    campaign is completed if a repaired status leaves none of its messages pending.
+    """
+    t = Tables(spark, location)
+    repaired = D.repaired_messages(t.communications, t.communication_events)
+    if output:
+        repaired = stored(repaired, "repaired-messages")
+        messages = repaired.select(t.communications.columns)
+        messages.write.mode("errorifexists").parquet(f"{output}/communications.parquet")
+        done = D.touched_completion(messages, repaired.where("moved"), t.campaigns).withColumn("completed", F.lit(True))
+        C.mark_completed(t.campaigns, done).write.mode("errorifexists").parquet(f"{output}/campaigns.parquet")
+    return repaired.where("changed").select("id", "status", *STEP_COLUMNS)
