@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from audiencekit.operators import campaigns as C
 from audiencekit.operators import delivery as D
 from audiencekit.session import stored
+from audiencekit.sources.commits import commit_once, current_table
 from audiencekit.sources.schemas import STEP_COLUMNS
 from audiencekit.sources.tables import Tables
 
@@ -44,16 +45,20 @@ def delivery_update_feed(spark: SparkSession, location: str) -> DataFrame:
     return D.update_feed(_applied(Tables(spark, location)))
 
 
-def event_log_append(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def event_log_append(spark: SparkSession, location: str, output: str | None = None, run_id: str = "receipts") -> DataFrame:
     """The event log extended by the applied receipts, once per (message, event type).
 
-    With ``output`` the extended log is written as a new snapshot.
+    With ``output`` only the new rows are written, committed there as ``run_id``, and a repeated run adds
+    nothing; :func:`audiencekit.sources.commits.current_table` reads the log with them.
     """
     t = Tables(spark, location)
-    log = D.extend_log(t.communication_events, D.new_log_rows(_applied(t)), known_new=True)
-    if output:
-        log.write.mode("errorifexists").parquet(f"{output}/communication_events.parquet")
-    return log
+    rows = D.new_log_rows(_applied(t)).select(t.communication_events.columns)
+    if not output:
+        return D.extend_log(t.communication_events, rows, known_new=True)
+    log = current_table(spark, location, output, "communication_events")
+    rows = rows.join(log.select("id"), "id", "left_anti")  # the id follows from message and event type
+    commit_once(spark, output, run_id, lambda folder: rows.write.parquet(f"{folder}/communication_events.parquet"))
+    return current_table(spark, location, output, "communication_events")
 
 
 def state_log_mismatches(spark: SparkSession, location: str) -> DataFrame:

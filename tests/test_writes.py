@@ -1,47 +1,57 @@
 """Jobs that change tables write new snapshots; reruns on their own output add nothing."""
 
-import os
-import shutil
-
 from pyspark.sql import functions as F
 
 from audiencekit.plans import delivery_jobs, launch_jobs, quality_jobs, segment_jobs
-
-TABLES = ["customers", "shop_orders", "segments", "campaigns", "communications", "communication_events", "receipts", "import_files"]
-
-
-def copy_tables(src, dst, overrides=None):
-    os.makedirs(dst, exist_ok=True)
-    for t in TABLES:
-        source = (overrides or {}).get(t, os.path.join(src, f"{t}.parquet"))
-        if os.path.isdir(source):
-            shutil.copytree(source, os.path.join(dst, f"{t}.parquet"))
-        else:
-            shutil.copy(source, os.path.join(dst, f"{t}.parquet"))
+from audiencekit.sources.commits import committed, current_table
 
 
 def test_launch_then_rerun_adds_nothing(spark, sf0001, tmp_path):
-    first = str(tmp_path / "run1")
-    outcomes = {r["campaign_id"]: r for r in launch_jobs.campaign_launch(spark, sf0001, output=first).collect()}
+    out = str(tmp_path / "changes")
+    current = lambda table: current_table(spark, sf0001, out, table)
+    outcomes = {r["campaign_id"]: r for r in launch_jobs.campaign_launch(spark, sf0001, output=out).collect()}
     launched = {c for c, r in outcomes.items() if r["outcome"] == "launched"}
     assert launched
-    comms = spark.read.parquet(f"{first}/communications.parquet")
     before = spark.read.parquet(f"{sf0001}/communications.parquet").count()
     added = sum(outcomes[c]["recipients"] for c in launched)
-    assert comms.count() == before + added
-    camps = {r["id"]: r for r in spark.read.parquet(f"{first}/campaigns.parquet").collect()}
+    assert current("communications").count() == before + added
+    [folder] = committed(spark, out).values()
+    assert spark.read.parquet(f"{folder}/communications.parquet").count() == added  # only new rows are written
+    camps = {r["id"]: r for r in current("campaigns").collect()}
+    assert len(camps) == spark.read.parquet(f"{sf0001}/campaigns.parquet").count()
     assert all(camps[c]["status"] == "sent" and camps[c]["sent_at"] is not None for c in launched)
-    payloads = spark.read.json(f"{first}/outbox")
+    sizes = {r["id"]: r["customer_count"] for r in current("segments").collect()}
+    assert all(sizes[camps[c]["segment_id"]] == outcomes[c]["recipients"] for c in launched)
+    payloads = spark.read.json(f"{folder}/outbox")
     assert payloads.select(F.max(F.size("communications"))).first()[0] <= 1000
     assert payloads.select(F.sum(F.size("communications"))).first()[0] == added
 
-    # A second launch over the first run's output finds no drafts to send and writes no message.
-    state = str(tmp_path / "state")
-    copy_tables(sf0001, state, {"communications": f"{first}/communications.parquet", "campaigns": f"{first}/campaigns.parquet"})
-    second = str(tmp_path / "run2")
-    again = launch_jobs.campaign_launch(spark, state, output=second)
-    assert again.where(F.col("outcome") == "launched").count() == 0
-    assert spark.read.parquet(f"{second}/communications.parquet").count() == comms.count()
+    # A second launch, under any name, finds no drafts to send and writes no message.
+    for run_id in ("launch", "again"):
+        again = launch_jobs.campaign_launch(spark, sf0001, output=out, run_id=run_id)
+        assert again.where(F.col("outcome") == "launched").count() == 0
+        assert current("communications").count() == before + added
+
+
+def test_launch_of_chosen_campaigns_leaves_the_others(spark, sf0001, tmp_path):
+    out = str(tmp_path / "changes")
+    every = {r["campaign_id"]: tuple(r) for r in launch_jobs.campaign_launch(spark, sf0001).collect()}
+    chosen = next(c for c, r in sorted(every.items()) if r[1] == "launched")
+    camps = {r["id"]: r["status"] for r in spark.read.parquet(f"{sf0001}/campaigns.parquet").collect()}
+    done = next(c for c, status in camps.items() if status == "completed")
+    found = launch_jobs.campaign_launch(spark, sf0001, output=out, campaign_ids=[chosen, done, "no-such-id"])
+    assert {tuple(r) for r in found.collect()} == {every[chosen], (done, "not_draft", 0), ("no-such-id", "unknown_campaign", 0)}
+    assert {r["id"]: r["status"] for r in current_table(spark, sf0001, out, "campaigns").collect()} == camps | {chosen: "sent"}
+
+
+def test_event_log_gets_only_new_rows_once(spark, sf0001, tmp_path):
+    out = str(tmp_path / "changes")
+    whole = sorted(tuple(r) for r in delivery_jobs.event_log_append(spark, sf0001).collect())
+    for run_id in ("receipts", "receipts", "again"):
+        assert sorted(tuple(r) for r in delivery_jobs.event_log_append(spark, sf0001, output=out, run_id=run_id).collect()) == whole
+    new = len(whole) - spark.read.parquet(f"{sf0001}/communication_events.parquet").count()
+    written = [spark.read.parquet(f"{folder}/communication_events.parquet").count() for folder in committed(spark, out).values()]
+    assert written == [new, 0] and new > 0
 
 
 def test_non_draft_campaigns_are_untouched(spark, sf0001):
