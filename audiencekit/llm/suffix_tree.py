@@ -1,9 +1,9 @@
 """Language-model scores from a probabilistic suffix tree over text bytes, and from word counts.
 
-The tree keeps contexts of up to seven bytes. A context stays only if it was seen often enough and its
-next-byte distribution diverges from that of the context without its first byte. Each byte of a text
-is predicted by the longest kept context before it. Counts come from the whole training corpus, and
-the tree is a table that grows with it.
+The tree grows from short contexts to long ones, up to seven bytes. A context is tried only if the one without
+its first byte is in the tree. It stays if it was seen often enough and its next bytes diverge from those of
+the shorter context by more than it costs to list them. Each byte of a text is predicted by the longest
+context in the tree that stands before it. Counts come from the whole training corpus.
 """
 
 from __future__ import annotations
@@ -12,68 +12,188 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from audiencekit.llm.texts import counted, fold_of, found, lower_ascii, read_corpus, row_sums, runs, split_words, stored, text_bytes
+from audiencekit.llm.texts import counted, fold_of, found, lower_ascii, mixed, read_corpus, row_sums, runs, split_words, stored, text_bytes
 from audiencekit.session import ship_package_code
 
-DEPTH = 7  # a context and the byte after it fill one 64-bit number
+#: Lengths of the contexts that are counted, each in a pass over the texts; their parts give the lengths between.
+STEPS = (3, 5, 7)
 #: A byte that no UTF-8 text holds: it surrounds every text, and its prediction is the text's end.
 EDGE = 0xFF
-#: Scores of at most so many byte grams, the most frequent ones, are broadcast; texts join the others.
-BROADCAST_GRAMS = 1 << 22
+#: Bits that say which contexts may be extended. Should two contexts share one, more are counted than needed.
+EXTENDED_BITS = 1 << 27
+#: Chances (contexts times bytes) of the tree that a task knows at a time, 130 MB with the links.
+TREE_CELLS = 1 << 24
 #: Share of the training words from which a word's count is broadcast: at most a million such words.
 FREQUENT = 1e-6
 
 
-def byte_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each text, and each text's end: itself and the seven bytes before it, as one number.
+def framed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts with edges between them, the place of each byte and each text's end there, and where each text's begin."""
+    depth, lengths = STEPS[-1], np.diff(offsets)
+    padded = np.full(len(data) + depth * (len(lengths) + 1), EDGE, dtype=np.uint8)
+    padded[np.arange(len(data)) + depth * (np.repeat(np.arange(len(lengths)), lengths) + 1)] = data
+    at = np.arange(len(data) + len(lengths)) + (depth - 1) * np.repeat(np.arange(len(lengths)), lengths + 1) + depth
+    return padded, at, offsets + np.arange(len(offsets))
 
-    The predicted byte comes first, then its context from the nearest byte to the farthest: dropping
-    low bytes shortens the context. Also returns where each text's predictions begin.
+
+def byte_grams(padded: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """The bytes at some places with their contexts of ``length`` bytes, as numbers.
+
+    The predicted byte comes first, then its context from the nearest byte to the farthest: dropping the
+    lowest byte shortens the context.
+    """
+    grams = padded.astype(np.uint64)
+    for back in range(1, length + 1):
+        grams[back:] = (grams[back:] << np.uint64(8)) | padded[:-back]
+    return grams[at]
+
+
+def extended_bit(contexts: np.ndarray) -> np.ndarray:
+    """The bit of each context among ``EXTENDED_BITS``."""
+    return (mixed(contexts) & np.uint64(EXTENDED_BITS - 1)).astype(np.int64)
+
+
+def extended_bits(tree: DataFrame) -> np.ndarray:
+    """Which contexts of a level of the tree may be extended, as packed bits."""
+    ship_package_code()
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = extended_bit(batch["context"].to_numpy().view(np.uint64))
+            columns = [pa.array((bit >> 3).astype(np.int32)), pa.array((1 << (bit & 7)).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["at", "bits"])
+
+    marks = tree.select("context").distinct().mapInArrow(words, "at int, bits int").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    packed = np.zeros(EXTENDED_BITS >> 3, np.uint8)
+    packed[marks["at"].to_numpy()] = marks["bits"].to_numpy()
+    return packed
+
+
+def gram_counts(texts: DataFrame, length: int, shorter: int = 0, tree: DataFrame | None = None) -> DataFrame:
+    """How often each byte followed each context of ``length`` bytes: ``gram``, ``n``.
+
+    With ``tree``, its level of contexts of ``shorter`` bytes, only contexts that extend one of these are counted.
+    """
+    ship_package_code()
+    extended = texts.sparkSession.sparkContext.broadcast(None if tree is None else extended_bits(tree))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch["text"])
+            for first, last in runs(offsets, 1 << 23):
+                part = lower_ascii(data[offsets[first] : offsets[last]])
+                padded, at, _ = framed(part, offsets[first : last + 1] - offsets[first])
+                grams, n = counted(byte_grams(padded, at, length))
+                if extended.value is not None:
+                    context = (grams >> np.uint64(8 * (length - shorter))) & np.uint64((1 << 8 * shorter) - 1)
+                    bit = extended_bit(context)
+                    kept = (extended.value[bit >> 3] >> (bit & 7) & 1).astype(bool)
+                    grams, n = grams[kept], n[kept]
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], names=["gram", "n"])
+
+    return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def tree_level(counts: DataFrame, shorter: DataFrame, length: int, min_count: int, cost: float, prior: float) -> DataFrame:
+    """The contexts of ``length`` bytes that stay, with ``seen`` (all next bytes) and the ``chance`` of each ``gram``'s byte.
+
+    Chances are smoothed towards those of the ``shorter`` contexts, weighted as ``prior`` predictions.
     """
-    lengths = np.diff(offsets)
-    padded = np.full(len(data) + DEPTH * (len(lengths) + 1), EDGE, dtype=np.uint64)
-    padded[np.arange(len(data)) + DEPTH * (np.repeat(np.arange(len(lengths)), lengths) + 1)] = data
-    grams = padded[DEPTH:] << np.uint64(8 * DEPTH)
-    for back in range(1, DEPTH + 1):
-        grams |= padded[DEPTH - back : len(padded) - back] << np.uint64(8 * (DEPTH - back))
-    at = np.arange(len(data) + len(lengths))
-    skipped = (DEPTH - 1) * np.repeat(np.arange(len(lengths)), lengths + 1)
-    return grams[at + skipped], offsets + np.arange(len(offsets))
-
-
-def fit_tree(grams: DataFrame, min_count: int = 50, min_divergence: float = 2e-3, prior: float = 5.0) -> DataFrame:
-    """log10 probability, ``score``, of each ``gram``'s first byte after the longest kept part of its context.
-
-    ``grams`` has ``n``, how often each was seen in training: 0 for those that only texts to score have.
-    A context is kept if it was seen ``min_count`` times and its distribution diverges by more than
-    ``min_divergence`` from that of the next shorter kept one. Distributions are smoothed towards the
-    shorter context's, weighted as ``prior`` predictions; the shortest towards equal chances.
+    context = F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1).cast("long"))
+    whole = Window.partitionBy("context")
+    before = shorter.select(F.col("gram").alias("short"), F.col("chance").alias("before"))
+    rows = counts.withColumn("short", F.shiftrightunsigned("gram", 8)).join(before, "short").withColumn("context", context)
+    rows = rows.withColumns({"seen": F.sum("n").over(whole), "bytes": F.count("*").over(whole)})
+    gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("seen") / F.col("before"))).over(whole)
+    stays = (F.col("seen") >= min_count) & (F.col("gain") > cost * (F.col("bytes") + 5))
+    chance = (F.col("n") + prior * F.col("before")) / (F.col("seen") + prior)
+    return rows.withColumn("gain", gain).where(stays).select(F.lit(length).alias("length"), "context", "gram", "seen", chance.alias("chance"))
+
+
+def fit_tree(texts: DataFrame, min_count: int = 50, cost: float = 2.0, prior: float = 5.0) -> DataFrame:
+    """A suffix tree of the texts: for each context its ``length``, ``context``, ``gram``, ``seen`` and ``chance``.
+
+    A context stays if it was seen ``min_count`` times and its gain, the log-likelihood of its next bytes over
+    that by the shorter context, exceeds ``cost`` for each distinct next byte and five more. A byte that never
+    followed a context has the chance by the shorter one, times ``prior / (seen + prior)``.
+    """
+    levels, done = [], 0
+    for step in STEPS:
+        counts = {step: stored(gram_counts(texts, step, done, levels[-1] if levels else None), f"grams-{step}")}
+        for length in range(step - 1, done if levels else -1, -1):
+            shorter = counts[length + 1].groupBy(F.shiftrightunsigned("gram", 8).alias("gram"))
+            counts[length] = stored(shorter.agg(F.sum("n").alias("n")), f"grams-{length}")
+        if not levels:
+            total = counts[0].agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+            chance = (F.col("n") + prior / 256) / (total + prior)
+            root = [F.lit(0).alias("length"), F.lit(0).cast("long").alias("context"), "gram", F.lit(total).cast("long").alias("seen")]
+            levels.append(stored(counts[0].select(*root, chance.alias("chance")), "tree-0"))
+        for length in range(done + 1, step + 1):
+            levels.append(stored(tree_level(counts[length], levels[-1], length, min_count, cost, prior), f"tree-{length}"))
+        done = step
+    tree = levels[0]
+    for level in levels[1:]:
+        tree = tree.unionByName(level)
+    return tree
+
+
+def tree_arrays(tree: pa.Table, prior: float = 5.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links from each context to those with one byte more, log10 chances of all next bytes, and the column of each byte.
+
+    Bytes that the tree never saw share column 0.
     """
-    levels = [grams]
-    for length in range(DEPTH - 1, -1, -1):
-        shorter = levels[0].groupBy(F.shiftrightunsigned("gram", 8).alias("gram")).agg(F.sum("n").alias("n"))
-        levels.insert(0, stored(shorter, f"grams-{length}"))
-    total = levels[0].agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    chances = levels[0].select("gram", "n", ((F.col("n") + prior / 256) / (total + prior)).alias("chance"))
-    for length in range(1, DEPTH + 1):
-        context = Window.partitionBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1).cast("long")))
-        before = chances.select(F.col("gram").alias("shorter"), F.col("chance").alias("before"))
-        rows = levels[length].withColumn("shorter", F.shiftrightunsigned("gram", 8)).join(before, "shorter")
-        rows = rows.withColumn("all", F.sum("n").over(context))
-        rows = rows.withColumn("own", (F.col("n") + prior * F.col("before")) / (F.col("all") + prior))
-        # Bytes never seen after the context keep their chances but for one common factor.
-        unseen = F.lit(prior) / (F.col("all") + prior)
-        divergence = (
-            F.sum(F.col("own") * F.log(F.col("own") / F.col("before"))).over(context)
-            + unseen * F.log(unseen) * F.greatest(F.lit(0.0), 1 - F.sum("before").over(context))
-        )
-        kept = (F.col("all") >= min_count) & (divergence > min_divergence)
-        chances = rows.select("gram", "n", F.when(kept, F.col("own")).otherwise(F.col("before")).alias("chance"))
-    return chances.select("gram", "n", F.log10("chance").alias("score"))
+    length, context, gram, seen, chance = (tree[name].to_numpy() for name in ("length", "context", "gram", "seen", "chance"))
+    known = np.unique(gram[length == 0])
+    column = np.zeros(256, np.int64)
+    column[known] = np.arange(1, len(known) + 1)
+    levels = []
+    for level in range(1, STEPS[-1] + 1):
+        here = length == level
+        levels.append((here, *np.unique(context[here].view(np.uint64), return_index=True, return_inverse=True)))
+    nodes = 1 + sum(len(contexts) for _, contexts, _, _ in levels)
+    links, logs = np.zeros((nodes, len(known) + 1), np.int32), np.zeros((nodes, len(known) + 1), np.float32)
+    logs[0] = np.log10(prior / 256 / (seen[length == 0].max(initial=0) + prior))
+    logs[0, column[gram[length == 0]]] = np.log10(chance[length == 0])
+    shorter, start, end = np.zeros(1, np.uint64), 0, 1
+    for level, (here, contexts, example, at) in enumerate(levels, 1):
+        parent = found(contexts >> np.uint64(8), shorter)[0] + start
+        links[parent, column[(contexts & np.uint64(0xFF)).astype(np.int64)]] = np.arange(len(contexts)) + end
+        unseen = np.log10(prior / (seen[here][example] + prior)).astype(np.float32)
+        logs[end : end + len(contexts)] = logs[parent] + unseen[:, None]
+        logs[at + end, column[(gram[here].view(np.uint64) >> np.uint64(8 * level)).astype(np.int64)]] = np.log10(chance[here])
+        shorter, start, end = contexts, end, end + len(contexts)
+    return links, logs, column
+
+
+def byte_scores(padded: np.ndarray, at: np.ndarray, arrays: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """log10 chance of the byte at each place, after its longest context in the tree."""
+    links, logs, column = arrays
+    symbols, node, active = column[padded], np.zeros(len(at), np.int32), np.arange(len(at))
+    for back in range(1, STEPS[-1] + 1):
+        longer = links[node[active], symbols[at[active] - back]]
+        active, longer = active[longer > 0], longer[longer > 0]
+        node[active] = longer
+    return logs[node, symbols[at]]
+
+
+def nearest_two(padded: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The two bytes before each place as a number, the nearest first."""
+    return padded[at - 1].astype(np.int64) * 256 + padded[at - 2]
+
+
+def tree_blocks(tree: DataFrame) -> int:
+    """In how many parts, by the two bytes nearest to the prediction, the tree fits in a task's memory."""
+    nodes = tree.select("length", "context").distinct().count()
+    return -(-nodes * (tree.where("length = 0").count() + 1) // TREE_CELLS)
+
+
+def tree_block(tree: DataFrame, block: int, blocks: int) -> pa.Table:
+    """One part of the tree, with all contexts of fewer than two bytes."""
+    nearest = F.expr("shiftrightunsigned(context, 8 * (length - 2))")
+    return tree.where((F.col("length") < 2) | (F.pmod(nearest, F.lit(blocks)) == block)).toArrow()
 
 
 def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
@@ -93,48 +213,35 @@ def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
     texts = documents.select("doc_id", F.coalesce(is_training, F.lit(False)).alias("is_training"), "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts of words (kind 0), byte grams (1) and texts (2) in each run of training texts.
-
-        Byte grams of other texts count 0 times.
-        """
-        parts = ((batch.filter(pc.equal(batch["is_training"], known)), known) for batch in batches for known in (True, False))
-        for batch, is_known in parts:
+        """Counts of words in each run of texts."""
+        for batch in batches:
             data, offsets = text_bytes(batch["text"])
             for first, last in runs(offsets, 1 << 23):
                 part = lower_ascii(data[offsets[first] : offsets[last]])
-                starts = offsets[first : last + 1] - offsets[first]
-                grams, n_grams = counted(byte_grams(part, starts)[0])
-                tallies = [(1, grams, n_grams * is_known)]
-                if is_known:
-                    tallies += [(0, *counted(split_words(part, starts).hashes())), (2, np.zeros(1, np.uint64), np.array([last - first]))]
-                for kind, keys, n in tallies:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))],
-                        names=["kind", "key", "n"],
-                    )
-
-    counts = stored(
-        texts.select("is_training", "text").mapInArrow(count, "kind int, key long, n long")
-        .groupBy("kind", "key").agg(F.sum("n").alias("n")),
-        "counts",
-    )
-    words = counts.where("kind = 0").select("key", "n")
-    trained = counts.where("kind = 2").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+                keys, n = counted(split_words(part, offsets[first : last + 1] - offsets[first]).hashes())
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+
+    training = texts.where("is_training")
+    trained = training.count()
+    words = stored(training.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
     distinct, tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     distinct, tokens = distinct + (trained > 0), tokens + trained
     frequent = words.where(F.col("n") >= max(2.0, FREQUENT * tokens)).toPandas().sort_values("key")
     known, known_n = frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-    tree = stored(fit_tree(counts.where("kind = 1").select(F.col("key").alias("gram"), "n")), "tree")
-    sizes = tree.groupBy("n").count().toPandas().sort_values("n", ascending=False)
-    common = int(min(sizes["n"][sizes["count"].cumsum() <= BROADCAST_GRAMS], default=2**62))
-    top = tree.where(F.col("n") >= common).select("gram", F.col("score").cast("float")).toArrow()
-    grams, gram_scores = top["gram"].to_numpy().view(np.uint64), top["score"].to_numpy()
-    order = np.argsort(grams)
-    model = spark.sparkContext.broadcast((known, np.log10(known_n + 1.0), grams[order], gram_scores[order]))
+    tree = fit_tree(training)
+    blocks = tree_blocks(tree)
+    part_of_tree = lambda block: spark.sparkContext.broadcast(tree_arrays(tree_block(tree, block, blocks)))
+    model = spark.sparkContext.broadcast((known, np.log10(known_n + 1.0)))
+
+    def tree_sums(part: np.ndarray, starts: np.ndarray, arrays: tuple, block: int) -> np.ndarray:
+        """Sum of the byte scores of each text, over the bytes that belong to one part of the tree."""
+        padded, at, begins = framed(part, starts)
+        scores = byte_scores(padded, at, arrays).astype(np.float64)
+        return row_sums(scores if blocks == 1 else np.where(nearest_two(padded, at) % blocks == block, scores, 0.0), begins)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Everything but the counts of rarer words and the scores of rarer byte grams, which are passed on."""
-        known, logs, top, top_scores = model.value
+        """Everything but the counts of rarer words, which are passed on, and other parts of the tree."""
+        known, logs = model.value
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
             for first, last in runs(offsets):
@@ -143,50 +250,56 @@ def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
                 words = split_words(part, starts)
                 hashes = words.hashes().view(np.int64)
                 at, there = found(hashes, known)
-                grams, begins = byte_grams(part, starts)
                 value = np.where(there, logs[at], 0.0) if len(logs) else np.zeros(len(hashes))
                 rare = np.concatenate([[0], np.cumsum(~there)])[words.firsts]
-                order = np.argsort(grams)
-                at, is_top = np.zeros(len(grams), np.int64), np.zeros(len(grams), bool)
-                at[order], is_top[order] = found(grams[order], top)
-                chances = np.where(is_top, top_scores[at], 0.0) if len(top) else np.zeros(len(grams))
-                others = np.concatenate([[0], np.cumsum(~is_top)])[begins]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch["row"].slice(first, last - first),
-                        batch["doc_id"].slice(first, last - first),
-                        batch["is_training"].slice(first, last - first),
+                        *(batch[name].slice(first, last - first) for name in ("row", "text_hash", "doc_id", "is_training")),
                         pa.array(words.counts.astype(np.int64)),
                         pa.array(row_sums(value, words.firsts)),
-                        pa.array(row_sums(chances, begins)),
+                        pa.array(tree_sums(part, starts, first_part.value, 0)),
                         pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[~there])),
-                        pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(grams[~is_top].view(np.int64))),
                     ],
-                    names=["row", "doc_id", "is_training", "n_words", "known_logs", "score", "rare", "grams"],
+                    names=["row", "text_hash", "doc_id", "is_training", "n_words", "known_logs", "score", "rare"],
                 )
 
+    def other_part(block: int) -> DataFrame:
+        """What another part of the tree adds to the score of each text."""
+        arrays = part_of_tree(block)
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                data, offsets = text_bytes(batch["text"])
+                for first, last in runs(offsets):
+                    part = lower_ascii(data[offsets[first] : offsets[last]])
+                    sums = tree_sums(part, offsets[first : last + 1] - offsets[first], arrays.value, block)
+                    columns = [batch["text_hash"].slice(first, last - first), pa.array(sums)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["text_hash", "more"])
+
+        rows = hashed.select("text", "text_hash").mapInArrow(add, "text_hash string, more double")
+        return stored(rows.groupBy("text_hash").agg(F.any_value("more").alias("more")), "tree-part")
+
+    first_part = part_of_tree(0)
     id_type = texts.schema["doc_id"].dataType.simpleString()
+    hashed = texts.withColumn("text_hash", F.md5(F.coalesce("text", F.lit(""))) if blocks > 1 else F.lit(""))
     scored = stored(
-        texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        hashed.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
             score,
-            f"row long, doc_id {id_type}, is_training boolean, n_words long, known_logs double, score double, rare array<long>, grams array<long>",
+            f"row long, text_hash string, doc_id {id_type}, is_training boolean, n_words long, known_logs double, score double, rare array<long>",
         ),
         "scored",
     )
+    for block in range(1, blocks):
+        more = scored.join(other_part(block), "text_hash").withColumn("score", F.col("score") + F.col("more"))
+        scored = stored(more.select(scored.columns), "scored")
     rare = (
         scored.select("row", F.explode("rare").alias("key"))
         .join(words.where(F.col("n") < max(2.0, FREQUENT * tokens)), "key")
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     )
-    rare_grams = (
-        scored.select("row", F.explode("grams").alias("gram"))
-        .join(tree.where(F.col("n") < common).select("gram", F.col("score").alias("gram_score")), "gram")
-        .groupBy("row")
-        .agg(F.sum("gram_score").alias("gram_scores"))
-    )
     none = F.lit(0)
-    return scored.join(rare, "row", "left").join(rare_grams, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id",
         "is_training",
         (F.col("n_words") + 1).alias("n_tokens"),
@@ -198,7 +311,7 @@ def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
             F.col("known_logs") + F.coalesce("rare_logs", none) + float(np.log10(trained + 1))
             - (F.col("n_words") + 1) * float(np.log10(tokens + distinct + 1))
         ).alias("base_score"),
-        (F.col("score") + F.coalesce("gram_scores", none)).alias("score"),
+        "score",
     )
 
 

@@ -195,30 +195,44 @@ def test_word_scores_match_direct_counts(spark, odd):
         assert r.base_score == pytest.approx(sum(logs)) and r.score < 0
 
 
-@pytest.mark.parametrize("broadcast", [1 << 22, 40, 0])
-def test_tree_scores_match_direct_counts_of_long_contexts(spark, monkeypatch, broadcast):
-    monkeypatch.setattr("audiencekit.llm.suffix_tree.BROADCAST_GRAMS", broadcast)
+@pytest.mark.parametrize("cells", [1 << 24, 400])
+def test_tree_scores_match_direct_counts_of_long_contexts(spark, monkeypatch, cells):
+    monkeypatch.setattr("audiencekit.llm.suffix_tree.TREE_CELLS", cells)
     draw = np.random.default_rng(4)
-    texts = [" ".join(draw.choice(["abcdef1", "xbcdef2", "日本", "日木"], 12)) for _ in range(60)] + ["zbcdef1 日x"]
+    words = ["abcdef1", "xbcdef2", "日本", "日木", *("gfedcba"[-n:] + str(n) for n in range(1, 8))]  # each letter tells more
+    texts = [" ".join(draw.choice(words, 12)) for _ in range(110)] + ["zbcdef1 日x"]
     marked = [b"\xff" * 7 + t.encode() + b"\xff" for t in texts]
     seen = Counter()
-    for text in marked[:50]:
+    for text in marked[:100]:
         seen.update((text[i - k : i], text[i]) for i in range(7, len(text)) for k in range(8))
     after = {}
     for (context, byte), n in seen.items():
         after.setdefault(context, Counter())[byte] = n
 
+    def stays(context):
+        if not context:
+            return True
+        tally = after.get(context, {})
+        n = sum(tally.values())
+        if n < 50 or not stays(context[1:]):
+            return False
+        return sum(k * math.log(k / n / chances(context[1:])[b]) for b, k in tally.items()) > 2 * (len(tally) + 5)
+
     @functools.cache
     def chances(context):
+        """Chances of all bytes after a context of the tree."""
         shorter = chances(context[1:]) if context else np.full(256, 1 / 256)
         tally = np.array([after.get(context, {}).get(b, 0) for b in range(256)])
-        own = (tally + 5 * shorter) / (tally.sum() + 5)
-        return own if not context or tally.sum() >= 50 and (own * np.log(own / shorter)).sum() > 2e-3 else shorter
+        return (tally + 5 * shorter) / (tally.sum() + 5)
+
+    def longest(context):
+        return next(context[start:] for start in range(8) if all(stays(context[at:]) for at in range(start, 8)))
 
+    assert any(stays(text[i - 7 : i]) for text in marked for i in range(7, len(text)))
     documents = spark.createDataFrame([(i, t, "r", 1) for i, t in enumerate(texts)], DOCS)
-    for r in score_texts(documents, F.col("doc_id") < 50).collect():
+    for r in score_texts(documents, F.col("doc_id") < 100).collect():
         text = marked[r.doc_id]
-        assert r.score == pytest.approx(sum(math.log10(chances(text[i - 7 : i])[text[i]]) for i in range(7, len(text))), rel=1e-5)
+        assert r.score == pytest.approx(sum(math.log10(chances(longest(text[i - 7 : i]))[text[i]]) for i in range(7, len(text))), rel=1e-5)
 
 
 def test_neighbours_match_brute_force_when_all_cells_are_visited(spark):
