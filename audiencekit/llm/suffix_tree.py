@@ -9,17 +9,21 @@ context in the tree that stands before it. Counts come from the whole training c
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from audiencekit.llm.texts import counted, fold_of, found, lower_ascii, mixed, read_corpus, row_sums, runs, split_words, stored, text_bytes
+from audiencekit.llm.texts import counted, fold_of, found, lower_ascii, mixed, read_corpus, row_sums, runs, split_words, stored, text_bytes, word_runs
 from audiencekit.session import ship_package_code
 
-#: Lengths of the contexts that are counted, each in a pass over the texts; their parts give the lengths between.
-STEPS = (3, 5, 7)
+#: Lengths of contexts that are counted together, each group in a pass over the texts.
+STEPS = ((0, 1, 2, 3), (4,), (5,), (6,), (7,))
+DEPTH = STEPS[-1][-1]
+#: Bytes of text whose grams are counted at a time, and counts that a task gathers before it passes them on.
+GRAM_BYTES, HELD_COUNTS = 1 << 21, 1 << 21
 #: A byte that no UTF-8 text holds: it surrounds every text, and its prediction is the text's end.
 EDGE = 0xFF
 #: Bits that say which contexts may be extended. Should two contexts share one, more are counted than needed.
@@ -32,10 +36,10 @@ FREQUENT = 1e-6
 
 def framed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts with edges between them, the place of each byte and each text's end there, and where each text's begin."""
-    depth, lengths = STEPS[-1], np.diff(offsets)
-    padded = np.full(len(data) + depth * (len(lengths) + 1), EDGE, dtype=np.uint8)
-    padded[np.arange(len(data)) + depth * (np.repeat(np.arange(len(lengths)), lengths) + 1)] = data
-    at = np.arange(len(data) + len(lengths)) + (depth - 1) * np.repeat(np.arange(len(lengths)), lengths + 1) + depth
+    lengths = np.diff(offsets)
+    padded = np.full(len(data) + DEPTH * (len(lengths) + 1), EDGE, dtype=np.uint8)
+    padded[np.arange(len(data)) + DEPTH * (np.repeat(np.arange(len(lengths)), lengths) + 1)] = data
+    at = np.arange(len(data) + len(lengths)) + (DEPTH - 1) * np.repeat(np.arange(len(lengths)), lengths + 1) + DEPTH
     return padded, at, offsets + np.arange(len(offsets))
 
 
@@ -72,45 +76,77 @@ def extended_bits(tree: DataFrame) -> np.ndarray:
     return packed
 
 
-def gram_counts(texts: DataFrame, length: int, shorter: int = 0, tree: DataFrame | None = None) -> DataFrame:
-    """How often each byte followed each context of ``length`` bytes: ``gram``, ``n``.
-
-    With ``tree``, its level of contexts of ``shorter`` bytes, only contexts that extend one of these are counted.
+def merged_counts(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys and counts of many parts with each key once, or once for every ``HELD_COUNTS``."""
+    keys, counts, held = [], [], 0
+    for key, n in chain(parts, [(None, None)]):
+        if keys and (key is None or held + len(key) > HELD_COUNTS):
+            values, n_values = np.concatenate(keys), np.concatenate(counts)
+            order = np.argsort(values)
+            values = values[order]
+            firsts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))[: len(values)]
+            yield values[firsts], np.add.reduceat(n_values[order], firsts) if len(firsts) else n_values
+            keys, counts, held = [], [], 0
+        if key is not None:
+            keys.append(key)
+            counts.append(n)
+            held += len(key)
+
+
+def frequent_grams(texts: DataFrame, lengths: tuple[int, ...], min_count: int, tree: DataFrame | None = None) -> DataFrame:
+    """The bytes after contexts of some lengths: ``length``, ``context``, ``gram``, ``n`` and ``seen``, the context's total.
+
+    Contexts seen fewer than ``min_count`` times are left out. With ``tree``, its contexts one byte shorter than
+    the first of ``lengths``, only those that extend one of these are counted.
     """
     ship_package_code()
     extended = texts.sparkSession.sparkContext.broadcast(None if tree is None else extended_bits(tree))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
-            for first, last in runs(offsets, 1 << 23):
+            for first, last in runs(offsets, GRAM_BYTES):
                 part = lower_ascii(data[offsets[first] : offsets[last]])
                 padded, at, _ = framed(part, offsets[first : last + 1] - offsets[first])
-                grams, n = counted(byte_grams(padded, at, length))
+                keys, n = counted(byte_grams(padded, at, lengths[-1]))
                 if extended.value is not None:
-                    context = (grams >> np.uint64(8 * (length - shorter))) & np.uint64((1 << 8 * shorter) - 1)
+                    shorter = lengths[0] - 1
+                    context = (keys >> np.uint64(8 * (lengths[-1] - shorter))) & np.uint64((1 << 8 * shorter) - 1)
                     bit = extended_bit(context)
                     kept = (extended.value[bit >> 3] >> (bit & 7) & 1).astype(bool)
-                    grams, n = grams[kept], n[kept]
-                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], names=["gram", "n"])
-
-    return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+                    keys, n = keys[kept], n[kept]
+                yield keys, n
 
-
-def tree_level(counts: DataFrame, shorter: DataFrame, length: int, min_count: int, cost: float, prior: float) -> DataFrame:
-    """The contexts of ``length`` bytes that stay, with ``seen`` (all next bytes) and the ``chance`` of each ``gram``'s byte.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in merged_counts(grams(batches)):
+            for length in reversed(lengths):
+                if length < lengths[-1]:  # the same grams without their farthest byte, which keeps their order
+                    keys = keys >> np.uint64(8)
+                    firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))[: len(keys)]
+                    keys, n = keys[firsts], np.add.reduceat(n, firsts) if len(firsts) else n
+                context = keys & np.uint64((1 << 8 * length) - 1)
+                columns = [np.full(len(keys), length, np.int32), context.view(np.int64), (keys >> np.uint64(8 * length)).astype(np.int32), n]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["length", "context", "next", "n"])
+
+    counts = texts.select("text").mapInArrow(count, "length int, context long, next int, n long")
+    counts = counts.repartition("length", "context").groupBy("length", "context", "next").agg(F.sum("n").alias("n"))
+    seen = F.sum("n").over(Window.partitionBy("length", "context"))
+    counts = counts.withColumn("seen", seen).where((F.col("seen") >= min_count) | (F.col("length") == 0))
+    return counts.withColumn("gram", F.expr("shiftleft(bigint(next), 8 * length) | context")).drop("next")
+
+
+def tree_level(grams: DataFrame, shorter: DataFrame, cost: float, prior: float) -> DataFrame:
+    """The contexts of one length that stay, with the ``chance`` of each ``gram``'s first byte.
 
     Chances are smoothed towards those of the ``shorter`` contexts, weighted as ``prior`` predictions.
     """
-    context = F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1).cast("long"))
     whole = Window.partitionBy("context")
     before = shorter.select(F.col("gram").alias("short"), F.col("chance").alias("before"))
-    rows = counts.withColumn("short", F.shiftrightunsigned("gram", 8)).join(before, "short").withColumn("context", context)
-    rows = rows.withColumns({"seen": F.sum("n").over(whole), "bytes": F.count("*").over(whole)})
+    rows = grams.withColumn("short", F.shiftrightunsigned("gram", 8)).join(before, "short")
     gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("seen") / F.col("before"))).over(whole)
-    stays = (F.col("seen") >= min_count) & (F.col("gain") > cost * (F.col("bytes") + 5))
+    rows = rows.withColumns({"gain": gain, "bytes": F.count("*").over(whole)}).where(F.col("gain") > cost * (F.col("bytes") + 5))
     chance = (F.col("n") + prior * F.col("before")) / (F.col("seen") + prior)
-    return rows.withColumn("gain", gain).where(stays).select(F.lit(length).alias("length"), "context", "gram", "seen", chance.alias("chance"))
+    return rows.select("length", "context", "gram", "seen", chance.alias("chance"))
 
 
 def fit_tree(texts: DataFrame, min_count: int = 50, cost: float = 2.0, prior: float = 5.0) -> DataFrame:
@@ -120,20 +156,17 @@ def fit_tree(texts: DataFrame, min_count: int = 50, cost: float = 2.0, prior: fl
     that by the shorter context, exceeds ``cost`` for each distinct next byte and five more. A byte that never
     followed a context has the chance by the shorter one, times ``prior / (seen + prior)``.
     """
-    levels, done = [], 0
-    for step in STEPS:
-        counts = {step: stored(gram_counts(texts, step, done, levels[-1] if levels else None), f"grams-{step}")}
-        for length in range(step - 1, done if levels else -1, -1):
-            shorter = counts[length + 1].groupBy(F.shiftrightunsigned("gram", 8).alias("gram"))
-            counts[length] = stored(shorter.agg(F.sum("n").alias("n")), f"grams-{length}")
-        if not levels:
-            total = counts[0].agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-            chance = (F.col("n") + prior / 256) / (total + prior)
-            root = [F.lit(0).alias("length"), F.lit(0).cast("long").alias("context"), "gram", F.lit(total).cast("long").alias("seen")]
-            levels.append(stored(counts[0].select(*root, chance.alias("chance")), "tree-0"))
-        for length in range(done + 1, step + 1):
-            levels.append(stored(tree_level(counts[length], levels[-1], length, min_count, cost, prior), f"tree-{length}"))
-        done = step
+    levels = []
+    for lengths in STEPS:
+        grams = stored(frequent_grams(texts, lengths, min_count, levels[-1] if levels else None), "grams")
+        for length in lengths:
+            here = grams.where(F.col("length") == length)
+            if length:
+                level = tree_level(here, levels[-1], cost, prior)
+            else:
+                chance = (F.col("n") + prior / 256) / (F.col("seen") + prior)
+                level = here.select("length", "context", "gram", "seen", chance.alias("chance"))
+            levels.append(stored(level, f"tree-{length}"))
     tree = levels[0]
     for level in levels[1:]:
         tree = tree.unionByName(level)
@@ -150,7 +183,7 @@ def tree_arrays(tree: pa.Table, prior: float = 5.0) -> tuple[np.ndarray, np.ndar
     column = np.zeros(256, np.int64)
     column[known] = np.arange(1, len(known) + 1)
     levels = []
-    for level in range(1, STEPS[-1] + 1):
+    for level in range(1, DEPTH + 1):
         here = length == level
         levels.append((here, *np.unique(context[here].view(np.uint64), return_index=True, return_inverse=True)))
     nodes = 1 + sum(len(contexts) for _, contexts, _, _ in levels)
@@ -172,7 +205,7 @@ def byte_scores(padded: np.ndarray, at: np.ndarray, arrays: tuple[np.ndarray, np
     """log10 chance of the byte at each place, after its longest context in the tree."""
     links, logs, column = arrays
     symbols, node, active = column[padded], np.zeros(len(at), np.int32), np.arange(len(at))
-    for back in range(1, STEPS[-1] + 1):
+    for back in range(1, DEPTH + 1):
         longer = links[node[active], symbols[at[active] - back]]
         active, longer = active[longer > 0], longer[longer > 0]
         node[active] = longer
@@ -213,13 +246,9 @@ def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
     texts = documents.select("doc_id", F.coalesce(is_training, F.lit(False)).alias("is_training"), "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts of words in each run of texts."""
-        for batch in batches:
-            data, offsets = text_bytes(batch["text"])
-            for first, last in runs(offsets, 1 << 23):
-                part = lower_ascii(data[offsets[first] : offsets[last]])
-                keys, n = counted(split_words(part, offsets[first : last + 1] - offsets[first]).hashes())
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+        """Counts of words in the texts of a task."""
+        for keys, n in merged_counts(counted(words.hashes()) for batch in batches for _, _, words in word_runs(batch["text"])):
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
     training = texts.where("is_training")
     trained = training.count()
