@@ -174,9 +174,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, min_w
     )
 
 
-def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without those that contain a benchmark item; rows without an id stay."""
-    leaks = stored(find_leaks(documents, benchmark).select("doc_id").distinct(), "leaks")
+def drop_leaks(documents: DataFrame, benchmark: DataFrame, min_words: int = 8) -> DataFrame:
+    """The documents without those that contain a benchmark item; rows without an id stay.
+
+    Only items of ``min_words`` words or more count. Shorter ones, such as an answer of one word, stand in
+    many texts that have nothing to do with the benchmark.
+    """
+    telling = benchmark.where(F.size(exact_words(F.col("text"))) >= min_words)
+    leaks = stored(find_leaks(documents, telling).select("doc_id").distinct(), "leaks")
     return documents.join(broadcast_if_small(leaks), "doc_id", "left_anti").select(documents.columns)
 
 

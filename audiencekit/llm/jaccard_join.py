@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from audiencekit.llm.components import connected_components
 from audiencekit.llm.texts import Words, broadcast_if_small, counted, found, mixed, read_corpus, stored, word_runs
+from audiencekit.operators.components import connected_components
 from audiencekit.session import ship_package_code
 
 #: Shingles that one verification task holds, about 24 MB of hashes.
@@ -108,8 +108,7 @@ def segment_keys(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of each set's sketch segments, and where each set's keys begin.
 
-    A set near the upper end of its band also gets keys for the next band, where a larger partner may
-    be. Segments of common shingles alone are often equal in documents that share just a passage, so there
+    A set also gets keys for each larger band in which a partner may be. Segments of common shingles alone are often equal in documents that share just a passage, so there
     are some segments to spare, and each set leaves out as many: those whose rarest shingle is the most
     common first, then those with the fewest shingles. No linked pair is lost: it agrees on more segments
     than the spare ones, and leaves out the last of those in this order on neither side.
@@ -118,12 +117,13 @@ def segment_keys(
     holders = np.zeros(len(values), dtype=np.int64)
     holders[known] = common[1][at[known]]
     sizes = np.diff(firsts)
-    bands = size_bands(int(sizes.max(initial=1)) * 2)
+    bands = size_bands(int(sizes.max(initial=1)) * 100 // percent * 2)
     own = np.searchsorted(bands, sizes, side="right") - 1
     keys, rows = [], []
-    for up in (0, 1):
-        band = own + up
-        takes = (sizes > 0) & ((up == 0) | (100 * sizes >= percent * bands[band]))
+    widest = np.searchsorted(bands, sizes * 100 // percent, side="right") - 1  # where the largest partners are
+    for up in range(int((widest - own).max(initial=0)) + 1):
+        band = np.minimum(own + up, len(bands) - 2)
+        takes = (sizes > 0) & (own + up <= widest)
         largest = bands[band + 1] - 1
         apart = 2 * largest * (100 - percent) // (100 + percent)
         spare = np.where(apart > 0, apart // 4 + 1, 0)

@@ -28,8 +28,8 @@ GRAM_BYTES, HELD_COUNTS = 1 << 21, 1 << 21
 EDGE = 0xFF
 #: Bits that say which contexts may be extended. Should two contexts share one, more are counted than needed.
 EXTENDED_BITS = 1 << 27
-#: Chances (contexts times bytes) of the tree that a task knows at a time, 130 MB with the links.
-TREE_CELLS = 1 << 24
+#: Chances (contexts times bytes) of the tree that a task knows at a time, 200 MB with the links.
+TREE_CELLS = 25_000_000
 #: Share of the training words from which a word's count is broadcast: at most a million such words.
 FREQUENT = 1e-6
 
@@ -204,12 +204,15 @@ def tree_arrays(tree: pa.Table, prior: float = 5.0) -> tuple[np.ndarray, np.ndar
 def byte_scores(padded: np.ndarray, at: np.ndarray, arrays: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
     """log10 chance of the byte at each place, after its longest context in the tree."""
     links, logs, column = arrays
-    symbols, node, active = column[padded], np.zeros(len(at), np.int32), np.arange(len(at))
+    symbols, width, links = column[padded], links.shape[1], links.ravel()
+    node, active, place = np.zeros(len(at), np.int64), np.arange(len(at)), at
+    context = node
     for back in range(1, DEPTH + 1):
-        longer = links[node[active], symbols[at[active] - back]]
-        active, longer = active[longer > 0], longer[longer > 0]
-        node[active] = longer
-    return logs[node, symbols[at]]
+        context = links.take(context * width + symbols.take(place - back)).astype(np.int64)
+        longer = np.flatnonzero(context)
+        context, active, place = context[longer], active[longer], place[longer]
+        node[active] = context
+    return logs.ravel().take(node * width + symbols.take(at))
 
 
 def nearest_two(padded: np.ndarray, at: np.ndarray) -> np.ndarray:

@@ -2,23 +2,20 @@
 
 A batch of inserted, revised and deleted documents becomes signed rows: what a document counted
 before is taken back, what it counts now is added. Totals are sums of signed rows, so no batch reads
-or rewrites them. A batch exists once its commit file does; that file is created atomically and
-names the folder that holds the batch's rows, so a repeated or crashed attempt changes nothing.
+or rewrites them. A batch is committed once, as a whole: a repeated or crashed attempt changes nothing.
 """
 
 from __future__ import annotations
 
 import base64
-import json
-import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencekit.session import ship_package_code
+from audiencekit.sources.commits import commit_once, committed
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS = ["source", "lang", "tokenizer"]
@@ -46,23 +43,9 @@ def count_tokens(documents: DataFrame, ranks_file: str, column: str = "n_tokens"
     return documents.withColumn(column, count("text"))
 
 
-def _commits(spark: SparkSession, store: str):
-    """The folder of commit files, as a path and its file system."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{store}/commits")
-    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def committed_batches(spark: SparkSession, store: str) -> dict[str, str]:
-    """Ids of the committed batches, and the folder with the rows of each."""
-    folder, files = _commits(spark, store)
-    if not files.exists(folder):
-        return {}
-    return {row.batch_id: row.folder for row in spark.read.schema("batch_id string, folder string").json(f"{store}/commits").collect()}
-
-
 def _signed_rows(spark: SparkSession, store: str, kind: str, schema: str) -> DataFrame:
     """Signed rows of all committed batches."""
-    paths = [f"{store}/batches/{folder}/{kind}" for folder in committed_batches(spark, store).values()]
+    paths = [f"{folder}/{kind}" for folder in committed(spark, store).values()]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
@@ -75,9 +58,8 @@ def apply_batch(spark: SparkSession, store: str, batch_id: str, changes: DataFra
     one document and version, a count beats a deletion and the largest count holds. Deleting what is
     not there changes nothing. Batches must be applied one at a time.
     """
-    if batch_id in committed_batches(spark, store):
+    if batch_id in committed(spark, store):
         return False
-    folder = f"{quote(batch_id, safe='')}-{uuid.uuid4().hex}"
     latest = (
         changes.where("doc_id IS NOT NULL AND tokenizer IS NOT NULL")
         .groupBy(F.col("doc_id").cast("string").alias("doc_id"), "tokenizer")
@@ -92,16 +74,14 @@ def apply_batch(spark: SparkSession, store: str, batch_id: str, changes: DataFra
         .select(columns)
         .unionByName(before.withColumns({"docs": -F.col("docs"), "tokens": -F.col("tokens")}).select(columns))
     )
-    signed.write.parquet(f"{store}/batches/{folder}/documents")
-    written = spark.read.schema(signed.schema).parquet(f"{store}/batches/{folder}/documents")
-    totals = written.groupBy(*KEYS).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
-    totals.write.parquet(f"{store}/batches/{folder}/totals")
-
-    commits, files = _commits(spark, store)
-    marker = spark._jvm.org.apache.hadoop.fs.Path(commits, f"{quote(batch_id, safe='')}.json")
-    out = files.create(marker, False)  # fails if another attempt has committed this batch
-    out.write(bytearray(json.dumps({"batch_id": batch_id, "folder": folder}).encode()))
-    out.close()
+
+    def write(folder: str) -> None:
+        signed.write.parquet(f"{folder}/documents")
+        written = spark.read.schema(signed.schema).parquet(f"{folder}/documents")
+        totals = written.groupBy(*KEYS).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
+        totals.write.parquet(f"{folder}/totals")
+
+    commit_once(spark, store, batch_id, write)
     return True
 
 

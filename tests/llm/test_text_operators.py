@@ -5,6 +5,7 @@ import functools
 import itertools
 import json
 import math
+import os
 import re
 from collections import Counter
 
@@ -12,17 +13,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from audiencekit.llm.components import connected_components
 from audiencekit.llm.decontamination import drop_leaks, find_leaks
 from audiencekit.llm.jaccard_join import drop_similar, similar_documents
 from audiencekit.llm.language import identify_languages
 from audiencekit.llm.neighbours import nearest_neighbours
-from audiencekit.llm.pieces import PieceTable, decode_pieces, encode_texts
+from audiencekit.llm.pieces import PieceTable, WordPieces, decode_pieces, encode_run, encode_texts, merged_word
 from audiencekit.llm.secrets import find_secrets, mask_secrets, masked, secret_spans
 from audiencekit.llm.sharding import balanced_shards
 from audiencekit.llm.suffix_tree import score_texts
+from audiencekit.llm.texts import read_corpus
 from audiencekit.llm.token_counts import apply_batch, token_totals
 from audiencekit.llm.toxicity import score_toxicity
+from audiencekit.operators.components import connected_components
 
 DOCS = "doc_id long, text string, row string, part int"
 #: Made-up odd texts: missing, empty, blank, repeated, other scripts, one very long word.
@@ -97,6 +99,14 @@ def test_leaks_with_new_values_must_be_consistent(spark, odd):
     assert drop_leaks(documents, benchmark).count() == documents.count() - 2
 
 
+def test_short_items_delete_no_documents(spark):
+    texts = ["Yes, this is a harmless text", "is it", "the capital of this country is a large and old city indeed"]
+    documents = spark.createDataFrame([(i, t, "r", 1) for i, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "is"), (3, texts[2][12:])], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(documents, benchmark).collect()} == {(0, 1), (0, 2), (1, 2), (2, 2), (2, 3)}
+    assert [r.doc_id for r in drop_leaks(documents, benchmark).collect()] == [0, 1]
+
+
 def test_short_items_are_found_inside_sentences_and_word_for_word(spark):
     items = {
         1: "Which river flows through the old town and under seven stone bridges?",  # 12 words
@@ -141,6 +151,18 @@ def test_similar_documents_match_brute_force(spark, odd, monkeypatch, block):
     assert out == [(i, len(sets[i]), root[i]) for i in range(len(texts))]
 
 
+@pytest.mark.parametrize("percent", [40, 60])
+def test_less_similar_documents_are_linked_too(spark, percent):
+    words = [f"w{i}" for i in range(120)]
+    texts = [" ".join(f"{i}x{word}" for word in words[:size]) for i in range(12) for size in (119 * percent // 100 + 1 - i % 2, 119)]
+    documents = spark.createDataFrame([(i, t, "r", 1) for i, t in enumerate(texts)], DOCS)
+    sizes = [len(text.split()) for text in texts]
+    linked = [100 * small >= percent * large for small, large in zip(sizes[::2], sizes[1::2])]
+    assert len(set(linked)) == 2
+    found = {r.doc_id: r.component_id for r in similar_documents(documents, width=1, percent=percent).collect()}
+    assert found == {2 * i + side: 2 * i + side * (not linked[i]) for i in range(12) for side in (0, 1)}
+
+
 def test_similar_documents_without_rows(odd):
     assert drop_similar(odd.limit(0)).count() == 0
 
@@ -150,27 +172,34 @@ def test_components_of_a_long_path(spark):
     assert {r.root for r in connected_components(edges).collect()} == {0}
 
 
-def test_pieces_are_the_best_path_and_decode_exactly(spark, odd):
-    texts = [b"%c" % i for i in range(256)] + [b" a", b"ab", b"b", b"abc", b"c a", " é".encode(), b"bca"]
-    scores = {i: -float(i % 7) - 1 for i in range(256, len(texts)) if texts[i] != b"c a"}
-    table = PieceTable.of(texts, scores, np.arange(256, dtype=np.int32))
-    words = ["abcab", "bcabca abc", "é ab"]
-    documents = odd.unionByName(spark.createDataFrame([(50 + i, t, "r", 1) for i, t in enumerate(words)], DOCS))
-    out = decode_pieces(encode_texts(documents, table), table).collect()
-    assert all(r.decoded == r.text for r in out)
-    value = lambda i: scores.get(i, table.byte_score)
-
-    def best(data):
-        top = [0.0] + [-math.inf] * len(data)
-        for end in range(1, len(data) + 1):
-            for i, piece in enumerate(texts):
-                if data[:end].endswith(piece) and (i < 256 or i in scores):
-                    top[end] = max(top[end], top[end - len(piece)] + value(i))
-        return top[-1]
-
-    for r in out:
-        if r.doc_id >= 50:
-            assert sum(map(value, r.pieces)) == pytest.approx(best(b" " + r.text.encode()))
+def test_pieces_are_those_of_the_models_own_encoder(spark, odd, sf001):
+    import sentencepiece
+
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, table = sentencepiece.SentencePieceProcessor(model_file=model_file), PieceTable.read(model_file)
+    words = ["  two  blanks ", "abc" * 60 + " " + "the" * 5000, "日" * 300, "\t\n end", " ", "a\u0301 🙂🙂"]
+    documents = odd.unionByName(spark.createDataFrame([(50 + i, t, "r", 1) for i, t in enumerate(words)], DOCS)).select("doc_id", "text")
+    documents = documents.unionByName(read_corpus(spark, sf001, "documents").select("doc_id", "text"))
+    for row in decode_pieces(encode_texts(documents, table), table).collect():
+        assert row.decoded == row.text
+        if "▁" not in (row.text or ""):
+            assert row.pieces == (None if row.text is None else model.encode(row.text))
+
+
+def test_merges_by_rank_on_made_up_pieces():
+    texts = [b"%c" % i for i in range(256)] + [b"a", b"b", b"c", b" ", b"ab", b"bc", b"abc", b" a", b"cab", b" ab", b"bcab"]
+    table = PieceTable.of(texts, {i: -float(i * 7 % 11) for i in range(256, len(texts))}, np.arange(256, dtype=np.int32))
+    ranks = {texts[i]: i * 7 % 11 for i in range(256, len(texts))}
+    draw = np.random.default_rng(6)
+    for word in {"".join(draw.choice(list("abcx"), draw.integers(1, 12))) for _ in range(300)}:
+        parts = [b" ", *(c.encode() for c in word)]
+        while edges := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+            at = min(edges)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        data = np.frombuffer(word.encode(), np.uint8)
+        ids = encode_run(data, np.array([0, len(data)]), WordPieces(table))[0]
+        assert [texts[i] for i in ids] == parts
+        assert merged_word(b" " + word.encode(), table).tolist() == ids.tolist()
 
 
 def test_token_totals_apply_each_batch_once(spark, tmp_path):
