@@ -36,23 +36,23 @@ FREQUENT = 1e-6
 
 def framed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts with edges between them, the place of each byte and each text's end there, and where each text's begin."""
-    lengths = np.diff(offsets)
-    padded = np.full(len(data) + DEPTH * (len(lengths) + 1), EDGE, dtype=np.uint8)
-    padded[np.arange(len(data)) + DEPTH * (np.repeat(np.arange(len(lengths)), lengths) + 1)] = data
-    at = np.arange(len(data) + len(lengths)) + (DEPTH - 1) * np.repeat(np.arange(len(lengths)), lengths + 1) + DEPTH
-    return padded, at, offsets + np.arange(len(offsets))
+    edges = (offsets + DEPTH * np.arange(len(offsets)))[:, None] + np.arange(DEPTH)
+    padded = np.full(len(data) + edges.size, EDGE, dtype=np.uint8)
+    predicted = np.ones(len(padded), dtype=bool)
+    predicted[edges] = False
+    padded[predicted] = data
+    predicted[edges[1:, 0]] = True
+    return padded, np.flatnonzero(predicted), offsets + np.arange(len(offsets))
 
 
 def byte_grams(padded: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     """The bytes at some places with their contexts of ``length`` bytes, as numbers.
 
     The predicted byte comes first, then its context from the nearest byte to the farthest: dropping the
-    lowest byte shortens the context.
+    lowest byte shortens the context. Eight bytes up to a place, read with the last one highest, are this number.
     """
-    grams = padded.astype(np.uint64)
-    for back in range(1, length + 1):
-        grams[back:] = (grams[back:] << np.uint64(8)) | padded[:-back]
-    return grams[at]
+    eight = np.ndarray(max(len(padded) - 7, 0), "<u8", padded, strides=(1,))
+    return eight[at - 7] >> np.uint64(8 * (7 - length))
 
 
 def extended_bit(contexts: np.ndarray) -> np.ndarray:
