@@ -173,13 +173,13 @@ def fit_tree(texts: DataFrame, min_count: int = 50, cost: float = 2.0, prior: fl
     return tree
 
 
-def tree_arrays(tree: pa.Table, prior: float = 5.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def tree_arrays(tree: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Links from each context to those with one byte more, log10 chances of all next bytes, and the column of each byte.
 
     Bytes that the tree never saw share column 0.
     """
-    length, context, gram, seen, chance = (tree[name].to_numpy() for name in ("length", "context", "gram", "seen", "chance"))
-    known = np.unique(gram[length == 0])
+    length, context, following, log, unseen = (tree[name].to_numpy() for name in ("length", "context", "following", "log", "unseen"))
+    known = np.unique(following[length == 0])
     column = np.zeros(256, np.int64)
     column[known] = np.arange(1, len(known) + 1)
     levels = []
@@ -188,15 +188,15 @@ def tree_arrays(tree: pa.Table, prior: float = 5.0) -> tuple[np.ndarray, np.ndar
         levels.append((here, *np.unique(context[here].view(np.uint64), return_index=True, return_inverse=True)))
     nodes = 1 + sum(len(contexts) for _, contexts, _, _ in levels)
     links, logs = np.zeros((nodes, len(known) + 1), np.int32), np.zeros((nodes, len(known) + 1), np.float32)
-    logs[0] = np.log10(prior / 256 / (seen[length == 0].max(initial=0) + prior))
-    logs[0, column[gram[length == 0]]] = np.log10(chance[length == 0])
+    logs[0] = unseen[length == 0].min(initial=0) - np.log10(256)
+    logs[0, column[following[length == 0]]] = log[length == 0]
     shorter, start, end = np.zeros(1, np.uint64), 0, 1
-    for level, (here, contexts, example, at) in enumerate(levels, 1):
+    for here, contexts, example, at in levels:
         parent = found(contexts >> np.uint64(8), shorter)[0] + start
         links[parent, column[(contexts & np.uint64(0xFF)).astype(np.int64)]] = np.arange(len(contexts)) + end
-        unseen = np.log10(prior / (seen[here][example] + prior)).astype(np.float32)
-        logs[end : end + len(contexts)] = logs[parent] + unseen[:, None]
-        logs[at + end, column[(gram[here].view(np.uint64) >> np.uint64(8 * level)).astype(np.int64)]] = np.log10(chance[here])
+        logs[end : end + len(contexts)] = logs[parent]
+        logs[end : end + len(contexts)] += unseen[here][example][:, None]
+        logs[at + end, column[following[here]]] = log[here]
         shorter, start, end = contexts, end, end + len(contexts)
     return links, logs, column
 
@@ -226,10 +226,20 @@ def tree_blocks(tree: DataFrame) -> int:
     return -(-nodes * (tree.where("length = 0").count() + 1) // TREE_CELLS)
 
 
-def tree_block(tree: DataFrame, block: int, blocks: int) -> pa.Table:
-    """One part of the tree, with all contexts of fewer than two bytes."""
+def tree_block(tree: DataFrame, block: int, blocks: int, prior: float = 5.0) -> pa.Table:
+    """One part of the tree, with all contexts of fewer than two bytes.
+
+    Its columns are narrow, for the sake of the driver: a context's ``length``, the byte ``following`` it with
+    the ``log`` of its chance, and what a byte that never followed it adds to its log by the shorter context.
+    """
     nearest = F.expr("shiftrightunsigned(context, 8 * (length - 2))")
-    return tree.where((F.col("length") < 2) | (F.pmod(nearest, F.lit(blocks)) == block)).toArrow()
+    return tree.where((F.col("length") < 2) | (F.pmod(nearest, F.lit(blocks)) == block)).select(
+        F.col("length").cast("byte"),
+        "context",
+        F.expr("shiftrightunsigned(gram, 8 * length) & 255").cast("short").alias("following"),
+        F.log10("chance").cast("float").alias("log"),
+        F.log10(prior / (F.col("seen") + prior)).cast("float").alias("unseen"),
+    ).toArrow()
 
 
 def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
