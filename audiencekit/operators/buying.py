@@ -44,6 +44,33 @@ def campaign_revenue(messages: DataFrame, orders: DataFrame, days: int = 7) -> D
     )
 
 
+def campaign_lift(messages: DataFrame, orders: DataFrame, days: int = 7) -> DataFrame:
+    """Per campaign: how much more often recipients bought whom it ``reached`` than those whose message ``failed``.
+
+    A recipient counts once, and is a buyer with a completed order in the ``days`` days from their first message
+    on: the last order before the end of that time tells, however many they have. ``margin`` is half the 95
+    percent interval of ``lift``; both are NULL where a campaign reached nobody or never failed.
+    """
+    recipients = messages.groupBy("campaign_id", "customer_id").agg(
+        F.bool_or(reached_at().isNotNull()).alias("reached"),
+        F.bool_or(F.col("status") == "failed").alias("failed"),
+        F.min("created_at").alias("since"),
+    )
+    until = F.col("since") + F.make_dt_interval(F.lit(days)) - F.expr("INTERVAL '0.000001' SECOND")
+    bought = completed(orders).select("customer_id", F.struct(F.col("ordered_at").alias("at")).alias("state"))
+    latest = with_latest(recipients.withColumn("at", until), bought, "customer_id")
+    buyer, failed = F.coalesce(F.col("state.at") >= F.col("since"), F.lit(False)), F.col("failed") & ~F.col("reached")
+    counts = latest.groupBy("campaign_id").agg(
+        F.count_if("reached").alias("reached"),
+        F.count_if(F.col("reached") & buyer).alias("reached_buyers"),
+        F.count_if(failed).alias("failed"),
+        F.count_if(failed & buyer).alias("failed_buyers"),
+    )
+    p, q = F.try_divide("reached_buyers", "reached"), F.try_divide("failed_buyers", "failed")
+    spread = F.try_divide(p * (1 - p), F.col("reached")) + F.try_divide(q * (1 - q), F.col("failed"))
+    return counts.withColumns({"lift": p - q, "margin": 1.96 * F.sqrt(spread)})
+
+
 def scores(buyers: DataFrame, measure: str, levels: int = 5) -> Column:
     """The score of each buyer's ``measure``: 1 + floor(levels * buyers with a lower one / all buyers).
 

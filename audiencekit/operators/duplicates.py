@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencekit.operators.components import connected_components
+from audiencekit.operators.imports import VALUE_COLUMNS
 from audiencekit.session import stored
 
 
@@ -70,3 +71,28 @@ def duplicate_groups(grouped: DataFrame) -> DataFrame:
     )
     contact = F.coalesce(F.get("phones", F.lit(0)), F.get("emails", F.lit(0)))
     return groups.where("profiles >= 2").select("group", contact.alias("contact"), "phones", "emails", "profiles", "known_ids")
+
+
+def merged_profiles(members: DataFrame) -> DataFrame:
+    """One customer for each ``contact``: ``kept_id``, whether it ``known``, profile columns and ``created_at``.
+
+    ``members`` are profiles with the ``contact`` of their group, ``known`` and ``written``. Each value is the one
+    written last that is not NULL, and the tags are those of all members. The oldest known member is kept, or
+    the oldest of all where none was known.
+    """
+    last = lambda name: F.max_by(name, F.when(F.col(name).isNotNull(), F.col("written"))).alias(name)
+    oldest = F.struct(~F.col("known"), "created_at", "id")
+    merged = members.groupBy("contact").agg(
+        F.min_by("id", oldest).alias("kept_id"),
+        F.bool_or("known").alias("known"),
+        *[last(name) for name in VALUE_COLUMNS if name != "tags"],
+        F.min("created_at").alias("created_at"),
+    )
+    tags = members.select("contact", F.explode("tags").alias("tag")).groupBy("contact").agg(F.sort_array(F.collect_set("tag")).alias("tags"))
+    return merged.join(tags, "contact", "left").withColumn("tags", F.coalesce("tags", F.array().cast("array<string>")))
+
+
+def moved_to_kept(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """``rows`` of customers, such as orders, with those of each ``dropped_id`` given to its ``kept_id``."""
+    moved = rows.join(kept, rows["customer_id"] == kept["dropped_id"], "left")
+    return moved.withColumn("customer_id", F.coalesce("kept_id", "customer_id")).select(*rows.columns)

@@ -54,14 +54,23 @@ def _apply_order(validated: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def written(imported: Column, at: str, key: str, row: Column | str) -> Column:
+    """``written``, which sorts profiles by when they were last written: untouched ones first, then by import row."""
+    fields = {"imported": imported, "at": F.col(at), "key": F.col(key), "row": F.col(row) if isinstance(row, str) else row}
+    fields["row"] = fields["row"].cast("long")
+    return F.struct(*[value.alias(name) for name, value in fields.items()]).alias("written")
+
+
 def merge_rows(customers: DataFrame, validated: DataFrame, files: DataFrame, as_of) -> DataFrame:
     """Each touched customer with action 'update' or 'insert' and its final values, plus
-    created_at (kept for updates, ``as_of`` for inserts).
+    created_at (kept for updates, ``as_of`` for inserts) and ``written``, its last row's place.
 
     A row without email is a new customer, unless an earlier run has imported that row."""
     rows = _apply_order(validated, files)
     values = F.struct(*[F.col(c) for c in OVERWRITTEN])
-    by_email = rows.where(F.col("email").isNotNull()).groupBy("email").agg(F.max_by(values, "_order").alias("v"))
+    by_email = rows.where(F.col("email").isNotNull()).groupBy("email").agg(
+        F.max_by(values, "_order").alias("v"), F.max("_order").alias("_order")
+    )
     existing = customers.where(F.col("email").isNotNull()).select("email", "id", "created_at")
     emailed = by_email.join(existing, "email", "left").select(
         F.coalesce("id", row_id(F.lit("email"), "email")).alias("id"),
@@ -70,6 +79,7 @@ def merge_rows(customers: DataFrame, validated: DataFrame, files: DataFrame, as_
         "email",
         *[F.col(f"v.{c}").alias(c) for c in OVERWRITTEN[1:]],
         F.coalesce("created_at", as_of_literal(as_of)).alias("created_at"),
+        written(F.lit(True), "_order.uploaded_at", "_order.file_id", "_order.row_no"),
     )
     anonymous = rows.where(F.col("email").isNull()).select(
         row_id(F.lit("row"), "file_id", "row_no").alias("id"),
@@ -78,6 +88,7 @@ def merge_rows(customers: DataFrame, validated: DataFrame, files: DataFrame, as_
         "email",
         *OVERWRITTEN[1:],
         as_of_literal(as_of).alias("created_at"),
+        written(F.lit(True), "_order.uploaded_at", "_order.file_id", "_order.row_no"),
     )
     return emailed.unionByName(anonymous.join(customers.select("id"), "id", "left_anti"))
 
@@ -86,13 +97,46 @@ def customer_upsert(customers: DataFrame, validated: DataFrame, files: DataFrame
     return merge_rows(customers, validated, files, as_of).select("id", "action", *VALUE_COLUMNS)
 
 
-def merged_customers(customers: DataFrame, validated: DataFrame, files: DataFrame, as_of) -> DataFrame:
-    """The customers table after the import: untouched rows as they were, updated rows with
-    their new values, and inserted rows."""
+def written_customers(customers: DataFrame, validated: DataFrame, files: DataFrame, as_of) -> DataFrame:
+    """The customers table after the import, with ``written``: untouched rows as they were, updated rows
+    with their new values, and inserted rows."""
     touched = merge_rows(customers, validated, files, as_of)
     columns = ["id", *VALUE_COLUMNS, "created_at"]
     untouched = customers.join(touched.where(F.col("action") == "update").select("id"), "id", "left_anti")
-    return untouched.select(*columns).unionByName(touched.select(*columns))
+    untouched = untouched.select(*columns, written(F.lit(False), "created_at", "id", F.lit(0)))
+    return untouched.unionByName(touched.select(*columns, "written"))
+
+
+def merged_customers(customers: DataFrame, validated: DataFrame, files: DataFrame, as_of) -> DataFrame:
+    """The customers table after the import."""
+    return written_customers(customers, validated, files, as_of).drop("written")
+
+
+def profile_history(customers: DataFrame, validated: DataFrame, files: DataFrame) -> DataFrame:
+    """Every version of each profile with an email: the stored one, and one for each file that changed it.
+
+    A file counts as its last row for an email leaves the profile, so an email has at most one state for each
+    file. ``changed`` names the columns that differ from the version before, NULL and an empty list being
+    different. The stored version has no ``file_id`` and no ``valid_from``; the newest has no ``valid_to``.
+    """
+    rows = _apply_order(validated, files).where(F.col("email").isNotNull())
+    values = F.struct(*[F.col(c) for c in OVERWRITTEN]).alias("v")
+    by_file = rows.groupBy("email", "file_id", "uploaded_at").agg(F.max_by(values, "row_no").alias("v"))
+    states = customers.where(F.col("email").isNotNull()).select("email", values).unionByName(by_file, allowMissingColumns=True)
+    in_order = Window.partitionBy("email").orderBy(F.col("file_id").isNotNull(), "uploaded_at", "file_id")
+    before = F.lag("v").over(in_order)
+    differs = [F.when(~F.col(f"v.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in sorted(OVERWRITTEN)]
+    changed = F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
+    versions = states.withColumn("before", before).withColumn("changed", changed).where("before IS NULL OR size(changed) > 0")
+    return versions.select(
+        "email",
+        F.row_number().over(in_order).alias("version"),
+        *[F.col(f"v.{c}").alias(c) for c in OVERWRITTEN],
+        "file_id",
+        F.col("uploaded_at").alias("valid_from"),
+        F.lead("uploaded_at").over(in_order).alias("valid_to"),
+        "changed",
+    )
 
 
 def import_report(validated: DataFrame, files: DataFrame, first: int = 10) -> DataFrame:

@@ -9,11 +9,13 @@ customers and orders are scanned once per chunk rather than once per segment.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from audiencekit.functions.scalars import as_of_literal
 from audiencekit.operators import rules as R
 from audiencekit.operators import stats
 from audiencekit.session import cut_lineage
@@ -74,10 +76,13 @@ def iter_rule_chunks(segments: DataFrame, chunk: int = SEGMENT_CHUNK) -> Iterato
         yield batch
 
 
+def matching_segments(chunk: list[tuple[str, R.RuleSet]], as_of) -> Column:
+    """Ids of the segments in ``chunk`` whose rules a customer with metrics matches."""
+    return F.array_compact(F.array(*[F.when(R.rules_column(rs, as_of), F.lit(seg_id)) for seg_id, rs in chunk]))
+
+
 def _membership_chunk(base: DataFrame, chunk: list[tuple[str, R.RuleSet]], as_of, keep: list[str]) -> DataFrame:
-    tests: list[Column] = [F.when(R.rules_column(rs, as_of), F.lit(seg_id)) for seg_id, rs in chunk]
-    matched = F.array_compact(F.array(*tests))
-    return base.select(*keep, F.explode(matched).alias("segment_id"))
+    return base.select(*keep, F.explode(matching_segments(chunk, as_of)).alias("segment_id"))
 
 
 def segment_membership(
@@ -108,6 +113,34 @@ def segment_membership(
     return out.select("segment_id", *cols)
 
 
+def segment_changes(
+    segments: DataFrame, customers: DataFrame, raw_orders: DataFrame, as_of: dt.datetime, earlier: dt.datetime, chunk: int = SEGMENT_CHUNK
+) -> DataFrame:
+    """(segment_id, customer_id, change) for customers who ``entered`` or ``left`` a segment since ``earlier``.
+
+    The earlier members are those by the customers and orders of that time; profiles have no history and
+    count as they are now. A customer's segments at both times are compared in one row, so that only
+    customers are shuffled, never the far more numerous members.
+    """
+    now = stats.with_segment_metrics(customers, raw_orders)
+    then = as_of_literal(earlier)
+    known = stats.with_segment_metrics(customers.where(F.col("created_at") < then), raw_orders.where(F.col("ordered_at") < then))
+    none = F.array().cast("array<string>")
+
+    def marked(ids: Column, change: str) -> Column:
+        return F.transform(ids, lambda segment: F.struct(segment.alias("segment_id"), F.lit(change).alias("change")))
+
+    out = segments.sparkSession.createDataFrame([], "segment_id string, customer_id string, change string")
+    for definitions in iter_rule_chunks(segments, chunk):
+        after = now.select("id", matching_segments(definitions, as_of).alias("after"))
+        both = after.join(known.select("id", matching_segments(definitions, earlier).alias("before")), "id", "left")
+        before = F.coalesce("before", none)
+        changes = [marked(F.array_except("after", before), "entered"), marked(F.array_except(before, "after"), "left")]
+        rows = both.select(F.col("id").alias("customer_id"), F.explode(F.concat(*changes)).alias("c"))
+        out = out.unionByName(rows.select("c.segment_id", "customer_id", "c.change"))
+    return out
+
+
 def segment_counts(segments: DataFrame, customers: DataFrame, raw_orders: DataFrame, as_of, chunk: int = SEGMENT_CHUNK) -> DataFrame:
     """(segment_id, customer_count) for every valid segment, zeros kept.
 

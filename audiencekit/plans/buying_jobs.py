@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from audiencekit.operators import buying as B
 from audiencekit.operators import propensity as P
+from audiencekit.operators.discovery import discovered_groups
 from audiencekit.sources.tables import Tables
 
 
@@ -15,6 +17,22 @@ def campaign_revenue(spark: SparkSession, location: str, days: int = 7) -> DataF
     return B.campaign_revenue(t.communications, t.orders, days)
 
 
+def campaign_lift(spark: SparkSession, location: str, days: int = 7) -> DataFrame:
+    """How many more recipients bought because of each campaign, against those whose message failed."""
+    t = Tables(spark, location)
+    return B.campaign_lift(t.communications, t.shop_orders, days)
+
+
+def segment_discovery(spark: SparkSession, location: str, as_of: str = "2027-01-01T00:00:00Z", output: str | None = None) -> DataFrame:
+    """Five groups of buyers who behave alike; with ``output`` it writes ``buyer_groups``, each group's size and means."""
+    t = Tables(spark, location)
+    buyers = discovered_groups(t.customers, t.orders, as_of)
+    if output:
+        means = [F.avg(name).alias(f"mean_{name}") for name in ("recency_days", "orders", "spend")]
+        buyers.groupBy("cluster").agg(F.count("*").alias("customers"), *means).write.mode("errorifexists").parquet(f"{output}/buyer_groups.parquet")
+    return buyers
+
+
 def rfm_scores(spark: SparkSession, location: str) -> DataFrame:
     """Recency, frequency and spend of every buyer, scored from 1 to 5 against all other buyers."""
     t = Tables(spark, location)

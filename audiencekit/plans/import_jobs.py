@@ -86,3 +86,43 @@ def duplicate_profiles(spark: SparkSession, location: str, as_of: str = AS_OF, o
         members = grouped.join(groups.select("group", "contact"), "group").select("id", "contact")
         members.write.mode("errorifexists").parquet(f"{output}/profile_groups.parquet")
     return groups.drop("group")
+
+
+def profile_merge(spark: SparkSession, location: str, as_of: str = AS_OF, output: str | None = None) -> DataFrame:
+    """Each group of duplicate profiles as one customer, with how many orders and messages it brings along.
+
+    Runs after the import of every uploaded file. ``kept_id`` is NULL where no member was known before. With
+    ``output`` it writes ``customers`` with one row for each group, ``shop_orders`` and ``communications`` with
+    those of dropped profiles moved to the kept one, and ``merged_ids``, the kept id for each dropped one.
+    """
+    t = Tables(spark, location)
+    validated = I.import_validate(parsed_records(spark, location))
+    known = t.customers.select("id", F.lit(True).alias("known"))
+    profiles = I.written_customers(t.customers, validated, t.import_files, as_of).join(known, "id", "left").fillna(False, "known")
+    profiles = stored(profiles, "written-profiles")
+    grouped = stored(D.grouped_profiles(profiles.select("id", "email", "phone", "known")), "grouped-profiles")
+    contacts = grouped.join(D.duplicate_groups(grouped).select("group", "contact"), "group").select("id", "contact")
+    members = stored(profiles.join(contacts, "id"), "grouped-members")
+    merged = stored(D.merged_profiles(members), "merged-profiles")
+    owned = t.orders.groupBy(F.col("customer_id").alias("id")).agg(F.count("*").alias("orders"), F.lit(0).cast("long").alias("messages"))
+    sent = t.communications.groupBy(F.col("customer_id").alias("id")).agg(F.lit(0).cast("long").alias("orders"), F.count("*").alias("messages"))
+    totals = owned.unionByName(sent).join(members.select("id", "contact"), "id")
+    totals = totals.groupBy("contact").agg(F.sum("orders").alias("orders"), F.sum("messages").alias("messages"))
+    if output:
+        kept = members.select("id", "contact").join(merged.select("contact", "kept_id"), "contact").where("id <> kept_id")
+        kept = stored(kept.select(F.col("id").alias("dropped_id"), "kept_id"), "merged-ids")
+        customers = profiles.join(members.select("id"), "id", "left_anti").select(*t.customers.columns)
+        customers = customers.unionByName(merged.withColumnRenamed("kept_id", "id").select(*t.customers.columns))
+        customers.write.mode("errorifexists").parquet(f"{output}/customers.parquet")
+        for name in ("shop_orders", "communications"):
+            D.moved_to_kept(getattr(t, name), kept).write.mode("errorifexists").parquet(f"{output}/{name}.parquet")
+        kept.write.mode("errorifexists").parquet(f"{output}/merged_ids.parquet")
+    return merged.join(totals, "contact", "left").fillna(0, ["orders", "messages"]).select(
+        "contact", F.when(F.col("known"), F.col("kept_id")).alias("kept_id"), *I.VALUE_COLUMNS, "orders", "messages"
+    )
+
+
+def profile_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of each customer profile, and which uploaded file changed what."""
+    t = Tables(spark, location)
+    return I.profile_history(t.customers, I.import_validate(parsed_records(spark, location)), t.import_files)

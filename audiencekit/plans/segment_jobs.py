@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,6 +122,13 @@ def segment_drift(spark: SparkSession, location: str, as_of: str = AS_OF) -> Dat
     )
 
 
+def segment_changes(spark: SparkSession, location: str, as_of: str = AS_OF, days: int = 7) -> DataFrame:
+    """Who entered or left each valid saved segment in the ``days`` days before ``as_of``."""
+    t = Tables(spark, location)
+    now = dt.datetime.fromisoformat(as_of)
+    return seg.segment_changes(t.segments, t.customers, t.shop_orders, now, now - dt.timedelta(days=days))
+
+
 def segment_rule_check(spark: SparkSession, location: str) -> DataFrame:
     """Validity and reason for every saved segment's rules."""
     return R.rule_check(Tables(spark, location).segments)

@@ -5,11 +5,13 @@ import os
 import random
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from audiencekit.operators import buying
 from audiencekit.operators.as_of import with_latest
+from audiencekit.operators.discovery import discovered_groups
 from audiencekit.operators.propensity import purchase_propensity
 from audiencekit.plans import buying_jobs
 
@@ -120,3 +122,63 @@ def test_purchase_chances_rank_buyers_and_know_nothing_of_later_orders(spark, sf
 def test_purchase_chances_without_history(spark, customers):
     found = purchase_propensity(customers, spark.createDataFrame([], ORDERS), "2026-10-03T00:00:00Z")
     assert {row.customer_id for row in found.where("score BETWEEN 0 AND 1").collect()} == set("abcd")
+
+
+def test_lift_compares_reached_and_failed_recipients(spark):
+    rng = random.Random(8)
+    start = at("2026-03-01")
+    moment = lambda: start + dt.timedelta(hours=12 * rng.randrange(60))
+    messages = []
+    for i in range(900):
+        status = rng.choice(["queued", "failed", "failed", "delivered"])
+        messages.append((f"m{i}", rng.choice("pqr"), f"c{rng.randrange(200)}", status, moment(), moment() if status == "delivered" else None))
+    messages += [("x1", "all reached", "c1", "delivered", start, start), ("x2", "nobody", "c2", "queued", start, None)]
+    orders = [(f"o{i}", f"c{rng.randrange(150)}", Decimal(1), rng.choice(["completed", "returned"]), moment()) for i in range(300)]
+    expected = {}
+    for campaign in {m[1] for m in messages}:
+        counts = [0, 0, 0, 0]
+        for customer in {m[2] for m in messages if m[1] == campaign}:
+            own = [m for m in messages if m[1:3] == (campaign, customer)]
+            since = min(m[4] for m in own)
+            kind = 0 if any(m[5] for m in own) else 2 if any(m[3] == "failed" for m in own) else None
+            if kind is not None:
+                counts[kind] += 1
+                counts[kind + 1] += any(o[1] == customer and o[3] == "completed" and since <= o[4] < since + dt.timedelta(days=7) for o in orders)
+        expected[campaign] = tuple(counts)
+    frame = spark.createDataFrame(messages, "id string, campaign_id string, customer_id string, status string, created_at timestamp, delivered_at timestamp")
+    frame = frame.withColumns({name: F.lit(None).cast("timestamp") for name in ("opened_at", "clicked_at")})
+    found = buying.campaign_lift(frame, spark.createDataFrame(orders, ORDERS)).collect()
+    assert {row.campaign_id: tuple(row)[1:5] for row in found} == expected
+    for row in found:
+        if row.reached and row.failed:
+            p, q = row.reached_buyers / row.reached, row.failed_buyers / row.failed
+            assert row.lift == pytest.approx(p - q)
+            assert row.margin == pytest.approx(1.96 * (p * (1 - p) / row.reached + q * (1 - q) / row.failed) ** 0.5)
+        else:
+            assert row.lift is None and row.margin is None
+
+
+def test_discovered_groups_are_tight(spark, sf001, tmp_path):
+    found = buying_jobs.segment_discovery(spark, sf001, output=str(tmp_path)).toPandas()
+    raw = np.stack([found.recency_days, np.log(found.orders), np.log1p(found.spend.astype(float))], axis=1)
+    points = (raw - raw.mean(0)) / raw.std(0)
+    distances = lambda centres: ((points[:, None] - centres) ** 2).sum(2)
+    own = found.cluster.to_numpy() - 1
+    away = distances(np.stack([points[own == k].mean(0) for k in range(5)]))
+    assert (away.argmin(1) != own).mean() <= 0.01
+    sums = []
+    for seed in range(10):
+        centres = points[np.random.default_rng(seed).choice(len(points), 5, replace=False)]
+        for _ in range(300):
+            nearest = distances(centres).argmin(1)
+            centres = np.stack([points[nearest == k].mean(0) if (nearest == k).any() else centres[k] for k in range(5)])
+        sums.append(distances(centres).min(1).sum())
+    assert away[np.arange(len(own)), own].sum() <= 1.1 * min(sums)
+    assert spark.read.parquet(f"{tmp_path}/buyer_groups.parquet").agg(F.sum("customers")).first()[0] == len(found)
+
+
+def test_groups_of_few_buyers(spark, customers):
+    orders = [order(1, "a", "2026-01-01", 0), order(2, "b", "2026-01-01", 0), order(3, "c", "2026-02-01", 0)]
+    grouped = discovered_groups(customers, spark.createDataFrame(orders, ORDERS), "2027-01-01T00:00:00Z")
+    assert {row.customer_id for row in grouped.where("cluster BETWEEN 1 AND 5").collect()} == set("abc")
+    assert discovered_groups(customers, spark.createDataFrame([], ORDERS), "2027-01-01T00:00:00Z").count() == 0
