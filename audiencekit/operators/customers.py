@@ -123,7 +123,8 @@ def customer_360(customers: DataFrame, orders: DataFrame, messages: DataFrame, c
     """Every customer with all orders (newest first) and the ``n`` newest messages.
 
     Both lists are built by sorting per-customer structs whose first field is the position,
-    so the array order is the defined order.
+    so the array order is the defined order. One row holds a customer's whole history, about 100 bytes an
+    order, so that it suits up to some millions of orders; :func:`customer_orders` has a row for each.
     """
     hist = customer_orders(customers, orders).groupBy("customer_id").agg(
         F.sort_array(F.collect_list(F.struct("position", F.col("order_id").alias("id"), "amount", "status", "ordered_at"))).alias("o")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from audiencekit.operators import campaigns as C
 from audiencekit.operators import latency
-from audiencekit.sources.tables import Tables
+from audiencekit.sources.tables import Tables, having
 
 AS_OF = "2027-01-01T00:00:00Z"
 
@@ -95,10 +97,11 @@ def channel_mismatch(spark: SparkSession, location: str) -> DataFrame:
     return C.channel_mismatch(t.communications, t.customers)
 
 
-def campaign_report(spark: SparkSession, location: str) -> DataFrame:
-    """Per campaign: funnel, rates and the 50 newest logged events."""
+def campaign_report(spark: SparkSession, location: str, ids: Sequence[str] | None = None) -> DataFrame:
+    """Per campaign, or for those with the given ids: funnel, rates and the 50 newest logged events."""
     t = Tables(spark, location)
-    return C.campaign_report(t.campaigns, t.communications, t.communication_events)
+    messages = having(t.communications, "campaign_id", ids)
+    return C.campaign_report(having(t.campaigns, "id", ids), messages, t.communication_events)
 
 
 def dashboard_overview(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:

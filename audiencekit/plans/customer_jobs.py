@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from audiencekit.operators import customers as CU
 from audiencekit.operators import segments as seg
 from audiencekit.operators import stats
-from audiencekit.sources.tables import Tables
+from audiencekit.sources import tables
+from audiencekit.sources.tables import Tables, having
 
 AS_OF = "2027-01-01T00:00:00Z"
 
@@ -62,10 +65,12 @@ def customer_messages(spark: SparkSession, location: str, n: int = 20) -> DataFr
     return CU.customer_messages(t.communications, t.campaigns, n)
 
 
-def customer_360(spark: SparkSession, location: str) -> DataFrame:
-    """Profile, complete order history and newest messages of every customer."""
+def customer_360(spark: SparkSession, location: str, ids: Sequence[str] | None = None) -> DataFrame:
+    """Profile, complete order history and newest messages of every customer, or of those with the given ids."""
     t = Tables(spark, location)
-    return CU.customer_360(t.customers, t.orders, t.communications, t.campaigns)
+    orders = tables.orders_scan(having(t.shop_orders, "customer_id", ids))
+    messages = having(t.communications, "customer_id", ids)
+    return CU.customer_360(having(t.customers, "id", ids), orders, messages, t.campaigns)
 
 
 def audience_contacts(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:

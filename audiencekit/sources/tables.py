@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,3 +61,13 @@ def values_frame(spark: SparkSession, column: str, values) -> DataFrame:
     if not literals:
         return spark.range(0).select(F.lit(None).cast("string").alias(column))
     return spark.range(1).select(F.explode(F.array(*literals)).alias(column))
+
+
+def having(df: DataFrame, column: str, ids: Sequence[str] | None) -> DataFrame:
+    """The rows whose ``column`` is one of ``ids``, a filter that reaches the scan; all rows if it is None."""
+    return df if ids is None else df.where(F.col(column).isin(list(ids)))
+
+
+def rows_by_id(spark: SparkSession, location: str, table: str, ids: Sequence[str]) -> DataFrame:
+    """The rows of a table (customers, segments, campaigns and so on) with the given ids; unknown ids have none."""
+    return having(read_table(spark, location, table), "id", ids)
