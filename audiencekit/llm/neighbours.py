@@ -126,15 +126,15 @@ def nearest_neighbours(
     def routes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """One row per query, left centroid and block of its entries, with the right centroids to visit."""
         for batch in batches:
-            for query, vector in zip(batch["entry"], batch["embedding"]):
+            for query, vector, asked in zip(batch["entry"], batch["embedding"], batch["asked"]):
                 visits: dict[int, list[int]] = {}
                 for a, b in cells_in_order(left @ vector[:half], right @ vector[half:], sizes, enough):
                     visits.setdefault(a, []).append(b)
-                rows = [(query, vector, a, part, cells) for a, cells in visits.items() for part in range(blocks[a])]
-                yield pd.DataFrame(rows, columns=["query", "vector", "left_cell", "part", "visits"])
+                rows = [(query, vector, asked, a, part, cells) for a, cells in visits.items() for part in range(blocks[a])]
+                yield pd.DataFrame(rows, columns=["query", "vector", "asked", "left_cell", "part", "visits"])
 
     def ranked(key: tuple, queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        """The best entries of one block for each query routed to it."""
+        """The best entries of one block for each query of one block that is routed to it."""
         out = []
         if len(queries) and len(rows):
             x, cells, ids = np.stack(rows["embedding"].to_numpy()), rows["right_cell"].to_numpy(), rows["entry"].to_numpy()
@@ -148,13 +148,18 @@ def nearest_neighbours(
     member = is_query(F.col("vec_id"))
     asking = usable.where(member).select("vec_id", "embedding").join(entries.select("embedding", "entry"), "embedding")
     asking = stored(asking.select("vec_id", "entry").distinct(), "queries")
-    queries = indexed.join(asking.select("entry").distinct(), "entry", "left_semi").select("entry", "embedding")
+    query_blocks = max(1, -(-asking.count() // block))
+    queries = indexed.join(asking.select("entry").distinct(), "entry", "left_semi").select(
+        "entry", "embedding", F.pmod(F.xxhash64("entry"), F.lit(query_blocks)).cast("int").alias("asked")
+    )
     routed = queries.mapInPandas(
-        routes, "query long, vector array<double>, left_cell int, part int, visits array<int>"
+        routes, "query long, vector array<double>, asked int, left_cell int, part int, visits array<int>"
     )
     parts = F.element_at(F.lit([int(b) for b in np.maximum(blocks, 1)]), F.col("left_cell") + 1)
     blocked = indexed.withColumn("part", F.pmod(F.xxhash64("entry"), parts).cast("int"))
-    found = routed.groupBy("left_cell", "part").cogroup(blocked.groupBy("left_cell", "part")).applyInPandas(
+    blocked = blocked.withColumn("asked", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+    keys = ["left_cell", "part", "asked"]
+    found = routed.groupBy(*keys).cogroup(blocked.groupBy(*keys)).applyInPandas(
         ranked, "query long, entry long, score double"
     )
     best = Window.partitionBy("query").orderBy(F.desc("score"), "entry")
