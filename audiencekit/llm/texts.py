@@ -43,14 +43,18 @@ def fold_of(column: Column, folds: int) -> Column:
 
 
 def drawn_by_hash(df: DataFrame, group: str, most: int, parts: int = 4) -> DataFrame:
-    """At most ``most`` rows of each group, by hash of ``text``, with their ``place`` in a part of the group.
+    """At most ``most`` distinct texts of each group, by hash of ``text``, with their ``place`` in a part of the group.
 
-    Each group is drawn in a few parts, so small that Spark drops the rest before the shuffle: a group
-    that holds most rows is never gathered in one task.
+    ``df`` has ``text`` and ``group`` only. A threshold on the hash, from the approximate number of a group's
+    distinct texts, first leaves about twice as many as are wanted. So what is shuffled, and what a task
+    gets, does not grow with the table. The numbers, one for each group, are broadcast.
     """
+    sizes = df.groupBy(group).agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+    drawn = F.pmod(F.xxhash64("text", F.lit(2)), F.lit(1 << 30)).cast("double") * F.col("texts") < float(2 * most << 30)
+    few = df.join(F.broadcast(sizes), group).where(drawn).select(df.columns).distinct()
     part = F.pmod(F.xxhash64("text"), F.lit(parts))
     order = Window.partitionBy(group, part).orderBy(F.xxhash64("text", F.lit(1)), "text")
-    return df.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most // parts)
+    return few.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most // parts)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from audiencekit.llm.texts import NON_LETTERS, Words, broadcast_if_small, counted, drawn_by_hash, fold_of, found, read_corpus, stored, word_runs
 from audiencekit.session import ship_package_code
 
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 32, 16
 HIDDEN = 8
 GRAM, GRAM_SLOTS = 4, 1 << 20
 INPUTS = 5

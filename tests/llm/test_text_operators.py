@@ -21,7 +21,7 @@ from audiencekit.llm.pieces import PieceTable, WordPieces, decode_pieces, encode
 from audiencekit.llm.secrets import find_secrets, mask_secrets, masked, secret_spans
 from audiencekit.llm.sharding import balanced_shards
 from audiencekit.llm.suffix_tree import score_texts
-from audiencekit.llm.texts import read_corpus
+from audiencekit.llm.texts import drawn_by_hash, read_corpus
 from audiencekit.llm.token_counts import apply_batch, token_totals
 from audiencekit.llm.toxicity import score_toxicity
 from audiencekit.operators.components import connected_components
@@ -264,12 +264,13 @@ def test_tree_scores_match_direct_counts_of_long_contexts(spark, monkeypatch, ce
         assert r.score == pytest.approx(sum(math.log10(chances(longest(text[i - 7 : i]))[text[i]]) for i in range(7, len(text))), rel=1e-5)
 
 
-def test_neighbours_match_brute_force_when_all_cells_are_visited(spark):
+@pytest.mark.parametrize("block", [4096, 2])
+def test_neighbours_match_brute_force_when_all_cells_are_visited(spark, block):
     draw = np.random.default_rng(5)
     vectors = [(i, [float(x) for x in v]) for i, v in enumerate(draw.standard_normal((60, 6)).round(2))]
     vectors += [(60 + i, vectors[0][1]) for i in range(30)] + [(200, None), (201, [0.0] * 6), (202, [float("nan")] * 6), (203, [1.0])]
     table = spark.createDataFrame([(*v, "r") for v in vectors], "vec_id long, embedding array<double>, entry string")
-    out = nearest_neighbours(table, lambda vec_id: vec_id % 20 == 0, k=5, centroids=4, visited=1.0).collect()
+    out = nearest_neighbours(table, lambda vec_id: vec_id % 20 == 0, k=5, centroids=4, visited=1.0, block=block).collect()
     usable = {i: np.array(v) for i, v in vectors[:90]}
     for query in range(0, 90, 20):
         order = sorted((i for i in usable if i != query), key=lambda i: (-(usable[i] * usable[query]).sum(), i))[:5]
@@ -277,6 +278,13 @@ def test_neighbours_match_brute_force_when_all_cells_are_visited(spark):
     assert {r.query_id for r in out} == {0, 20, 40, 60, 80}
 
 
+def test_samples_hold_distinct_texts_of_each_group(spark):
+    rows = [("copied", "a")] * 500 + [(f"text {i}", "a") for i in range(2000)] + [(f"text {i}", "b") for i in range(3)]
+    drawn = drawn_by_hash(spark.createDataFrame(rows, "text string, lang string"), "lang", 200).collect()
+    assert len({(r.text, r.lang) for r in drawn}) == len(drawn)
+    assert [sum(r.lang == lang for r in drawn) for lang in "ab"] == [200, 3]
+
+
 def test_languages_and_toxicity_are_learnt(spark, odd):
     # Made-up sentences; "zorkish" stands for an insult.
     draw = np.random.default_rng(8)
