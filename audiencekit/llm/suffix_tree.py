@@ -82,7 +82,7 @@ def merged_counts(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tu
     for key, n in chain(parts, [(None, None)]):
         if keys and (key is None or held + len(key) > HELD_COUNTS):
             values, n_values = np.concatenate(keys), np.concatenate(counts)
-            order = np.argsort(values)
+            order = np.argsort(values, kind="stable")  # fast on parts that are in order
             values = values[order]
             firsts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))[: len(values)]
             yield values[firsts], np.add.reduceat(n_values[order], firsts) if len(firsts) else n_values
@@ -173,10 +173,22 @@ def fit_tree(texts: DataFrame, min_count: int = 50, cost: float = 2.0, prior: fl
     return tree
 
 
+def nearest_three(links: np.ndarray) -> np.ndarray:
+    """The longest context within any three bytes, the nearest first; negative if no longer one can follow."""
+    width = links.shape[1]
+    ends = np.zeros((width, width, width), np.int32)
+    for first, one in enumerate(links[0]):
+        if one:
+            two = links[one][:, None]
+            three = np.where(two > 0, links[two[:, 0]], 0)
+            ends[first] = np.where(three > 0, three, -np.where(two > 0, two, one))
+    return ends.ravel()
+
+
 def tree_arrays(tree: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Links from each context to those with one byte more, log10 chances of all next bytes, and the column of each byte.
 
-    Bytes that the tree never saw share column 0.
+    Bytes that the tree never saw share column 0. The longest contexts have no links.
     """
     length, context, following, log, unseen = (tree[name].to_numpy() for name in ("length", "context", "following", "log", "unseen"))
     known = np.unique(following[length == 0])
@@ -187,7 +199,8 @@ def tree_arrays(tree: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         here = length == level
         levels.append((here, *np.unique(context[here].view(np.uint64), return_index=True, return_inverse=True)))
     nodes = 1 + sum(len(contexts) for _, contexts, _, _ in levels)
-    links, logs = np.zeros((nodes, len(known) + 1), np.int32), np.zeros((nodes, len(known) + 1), np.float32)
+    links = np.zeros((nodes - len(levels[-1][1]), len(known) + 1), np.int32)
+    logs = np.zeros((nodes, len(known) + 1), np.float32)
     logs[0] = unseen[length == 0].min(initial=0) - np.log10(256)
     logs[0, column[following[length == 0]]] = log[length == 0]
     shorter, start, end = np.zeros(1, np.uint64), 0, 1
@@ -201,13 +214,19 @@ def tree_arrays(tree: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return links, logs, column
 
 
-def byte_scores(padded: np.ndarray, at: np.ndarray, arrays: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
-    """log10 chance of the byte at each place, after its longest context in the tree."""
-    links, logs, column = arrays
+def byte_scores(padded: np.ndarray, at: np.ndarray, arrays: tuple[np.ndarray, ...]) -> np.ndarray:
+    """log10 chance of the byte at each place, after its longest context in the tree.
+
+    ``arrays`` are those of :func:`tree_arrays` and :func:`nearest_three`.
+    """
+    links, logs, column, nearest = arrays
     symbols, width, links = column[padded], links.shape[1], links.ravel()
-    node, active, place = np.zeros(len(at), np.int64), np.arange(len(at)), at
-    context = node
-    for back in range(1, DEPTH + 1):
+    three = (symbols[2:] * width + symbols[1:-1]) * width + symbols[:-2]
+    node = nearest.take(three.take(at - 3)).astype(np.int64)
+    active = np.flatnonzero(node > 0)
+    context, place = node[active], at[active]
+    node = np.abs(node)
+    for back in range(4, DEPTH + 1):
         context = links.take(context * width + symbols.take(place - back)).astype(np.int64)
         longer = np.flatnonzero(context)
         context, active, place = context[longer], active[longer], place[longer]
@@ -284,6 +303,7 @@ def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Everything but the counts of rarer words, which are passed on, and other parts of the tree."""
         known, logs = model.value
+        arrays = *first_part.value, nearest_three(first_part.value[0])
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
             for first, last in runs(offsets):
@@ -299,7 +319,7 @@ def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
                         *(batch[name].slice(first, last - first) for name in ("row", "text_hash", "doc_id", "is_training")),
                         pa.array(words.counts.astype(np.int64)),
                         pa.array(row_sums(value, words.firsts)),
-                        pa.array(tree_sums(part, starts, first_part.value, 0)),
+                        pa.array(tree_sums(part, starts, arrays, 0)),
                         pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[~there])),
                     ],
                     names=["row", "text_hash", "doc_id", "is_training", "n_words", "known_logs", "score", "rare"],
@@ -307,14 +327,15 @@ def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
 
     def other_part(block: int) -> DataFrame:
         """What another part of the tree adds to the score of each text."""
-        arrays = part_of_tree(block)
+        this_part = part_of_tree(block)
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            arrays = *this_part.value, nearest_three(this_part.value[0])
             for batch in batches:
                 data, offsets = text_bytes(batch["text"])
                 for first, last in runs(offsets):
                     part = lower_ascii(data[offsets[first] : offsets[last]])
-                    sums = tree_sums(part, offsets[first : last + 1] - offsets[first], arrays.value, block)
+                    sums = tree_sums(part, offsets[first : last + 1] - offsets[first], arrays, block)
                     columns = [batch["text_hash"].slice(first, last - first), pa.array(sums)]
                     yield pa.RecordBatch.from_arrays(columns, names=["text_hash", "more"])
 
