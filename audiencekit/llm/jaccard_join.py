@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiencekit.llm.texts import Words, broadcast_if_small, counted, found, mixed, read_corpus, stored, word_runs
-from audiencekit.operators.components import connected_components
+from audiencekit.operators.components import connected_components, stars
 from audiencekit.session import ship_package_code
 
 #: Shingles that one verification task holds, about 24 MB of hashes.
@@ -30,6 +30,8 @@ PIVOTS = 32
 SKETCH_BITS = 4096
 #: Shingles whose holders are counted together in a task, about 80 MB with their work space.
 COUNT_SHINGLES = 1_500_000
+#: Segment keys that a task combines before they are shuffled, about 15 MB with their work space.
+KEY_BLOCK = 200_000
 #: A shingle is common if one of so many documents holds it.
 COMMON_SHARE = 1000
 #: Common shingles that every task knows, 3 MB; the others only make more candidates.
@@ -37,10 +39,10 @@ COMMON_SHINGLES = 200_000
 
 
 def size_bands(largest: int) -> np.ndarray:
-    """Lower ends of the bands of set sizes, each half as large again as the one before."""
+    """Lower ends of the bands of set sizes, each about twice the one before."""
     ends = [1]
     while ends[-1] <= largest:
-        ends.append(ends[-1] * 3 // 2 + 1)
+        ends.append(ends[-1] * 2 + 1)
     return np.array(ends)
 
 
@@ -108,10 +110,11 @@ def segment_keys(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of each set's sketch segments, and where each set's keys begin.
 
-    A set also gets keys for each larger band in which a partner may be. Segments of common shingles alone are often equal in documents that share just a passage, so there
-    are some segments to spare, and each set leaves out as many: those whose rarest shingle is the most
-    common first, then those with the fewest shingles. No linked pair is lost: it agrees on more segments
-    than the spare ones, and leaves out the last of those in this order on neither side.
+    A set also gets keys for each larger band in which a partner may be. It has one key more than the
+    segments in which its largest partner there can differ, and leaves out the others: those whose rarest
+    shingle is the most common first, since they are often equal in documents that share just a passage,
+    then those with the fewest shingles. No linked pair is lost: it agrees on more segments than either
+    side leaves out, so both keep the last of those in this order. Equal sets need no keys.
     """
     at, known = found(values, common[0])
     holders = np.zeros(len(values), dtype=np.int64)
@@ -126,8 +129,10 @@ def segment_keys(
         takes = (sizes > 0) & (own + up <= widest)
         largest = bands[band + 1] - 1
         apart = 2 * largest * (100 - percent) // (100 + percent)
-        spare = np.where(apart > 0, apart // 4 + 1, 0)
-        segments = np.where(takes, apart + 1 + spare, 0)
+        partner = np.minimum(largest, sizes * 100 // percent)
+        differ = (sizes + partner) * (100 - percent) // (100 + percent)
+        takes &= differ > 0
+        segments = np.where(takes, apart + apart // 4 + 2, 0)
         begins = np.cumsum(segments) - segments
         row = np.repeat(np.arange(len(sizes)), np.where(takes, sizes, 0))
         chosen = np.repeat(takes, sizes)
@@ -145,7 +150,7 @@ def segment_keys(
         owner = np.repeat(np.arange(len(sizes)), segments)
         place = (np.arange(len(held)) - begins[owner] + (band[owner] << 40)).astype(np.uint64)
         telling = np.lexsort((place, np.bincount(slot, minlength=len(held)), -rarest, owner))
-        telling = telling[np.arange(len(held)) - begins[owner] >= spare[owner]]
+        telling = telling[np.arange(len(held)) - begins[owner] >= (segments - differ - 1)[owner]]
         keys.append(mixed(mixed(held) + place * np.uint64(0x9E3779B97F4A7C15))[telling])
         rows.append(owner[telling])
     order = np.argsort(np.concatenate(rows), kind="stable")
@@ -156,26 +161,64 @@ def _lists(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(values, pa.int64()))
 
 
-def sketches(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``set_id`` and the ``keys`` of its sketch."""
+def numbered_sets(documents: DataFrame, width: int) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles`` and ``set_id``."""
+    ship_package_code()
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, words in word_runs(batch["text"]):
+                values, firsts = shingle_sets(words, width)
+                columns = [pa.array(np.diff(firsts), pa.int64()), pa.array(set_ids(values, firsts))]
+                doc_ids = batch["doc_id"].slice(first, last - first)
+                yield pa.RecordBatch.from_arrays([doc_ids, *columns], names=["doc_id", "n_shingles", "set_id"])
+
+    return documents.mapInArrow(number, "doc_id long, n_shingles long, set_id long")
+
+
+def combined_keys(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer keys that connect the same owners: each key once, and one more key for each link found here."""
+    order = np.argsort(keys, kind="stable")
+    keys, owners = keys[order], owners[order]
+    fresh = np.ones(len(keys), dtype=bool)
+    fresh[1:] = keys[1:] != keys[:-1]
+    heads = owners[fresh][np.cumsum(fresh) - 1]
+    nodes, roots = stars(owners[owners != heads], heads[owners != heads])
+    links = mixed(mixed(nodes.view(np.uint64)) + roots.view(np.uint64)).view(np.int64)
+    return np.concatenate([keys[fresh], links, links]), np.concatenate([owners[fresh], nodes, roots])
+
+
+def candidate_links(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Edges (a, b) that connect all sets whose sketches agree on a segment.
+
+    The keys of all segments take more room than the texts. They are shuffled once and never stored.
+    Tasks combine the keys they make, so a segment that very many documents share is no bottleneck.
+    """
     ship_package_code()
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, width))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, rows = [], 0
+
+        def flush() -> pa.RecordBatch:
+            columns = combined_keys(*(np.concatenate(side) for side in zip(*block)))
+            return pa.RecordBatch.from_arrays([pa.array(side) for side in columns], names=["key", "set_id"])
+
         for batch in batches:
-            for first, last, words in word_runs(batch["text"]):
+            for _, _, words in word_runs(batch["text"]):
                 values, firsts = shingle_sets(words, width)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch["doc_id"].slice(first, last - first),
-                        pa.array(np.diff(firsts), pa.int64()),
-                        pa.array(set_ids(values, firsts)),
-                        _lists(*segment_keys(values, firsts, percent, common.value)),
-                    ],
-                    names=["doc_id", "n_shingles", "set_id", "keys"],
-                )
+                keys, begins = segment_keys(values, firsts, percent, common.value)
+                block.append((keys, np.repeat(set_ids(values, firsts), np.diff(begins))))
+                rows += len(keys)
+                if rows >= KEY_BLOCK:
+                    yield flush()
+                    block, rows = [], 0
+        if block:
+            yield flush()
 
-    return documents.mapInArrow(sketch, "doc_id long, n_shingles long, set_id long, keys array<long>")
+    keyed = documents.select("text").mapInArrow(sketch, "key long, set_id long")
+    least = F.min("set_id").over(Window.partitionBy("key"))
+    return keyed.select(F.col("set_id").alias("a"), least.alias("b")).where("a <> b")
 
 
 def link_sets(sets: list[np.ndarray], groups: np.ndarray, percent: int, asking: np.ndarray) -> list[tuple[int, int]]:
@@ -224,20 +267,34 @@ def _compare(percent: int):
     return compare
 
 
-def verified_links(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def verified_links(clusters: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) that connect whatever is linked among the members of each cluster.
 
-    ``clusters``, a stored table, has ``set_id``, ``cluster`` and ``n``, the size of the set; ``sets`` has
-    ``set_id`` and ``shingles``, which are shuffled once, to the task that compares them. Small clusters
+    ``clusters``, a stored table, has ``set_id``, ``cluster``, ``n``, the size of the set, and ``doc_id``, a
+    document with it. Shingles are shuffled once, to the task that compares them. Small clusters
     are packed together; one beyond the size of a block is cut into blocks that share a few pivots.
     After that, only sets outside the cluster's largest connected group still have to meet all of its
     blocks, since pairs inside that group can add nothing.
     """
-    columns = ["task", "cluster", "set_id", "known", "asking"]
+    places = ["task", "cluster", "set_id", "known", "asking"]
+    columns = ["doc_id", *places]
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = batch["set_id"].to_numpy()
+            for first, last, words in word_runs(batch["text"]):
+                values, firsts = shingle_sets(words, width)
+                placed = [batch[name].slice(first, last - first) for name in places]
+                lists = _lists(values.view(np.int64), firsts)
+                rows = pa.RecordBatch.from_arrays([*placed, lists], names=[*places, "shingles"])
+                # Rows that repeat a doc_id can have another text.
+                yield rows.filter(pa.array(set_ids(values, firsts) == wanted[first:last]))
 
     def compared(plan: DataFrame) -> DataFrame:
         placed = broadcast_if_small(stored(plan.select(columns), "plan"))
-        rows = sets.join(placed, "set_id")
+        rows = documents.join(placed, "doc_id").select(*places, "text").mapInArrow(
+            sets, "task long, cluster long, set_id long, known long, asking boolean, shingles array<long>"
+        )
         return stored(rows.groupBy("task").applyInPandas(_compare(percent), "a long, b long"), "links")
 
     weights = stored(clusters.groupBy("cluster").agg(F.sum("n").alias("weight")), "weights")
@@ -260,7 +317,7 @@ def verified_links(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFr
 
     roots = connected_components(links).select(F.col("node").alias("set_id"), "root")
     known = cut.drop("known", "asking").join(roots, "set_id", "left").withColumn("known", F.coalesce("root", "set_id"))
-    known = stored(known.select("cluster", "blocks", "block", "set_id", "n", "known"), "known")
+    known = stored(known.select("doc_id", "cluster", "blocks", "block", "set_id", "n", "known"), "known")
     most = known.groupBy("cluster", "known").count().groupBy("cluster").agg(F.max_by("known", "count").alias("main"))
     strays = known.join(most, "cluster").where("known <> main")
     chunks = strays.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("chunks"))
@@ -288,31 +345,13 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     ``doc_id`` that links reach, itself included. Shingles are compared by 64-bit hashes.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    all_sets = stored(sketches(texts, width, percent), "sketches")
-    keyed = all_sets.select("set_id", F.explode("keys").alias("key"))
-    shared = stored(
-        keyed.groupBy("key")
-        .agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.count("*").alias("holders"))
-        .where("a <> b"),
-        "shared",
-    )
-    crowded = broadcast_if_small(shared.where("holders > 2").select("key", "a"))
-    edges = shared.select("a", "b").unionByName(keyed.join(crowded, "key").select("a", F.col("set_id").alias("b")))
-    grown = connected_components(edges).select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
+    all_sets = stored(numbered_sets(texts, width), "sets")
+    grown = connected_components(candidate_links(texts, width, percent))
+    grown = grown.select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
     ids = all_sets.where("n_shingles > 0").groupBy("set_id")
     ids = stored(ids.agg(F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n")), "set-ids")
-    clusters = stored(ids.join(grown, "set_id"), "clusters")
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, words in word_runs(batch["text"]):
-                values, firsts = shingle_sets(words, width)
-                lists = _lists(values.view(np.int64), firsts)
-                yield pa.RecordBatch.from_arrays([pa.array(set_ids(values, firsts)), lists], names=["set_id", "shingles"])
-
-    wanted = broadcast_if_small(clusters.select(F.col("first_id").alias("doc_id")))
-    chosen = texts.join(wanted, "doc_id", "left_semi").select("text")
-    links = verified_links(clusters, chosen.mapInArrow(sets, "set_id long, shingles array<long>"), percent)
+    clusters = stored(ids.withColumnRenamed("first_id", "doc_id").join(grown, "set_id"), "clusters")
+    links = verified_links(clusters, texts, width, percent)
 
     roots = connected_components(links).select(F.col("node").alias("set_id"), "root")
     grouped = ids.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

@@ -7,6 +7,7 @@ import json
 import math
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -25,6 +26,7 @@ from audiencekit.llm.texts import drawn_by_hash, read_corpus
 from audiencekit.llm.token_counts import apply_batch, token_totals
 from audiencekit.llm.toxicity import score_toxicity
 from audiencekit.operators.components import connected_components
+from audiencekit.session import stored
 
 DOCS = "doc_id long, text string, row string, part int"
 #: Made-up odd texts: missing, empty, blank, repeated, other scripts, one very long word.
@@ -163,6 +165,29 @@ def test_less_similar_documents_are_linked_too(spark, percent):
     assert found == {2 * i + side: 2 * i + side * (not linked[i]) for i in range(12) for side in (0, 1)}
 
 
+def test_similar_documents_need_little_disk(spark, monkeypatch):
+    monkeypatch.setattr("audiencekit.llm.texts.BROADCAST_ROWS", 0)
+    texts = [" ".join(f"w{i - i % 2}x{k}" for k in range(400)) + " end" * (i % 2) for i in range(600)]
+    documents = spark.createDataFrame([(i, t, "r", 1) for i, t in enumerate(texts)], DOCS)
+    folder = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    size = lambda: sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+    before = size()
+    found = {r.doc_id: r.component_id for r in similar_documents(documents).collect()}
+    assert found == {i: i - i % 2 for i in range(600)}
+    assert size() - before < sum(map(len, texts)) / 8
+
+
+def test_stored_results_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    before = files()
+    assert stored(spark.range(1000).groupBy(F.hash("id").alias("key")).count(), "counts").count() == 1000
+    ends = time.time() + 20
+    while files() - before and time.time() < ends:
+        time.sleep(0.2)
+    assert not {name for name in files() - before if name.endswith(".data") and os.path.getsize(name) > 1000}
+
+
 def test_similar_documents_without_rows(odd):
     assert drop_similar(odd.limit(0)).count() == 0
 
