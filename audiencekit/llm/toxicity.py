@@ -8,8 +8,9 @@ training and in scoring. Training runs in numpy on a bounded sample of labelled
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -55,7 +56,7 @@ class Lexicon:
     gram_odds: np.ndarray
 
     @classmethod
-    def of(cls, runs: list[tuple[Words, np.ndarray]], weight: float = 4.0) -> Lexicon:
+    def of(cls, runs: Iterable[tuple[Words, np.ndarray]], weight: float = 4.0) -> Lexicon:
         """Counted over labelled texts, each word once a text; rare words are drawn towards even odds."""
         pairs: list[list[np.ndarray]] = [[], []]
         totals, grams = np.zeros(2), np.zeros((2, GRAM_SLOTS))
@@ -208,6 +209,13 @@ def train_network(runs: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return network
 
 
+def labelled_runs(texts: pd.DataFrame) -> Iterator[tuple[Words, np.ndarray]]:
+    """The words of ``text`` with the labels of the texts, a run of texts at a time: words take many times the memory of a text."""
+    labels = texts["toxic"].to_numpy()
+    for first, last, words in word_runs(pa.array(texts["text"], pa.string()), NON_LETTERS):
+        yield words, labels[first:last]
+
+
 def learn(texts: pd.DataFrame) -> tuple[Lexicon, GatedNetwork] | None:
     """A model from ``text``, ``toxic`` and ``place`` (the rank within a label); None unless both labels occur.
 
@@ -216,19 +224,15 @@ def learn(texts: pd.DataFrame) -> tuple[Lexicon, GatedNetwork] | None:
     """
     if texts["toxic"].nunique() < 2:
         return None
-    halves = []
-    for odd in (0, 1):
-        half = texts[texts["place"] % 2 == odd]
-        labels = half["toxic"].to_numpy()
-        halves.append([(w, labels[a:b]) for a, b, w in word_runs(pa.array(half["text"], pa.string()), NON_LETTERS)])
+    halves = [texts[texts["place"] % 2 == odd] for odd in (0, 1)]
     seen = []
     for half, other in zip(halves, reversed(halves)):
-        lexicon = Lexicon.of(other or half)
-        for words, labels in half:
+        lexicon = Lexicon.of(labelled_runs(other if len(other) else half))
+        for words, labels in labelled_runs(half):
             at, row = windows(words)
             if len(at):
-                seen.append((lexicon.inputs(words), at, row, labels))
-    return (Lexicon.of(halves[0] + halves[1]), train_network(seen)) if seen else None
+                seen.append((lexicon.inputs(words), at.astype(np.int32), row, labels))
+    return (Lexicon.of(chain(*map(labelled_runs, halves))), train_network(seen)) if seen else None
 
 
 def fit_toxicity(labelled: DataFrame, per_class: int = 2000, longest: int = 100_000) -> tuple[Lexicon, GatedNetwork] | None:

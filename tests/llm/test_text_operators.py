@@ -8,9 +8,11 @@ import math
 import os
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from audiencekit.llm.sharding import balanced_shards
 from audiencekit.llm.suffix_tree import score_texts
 from audiencekit.llm.texts import drawn_by_hash, read_corpus
 from audiencekit.llm.token_counts import apply_batch, token_totals
-from audiencekit.llm.toxicity import score_toxicity
+from audiencekit.llm.toxicity import learn, score_toxicity
 from audiencekit.operators.components import connected_components
 from audiencekit.session import stored
 
@@ -329,6 +331,20 @@ def test_languages_and_toxicity_are_learnt(spark, odd):
     assert all(r.score == 0 for r in score_toxicity(ask, labels.where("toxic = 0")).collect())
 
 
+def test_learning_toxicity_holds_the_words_of_few_texts_at_a_time(monkeypatch):
+    monkeypatch.setattr("audiencekit.llm.toxicity.train_network", lambda seen: len(seen))
+    draw = np.random.default_rng(9)
+    words = np.array([f"{chr(97 + i % 26) * 3}{chr(97 + i // 26) * 4}" for i in range(600)])
+    texts = [" ".join(draw.choice(words, 25_000)) for _ in range(80)]  # made-up words, 16 MB
+    labelled = pd.DataFrame({"text": texts, "toxic": [i // 2 % 2 for i in range(80)], "place": range(80)})
+    tracemalloc.start()
+    try:
+        learn(labelled)
+        assert tracemalloc.get_traced_memory()[1] < 13 * sum(map(len, texts))
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_common_passage_links_no_documents_but_hides_no_copies(spark):
     # Made-up texts: all share a passage of 60 words; every third is a near copy of the one before.
     passage = " ".join(f"shared{k}" for k in range(60))
