@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from audiencekit.llm.texts import counted, fold_of, found, lower_ascii, mixed, read_corpus, row_sums, runs, split_words, stored, text_bytes, word_runs
+from audiencekit.llm.texts import counted, fold_of, found, lower_ascii, read_corpus, row_sums, runs, split_words, stored, text_bytes, word_runs
 from audiencekit.session import ship_package_code
 
-#: Lengths of contexts that are counted together, each group in a pass over the texts.
-STEPS = ((0, 1, 2, 3), (4,), (5,), (6,), (7,))
+#: Lengths of contexts that are counted together, each group in a pass over the texts. A pass costs more than
+#: counting some contexts in vain that extend none of the tree.
+STEPS = ((0, 1, 2, 3, 4), (5,), (6,), (7,))
 DEPTH = STEPS[-1][-1]
 #: Bytes of text whose grams are counted at a time, and counts that a task gathers before it passes them on.
 GRAM_BYTES, HELD_COUNTS = 1 << 21, 1 << 21
@@ -30,6 +31,8 @@ EDGE = 0xFF
 EXTENDED_BITS = 1 << 27
 #: Chances (contexts times bytes) of the tree that a task knows at a time, 200 MB with the links.
 TREE_CELLS = 25_000_000
+#: Texts are scored in runs of about this many bytes: larger ones leave no room for the tree in the processor's cache.
+SCORED_BYTES = 1 << 18
 #: Share of the training words from which a word's count is broadcast: at most a million such words.
 FREQUENT = 1e-6
 
@@ -56,8 +59,8 @@ def byte_grams(padded: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
 
 
 def extended_bit(contexts: np.ndarray) -> np.ndarray:
-    """The bit of each context among ``EXTENDED_BITS``."""
-    return (mixed(contexts) & np.uint64(EXTENDED_BITS - 1)).astype(np.int64)
+    """The bit of each context among ``EXTENDED_BITS``: the highest bits of a product, which depend on all bytes."""
+    return ((contexts * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - EXTENDED_BITS.bit_length())).view(np.int64)
 
 
 def extended_bits(tree: DataFrame) -> np.ndarray:
@@ -113,7 +116,7 @@ def frequent_grams(texts: DataFrame, lengths: tuple[int, ...], min_count: int, t
                     shorter = lengths[0] - 1
                     context = (keys >> np.uint64(8 * (lengths[-1] - shorter))) & np.uint64((1 << 8 * shorter) - 1)
                     bit = extended_bit(context)
-                    kept = (extended.value[bit >> 3] >> (bit & 7) & 1).astype(bool)
+                    kept = (extended.value.take(bit >> 3) >> (bit & 7).astype(np.uint8) & 1).view(bool)
                     keys, n = keys[kept], n[kept]
                 yield keys, n
 
@@ -306,7 +309,7 @@ def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
         arrays = *first_part.value, nearest_three(first_part.value[0])
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
-            for first, last in runs(offsets):
+            for first, last in runs(offsets, SCORED_BYTES):
                 part = lower_ascii(data[offsets[first] : offsets[last]])
                 starts = offsets[first : last + 1] - offsets[first]
                 words = split_words(part, starts)
@@ -333,7 +336,7 @@ def score_texts(documents: DataFrame, is_training: Column) -> DataFrame:
             arrays = *this_part.value, nearest_three(this_part.value[0])
             for batch in batches:
                 data, offsets = text_bytes(batch["text"])
-                for first, last in runs(offsets):
+                for first, last in runs(offsets, SCORED_BYTES):
                     part = lower_ascii(data[offsets[first] : offsets[last]])
                     sums = tree_sums(part, offsets[first : last + 1] - offsets[first], arrays, block)
                     columns = [batch["text_hash"].slice(first, last - first), pa.array(sums)]

@@ -23,7 +23,7 @@ from audiencekit.llm.neighbours import nearest_neighbours
 from audiencekit.llm.pieces import PieceTable, WordPieces, decode_pieces, encode_run, encode_texts, merged_word
 from audiencekit.llm.secrets import find_secrets, mask_secrets, masked, secret_spans
 from audiencekit.llm.sharding import balanced_shards
-from audiencekit.llm.suffix_tree import score_texts
+from audiencekit.llm.suffix_tree import DEPTH, fit_tree, frequent_grams, score_texts
 from audiencekit.llm.texts import drawn_by_hash, read_corpus
 from audiencekit.llm.token_counts import apply_batch, token_totals
 from audiencekit.llm.toxicity import learn, score_toxicity
@@ -291,6 +291,20 @@ def test_tree_scores_match_direct_counts_of_long_contexts(spark, monkeypatch, ce
         assert r.score == pytest.approx(sum(math.log10(chances(longest(text[i - 7 : i]))[text[i]]) for i in range(7, len(text))), rel=1e-5)
 
 
+def test_the_tree_is_the_same_in_few_passes_over_the_texts(spark, monkeypatch):
+    passes = []
+    count = lambda texts, lengths, *more: passes.append(lengths) or frequent_grams(texts, lengths, *more)
+    monkeypatch.setattr("audiencekit.llm.suffix_tree.frequent_grams", count)
+    draw = np.random.default_rng(4)
+    words = ["abcdef1", "xbcdef2", "日本", "日木", *("gfedcba"[-n:] + str(n) for n in range(1, 8))]  # made up: each letter tells more
+    texts = spark.createDataFrame([(" ".join(draw.choice(words, 12)),) for _ in range(100)], "text string")
+    levels = lambda: {(r.length, r.context, r.gram, r.seen, round(r.chance, 9)) for r in fit_tree(texts).collect()}
+    found = levels()
+    assert len(passes) <= 4 and sorted(length for lengths in passes for length in lengths) == list(range(DEPTH + 1))
+    monkeypatch.setattr("audiencekit.llm.suffix_tree.STEPS", tuple((length,) for length in range(DEPTH + 1)))
+    assert found == levels() and {row[0] for row in found} == set(range(DEPTH + 1))
+
+
 @pytest.mark.parametrize("block", [4096, 2])
 def test_neighbours_match_brute_force_when_all_cells_are_visited(spark, block):
     draw = np.random.default_rng(5)
